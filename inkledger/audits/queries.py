@@ -5,109 +5,109 @@ from pyspark.sql import DataFrame, SparkSession
 from inkledger.audits import archive, batches, lookback, quality, responses, users
 from inkledger.functions.times import parse_batch_time
 from inkledger.plans.users import SNAPSHOT_PARSERS
-from inkledger.runs import DUE_RUN
-from inkledger.sources.inputs import Inputs
+from inkledger.runs import DUE_RUN, Run
+from inkledger.sources.inputs import Inputs, Source
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+def _responses(spark: SparkSession, source: Source) -> DataFrame:
+    inputs = Inputs.of(spark, source)
     return responses.all_responses(inputs["member_pages"], inputs["search_pages"])
 
 
-def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Check every member listing and document search for missing, failed and repeated pages."""
-    return responses.page_completeness(_responses(spark, data_dir))
+    return responses.page_completeness(_responses(spark, source))
 
 
-def page_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_field_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """List every field and JSON type that the service sends, to see schema drift before it breaks a load."""
-    return responses.field_inventory(_responses(spark, data_dir))
+    return responses.field_inventory(_responses(spark, source))
 
 
-def scan_until_first_miss(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_until_first_miss(spark: SparkSession, source: Source, run: Run = DUE_RUN) -> DataFrame:
     """Show which documents inside the window a scan that stops at the first one outside would reach."""
-    return responses.scan_until_first_miss(Inputs(spark, data_dir)["search_pages"], DUE_RUN)
+    return responses.scan_until_first_miss(Inputs.of(spark, source)["search_pages"], run)
 
 
-def clean_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_file_names(spark: SparkSession, source: Source) -> DataFrame:
     """Turn every document name into a short, safe ASCII file name."""
-    return archive.file_names(Inputs(spark, data_dir)["document_feed"])
+    return archive.file_names(Inputs.of(spark, source)["document_feed"])
 
 
-def storage_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def storage_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Build the archive key of every signed change."""
-    return archive.signed_keys(Inputs(spark, data_dir)["document_feed"])
+    return archive.signed_keys(Inputs.of(spark, source)["document_feed"])
 
 
-def storage_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def storage_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """Find documents that get the same archive key, so that one's file replaces another's."""
-    return archive.key_collisions(Inputs(spark, data_dir)["document_feed"])
+    return archive.key_collisions(Inputs.of(spark, source)["document_feed"])
 
 
-def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_archive(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the archive with the document table: rows without a file, shared files and files without a row."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return archive.reconcile(inputs["archive_objects"], inputs["stored_documents"], inputs["document_batches"])
 
 
-def archive_rename_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_rename_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Plan the moves that bring archived files under their owner's present email."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return archive.rename_plan(inputs["stored_documents"], inputs["stored_users"], inputs["archive_objects"])
 
 
-def verify_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_downloads(spark: SparkSession, source: Source) -> DataFrame:
     """Check that the downloads are whole PDFs, and show which documents need another."""
-    return archive.verify_downloads(Inputs(spark, data_dir)["document_files"])
+    return archive.verify_downloads(Inputs.of(spark, source)["document_files"])
 
 
-def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Count the documents of each batch that are new, carried over, back after a gap or gone."""
-    return batches.overlap(Inputs(spark, data_dir)["document_batches"])
+    return batches.overlap(Inputs.of(spark, source)["document_batches"])
 
 
-def reconcile_batches_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_batches_and_table(spark: SparkSession, source: Source) -> DataFrame:
     """Check that every landed document reached the document table in its latest version."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return batches.reconcile_with_table(inputs["document_batches"], inputs["stored_documents"])
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Find the null keys, repeated keys and unknown owners in the staged and landed data."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     landed = inputs["user_snapshots"], inputs["document_batches"]
     return quality.constraint_violations(inputs["staged_users"], *landed, inputs["stored_users"])
 
 
-def profile_landed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_landed_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of every landed snapshot and batch, including the values that typing would lose."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     batch_parsers = {"created": parse_batch_time, "updated": parse_batch_time}
     snapshots = quality.profile_columns(inputs["user_snapshots"], "user_snapshots", SNAPSHOT_PARSERS)
     return snapshots.union(quality.profile_columns(inputs["document_batches"], "document_batches", batch_parsers))
 
 
-def classify_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_user_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Say for each user whether the merge would insert, update, keep or reject them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return users.classify_changes(inputs["staged_users"], inputs["stored_users"])
 
 
-def export_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_list_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find export list entries that match no user or several, or miss one only by case or blanks."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return users.audit_export_list(inputs["export_emails"], inputs["stored_users"])
 
 
-def owner_email_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_email_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find signed documents whose owner email, which names their archive folder, isn't their user's."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return users.owner_mismatches(inputs["document_feed"], inputs["stored_users"])
 
 
-def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Group the user ids that ever shared an email, since their files lie mixed in the same archive folders."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     sightings = (
         inputs["stored_users"]
         .select("id", "email")
@@ -117,11 +117,11 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.linked_accounts(sightings.toDF("user_id", "email"))
 
 
-def missed_late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_late_documents(spark: SparkSession, source: Source) -> DataFrame:
     """List the signings that became visible too late for the seven-day look-back."""
-    return lookback.missed_signings(Inputs(spark, data_dir)["document_feed"])
+    return lookback.missed_signings(Inputs.of(spark, source)["document_feed"])
 
 
-def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Show for look-backs of 1 to 30 days how many signings they catch, and how many rows they extract for it."""
-    return lookback.coverage(Inputs(spark, data_dir)["document_feed"])
+    return lookback.coverage(Inputs.of(spark, source)["document_feed"])

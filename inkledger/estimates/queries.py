@@ -1,6 +1,6 @@
 """The estimates as named queries over a folder of input tables. Summaries and models go to a new warehouse."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,64 +8,67 @@ from pyspark.sql import functions as F
 from inkledger.estimates import activity, forecast, signing, sketches
 from inkledger.functions.values import all_present
 from inkledger.operators.bloom import build_filter, probe_filter
+from inkledger.runs import DAY, DUE_RUN, LAST_MERGED_RUN, Run, parse_load_date
 from inkledger.session import checkpoint
-from inkledger.sources.inputs import Inputs
+from inkledger.sources.inputs import Inputs, Source
 from inkledger.warehouse import Warehouse
 
-VOLUME_TRAINING_START = date(2024, 7, 1)
 VOLUME_TRAINING_WEEKS = 12
-# Documents opened before 22 October 2024 train the signing model. Those opened until 1 November test it: their seven
-# days are over when the feed ends.
-SIGNING_TRAINING_END = 1729555200
-SIGNING_TEST_END = 1730419200
+SIGNING_TEST_DAYS = 10
 
 
-def approx_weekly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """Publish a small sketch per day, and estimate distinct documents and owners per day and week from those."""
-    daily = sketches.daily_distinct_sketches(Inputs(spark, data_dir)["document_feed"])
+    daily = sketches.daily_distinct_sketches(Inputs.of(spark, source)["document_feed"])
     return sketches.weekly_distinct(Warehouse.fresh(spark).publish("daily_distinct_sketches", daily))
 
 
-def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate percentiles of the delay until a change becomes visible, to choose a look-back."""
-    return sketches.arrival_delays(Inputs(spark, data_dir)["document_feed"])
+    return sketches.arrival_delays(Inputs.of(spark, source)["document_feed"])
 
 
-def approx_heavy_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_owners(spark: SparkSession, source: Source) -> DataFrame:
     """Find the owners with at least 0.2 percent of the change feed, from a summary of bounded size."""
-    return sketches.heavy_owners(Inputs(spark, data_dir)["document_feed"])
+    return sketches.heavy_owners(Inputs.of(spark, source)["document_feed"])
 
 
-def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_already_loaded(spark: SparkSession, source: Source) -> DataFrame:
     """Publish a Bloom filter of the stored ids, and screen the feed's ids against it: false means certainly new."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     bloom = Warehouse.fresh(spark).publish("stored_id_filter", build_filter(inputs["stored_documents"], "id"))
     incoming = inputs["document_feed"].select("id").where(all_present("id")).distinct()
     return probe_filter(incoming, "id", bloom, "maybe_stored")
 
 
-def forecast_owner_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each owner's trend and weekday levels of twelve weeks, and forecast the week after."""
-    documents = Inputs(spark, data_dir)["stored_documents"]
-    models = forecast.fit_volume(documents, VOLUME_TRAINING_START, VOLUME_TRAINING_WEEKS)
-    models = Warehouse.fresh(spark).publish("owner_volume_models", models)
-    return forecast.forecast_volume(models, VOLUME_TRAINING_START + timedelta(weeks=VOLUME_TRAINING_WEEKS))
+def forecast_owner_volume(spark: SparkSession, source: Source, run: Run = LAST_MERGED_RUN) -> DataFrame:
+    """Publish each owner's trend and weekday levels of the last twelve whole weeks, and forecast the run's week."""
+    today = parse_load_date(run.date).date()
+    monday = today - timedelta(days=today.weekday())
+    documents = Inputs.of(spark, source)["stored_documents"]
+    models = forecast.fit_volume(documents, monday - timedelta(weeks=VOLUME_TRAINING_WEEKS), VOLUME_TRAINING_WEEKS)
+    return forecast.forecast_volume(Warehouse.fresh(spark).publish("owner_volume_models", models), monday)
 
 
-def predict_signing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a model of signing within seven days and its error on later documents, and score all later documents."""
+def predict_signing(spark: SparkSession, source: Source, run: Run = DUE_RUN) -> DataFrame:
+    """Publish a model of signing within seven days, and score the documents opened after those that trained it.
+
+    Of the documents whose seven days were over before the run's date, the last ten days are held out. The model's
+    error on them is published too.
+    """
+    test_end = run.window_end // DAY * DAY - signing.SIGNING_HORIZON
     warehouse = Warehouse.fresh(spark)
-    documents = checkpoint(signing.opened_documents(Inputs(spark, data_dir)["document_feed"]))
-    in_training = F.col("opened") < SIGNING_TRAINING_END
+    documents = checkpoint(signing.opened_documents(Inputs.of(spark, source)["document_feed"]))
+    in_training = F.col("opened") < test_end - SIGNING_TEST_DAYS * DAY
     model = warehouse.publish("signing_model", signing.fit_model(documents.where(in_training)))
     scored = signing.score(documents.where(~in_training), model)
-    warehouse.publish("signing_model_error", signing.evaluate(scored.where(F.col("opened") < SIGNING_TEST_END)))
+    warehouse.publish("signing_model_error", signing.evaluate(scored.where(F.col("opened") < test_end)))
     return scored.select("id", "opened", "probability")
 
 
-def unusual_owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_owner_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Score every owner's days against their usual volume, hours and login addresses; rank the 100 most unusual."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     signings = activity.signing_times(inputs["stored_documents"], inputs["document_feed"])
     scores = activity.score_days(signings, activity.logins(inputs["user_snapshots"]))
     return activity.most_unusual(Warehouse.fresh(spark).publish("owner_day_scores", scores))

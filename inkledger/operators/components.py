@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkledger.operators.joins import lookup
-from inkledger.session import checkpoint
+from inkledger.session import materialize
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
@@ -15,10 +15,11 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: the first, in an order shuffled by ``seed``, of itself and its neighbours."""
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("candidate"))
-    return ends.groupBy("node").agg(F.min("candidate")["node"].alias("leader"))
+    """Each node's ``leader``: the first, in an order shuffled by ``seed``, of all nodes at most two links away."""
+    links = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+    drawn = [F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node")) for end in links.columns]
+    nearby = links.groupBy("neighbour").agg(F.min(F.least(*drawn)).alias("candidate"))
+    return lookup(links, nearby, "neighbour", "inner").groupBy("node").agg(F.min("candidate")["node"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -30,16 +31,16 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that the undirected edges ``a``-``b`` link to another the ``leader`` of its component.
 
-    Each pass merges every node into a neighbour and goes on with the smaller graph of the leaders (local contraction;
-    Łącki, Mirrokni and Włodarczyk, 2018). The shuffled order about halves even a chain, so the number of passes grows
-    with the logarithm of the largest component. No pass gathers a node's neighbours, so hubs need no special care.
+    Each pass merges every node into one nearby and goes on with the smaller graph of the leaders (local contraction;
+    Łącki, Mirrokni and Włodarczyk, 2018). A star is gone after one pass and a chain shrinks to a third, so the number
+    of passes grows with the logarithm of the largest component. No pass gathers a node's neighbours in one task.
     """
-    edges = checkpoint(_distinct_links(edges))
+    edges = materialize(_distinct_links(edges))
     merges = []
     for seed in count():
-        leaders = checkpoint(_choose_leaders(edges, seed))
+        leaders = materialize(_choose_leaders(edges, seed))
         merges.append(leaders)
-        edges = checkpoint(_distinct_links(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        edges = materialize(_distinct_links(_follow(_follow(edges, "a", leaders), "b", leaders)))
         if edges.isEmpty():
             break
     components = merges.pop()

@@ -24,7 +24,7 @@ from inkledger.runs import CATCH_UP_RUN, DUE_RUN, LAST_LANDED_RUN
 from inkledger.session import checkpoint
 from inkledger.sources.batches import Layout
 from inkledger.sources.database import DOCUMENT_TABLE, USER_TABLE, Database, embedded_database
-from inkledger.sources.inputs import Inputs
+from inkledger.sources.inputs import Inputs, Source
 from inkledger.sources.pages import search_records
 from inkledger.warehouse import Warehouse, trial_run
 
@@ -36,115 +36,116 @@ def _last_landed(rows: DataFrame) -> DataFrame:
 
 
 def _exportable(inputs: Inputs) -> DataFrame:
-    return documents.exportable_emails(inputs["user_snapshots"], LAST_LANDED_RUN.date)
+    return documents.exportable_emails(_last_landed(inputs["user_snapshots"]))
 
 
 def _with_owner(stored: DataFrame, owners: DataFrame, *columns: str) -> DataFrame:
     return lookup(stored, owners.select([F.col(name).alias(f"owner_{name}") for name in ("id", *columns)]), "owner_id")
 
 
-def extract_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_users(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten the member listing, flag the members whose documents are exported, and land the CSV snapshot."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return users.extract_users(Warehouse.fresh(spark), inputs["member_pages"], inputs["export_emails"], DUE_RUN.date)
 
 
-def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_users(spark: SparkSession, source: Source) -> DataFrame:
     """Read the last landed snapshot from CSV, type it without failing on bad values, and replace the staging table."""
     warehouse = Warehouse.fresh(spark)
-    warehouse.snapshots.replace(_last_landed(Inputs(spark, data_dir)["user_snapshots"]))
+    warehouse.snapshots.replace(_last_landed(Inputs.of(spark, source)["user_snapshots"]))
     return users.stage_users(warehouse)
 
 
-def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_users(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the staging table into the user table, and return the user table."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     users.merge_users(warehouse, inputs["staged_users"], "staged")
     return warehouse.users.read()
 
 
-def sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_users(spark: SparkSession, source: Source) -> DataFrame:
     """Run the whole user load from the member pages, and return the user table."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     return users.sync_users(warehouse, inputs["member_pages"], inputs["export_emails"], DUE_RUN.date)
 
 
-def replay_user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_user_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """Catch the user table up with all landed snapshots at once, and return it."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     return users.replay_snapshots(warehouse, inputs["user_snapshots"], "replay")
 
 
-def read_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_search_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the raw search responses into typed records that can be traced to their page."""
-    return read_search_results(Warehouse.fresh(spark), Inputs(spark, data_dir)["search_pages"], DUE_RUN.date)
+    return read_search_results(Warehouse.fresh(spark), Inputs.of(spark, source)["search_pages"], DUE_RUN.date)
 
 
-def extract_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Land what exportable users had signed in the last seven days as the run date's JSON batch."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return documents.extract_documents(Warehouse.fresh(spark), inputs["search_pages"], _exportable(inputs), DUE_RUN)
 
 
-def archive_document_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_document_files(spark: SparkSession, source: Source) -> DataFrame:
     """Store the download of every extracted document under its key, and return size and checksum of each file."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     manifest = documents.pick_documents(search_records(inputs["search_pages"]), _exportable(inputs), DUE_RUN)
-    return documents.archive_files(Warehouse.fresh(spark), manifest, inputs["document_files"], DUE_RUN.date).written
+    archived = documents.archive_files(Warehouse.fresh(spark), manifest, inputs["document_files"], DUE_RUN.date)
+    return archived.written.drop("modified_at")
 
 
-def load_document_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_document_batch(spark: SparkSession, source: Source) -> DataFrame:
     """Read the last landed batch from its JSON arrays, and return the documents that it adds to the table."""
-    inputs, warehouse = trial_run(spark, data_dir, Layout.ARRAYS)
+    inputs, warehouse = trial_run(spark, source, Layout.ARRAYS)
     warehouse.batches.land(inputs["document_batches"])
     if LAST_LANDED_RUN.date not in warehouse.batches.dates():
         warehouse.batches.replace(_last_landed(inputs["document_batches"]), LAST_LANDED_RUN.date)
     return documents.load_batch(warehouse, LAST_LANDED_RUN).written
 
 
-def sync_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Run the whole document load from the search pages, and return the documents that it adds to the table."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     pages, downloads = inputs["search_pages"], inputs["document_files"]
     return documents.sync_documents(warehouse, pages, _exportable(inputs), downloads, DUE_RUN)
 
 
-def replay_document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_document_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Catch the document table up with all landed batches at once, and return the documents that this adds."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     added = wall_clock(CATCH_UP_RUN.time)
     return documents.append_batches(warehouse, inputs["document_batches"], added, "replay").written
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run(spark: SparkSession, source: Source) -> DataFrame:
     """Run the nightly load, users before documents, and report what became of every extracted row."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     return run_nightly(warehouse, inputs, DUE_RUN)
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_restart(spark: SparkSession, source: Source) -> DataFrame:
     """Stop the nightly load twice and restart it; return the document table with each owner's email and load date."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     drill_restart(warehouse, inputs, DUE_RUN)
     return _with_owner(warehouse.documents.read(), warehouse.users.read(), "email", "dataloader")
 
 
-def create_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_target_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Create and fill the staging, user and document tables, run once more, and count what they hold."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.of(spark, source), Warehouse.fresh(spark)
     sources = inputs["staged_users"], inputs["stored_users"], inputs["stored_documents"]
     create_tables(warehouse, *sources)
     create_tables(warehouse, *sources)
     return describe_tables(warehouse)
 
 
-def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_relational_database(spark: SparkSession, source: Source) -> DataFrame:
     """Load the last landed snapshot and batch into a database, and return its documents with their owner's email.
 
     The database is the one that the setting ``spark.inkledger.jdbc.url`` names. Without it, an embedded one is used,
     which only a session in local mode can reach.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     url = spark.conf.get(JDBC_URL_SETTING, None)
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
         seed_database(database, inputs["stored_users"], inputs["stored_documents"])
@@ -153,9 +154,9 @@ def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpoint(_with_owner(database.read(DOCUMENT_TABLE), database.read(USER_TABLE), "email"))
 
 
-def catalog_batch_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_batch_partitions(spark: SparkSession, source: Source) -> DataFrame:
     """Register the dated JSON folders as one table, pick up the newest date, and list what each partition holds."""
-    batches, folder = Inputs(spark, data_dir)["document_batches"], Warehouse.fresh(spark).batches
+    batches, folder = Inputs.of(spark, source)["document_batches"], Warehouse.fresh(spark).batches
     newest = F.col("dataloader") == batches.agg(F.max("dataloader")).first()[0]
     table = f"landed_batches_{uuid4().hex}"
     folder.land(batches.where(~newest))
@@ -165,26 +166,26 @@ def catalog_batch_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_dates(spark.table(table))
 
 
-def backfill_document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_document_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Make up all missed nightly extracts from the change feed, each in its own dated folder."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     feed, emails = inputs["document_feed"], inputs["export_emails"]
     return repair.backfill_batches(Warehouse.fresh(spark), feed, emails, CATCH_UP_RUN.date, DUE_RUN.date)
 
 
-def refresh_resigned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_resigned_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Update the stored documents that were signed again, and return the table with those marked."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     changed = repair.refresh_resigned(warehouse, inputs["document_feed"])
     return flag_listed(warehouse.documents.read(), "id", changed.select("id"), "refreshed")
 
 
-def release_orphan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_orphan_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Follow the documents held back for an unknown owner, and release those whose owner has arrived."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     return repair.release_orphans(warehouse, inputs["document_batches"], inputs["user_snapshots"])
 
 
-def compact_document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_document_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Compact the overlapping batches into a table that holds each record once."""
-    return repair.compact_batches(Warehouse.fresh(spark), Inputs(spark, data_dir)["document_batches"])
+    return repair.compact_batches(Warehouse.fresh(spark), Inputs.of(spark, source)["document_batches"])

@@ -3,85 +3,85 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from inkledger.reports import documents, feed, users
-from inkledger.runs import LAST_MERGED_RUN
-from inkledger.sources.inputs import Inputs
+from inkledger.runs import LAST_MERGED_RUN, Run
+from inkledger.sources.inputs import Inputs, Source
 from inkledger.warehouse import Warehouse
 
 
-def document_times_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_times_to_utc(spark: SparkSession, source: Source) -> DataFrame:
     """Convert the document table's Pacific times to UTC, and mark those that a clock change makes doubtful."""
-    return documents.times_in_utc(Inputs(spark, data_dir)["stored_documents"])
+    return documents.times_in_utc(Inputs.of(spark, source)["stored_documents"])
 
 
-def contract_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_register(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the register of all signed documents with their owner and file, in one folder per month."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     register = documents.register(inputs["stored_documents"], inputs["stored_users"], inputs["archive_objects"])
     return Warehouse.fresh(spark).publish("contract_register", register, partition_by="signed_month")
 
 
-def monthly_signing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_signing_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Count signed documents and active owners by month and subscription type, with subtotals and a total."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return documents.monthly_rollup(inputs["stored_documents"], inputs["stored_users"])
 
 
-def top_owners_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_owners_per_month(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the ten owners with the most signed documents in each month."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return documents.top_owners(inputs["stored_documents"], inputs["stored_users"])
 
 
-def time_to_sign_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_sign_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Measure for each owner how long documents take from creation to signature."""
-    return documents.time_to_sign(Inputs(spark, data_dir)["stored_documents"])
+    return documents.time_to_sign(Inputs.of(spark, source)["stored_documents"])
 
 
-def archive_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Sum the archive's files and bytes by owner folder and month of signing."""
-    return documents.archive_usage(Inputs(spark, data_dir)["archive_objects"])
+    return documents.archive_usage(Inputs.of(spark, source)["archive_objects"])
 
 
-def page_signed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_signed_documents(spark: SparkSession, source: Source) -> DataFrame:
     """List every owner's signed documents in pages of 30, and publish each page as a line of JSON."""
-    listing = feed.signed_listing(Inputs(spark, data_dir)["document_feed"])
+    listing = feed.signed_listing(Inputs.of(spark, source)["document_feed"])
     Warehouse.fresh(spark).publish("signed_pages", feed.listing_envelopes(listing), file_format="json")
     return listing.select("id", "owner", "changed", "page", "position", "total_pages")
 
 
-def rolling_week_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_week_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Track each owner's signed documents per day and over the trailing seven days."""
-    return feed.rolling_volume(Inputs(spark, data_dir)["document_feed"])
+    return feed.rolling_volume(Inputs.of(spark, source)["document_feed"])
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Count how documents move from one status to the next, and how long each step takes."""
-    return feed.status_transitions(Inputs(spark, data_dir)["document_feed"])
+    return feed.status_transitions(Inputs.of(spark, source)["document_feed"])
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_history(spark: SparkSession, source: Source) -> DataFrame:
     """Publish each user's versions of email, status, rights and subscription, with their dates of validity."""
-    return Warehouse.fresh(spark).publish("user_history", users.history(Inputs(spark, data_dir)["user_snapshots"]))
+    return Warehouse.fresh(spark).publish("user_history", users.history(Inputs.of(spark, source)["user_snapshots"]))
 
 
-def snapshot_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the daily snapshots into a log of added users, removed users and changed values."""
-    return users.daily_changes(Inputs(spark, data_dir)["user_snapshots"])
+    return users.daily_changes(Inputs.of(spark, source)["user_snapshots"])
 
 
-def owner_as_of_signing(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_as_of_signing(spark: SparkSession, source: Source) -> DataFrame:
     """Attach to each landed signing the owner's standing as known on the day of signing."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return users.owner_as_of_signing(inputs["document_batches"], inputs["user_snapshots"])
 
 
-def dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the paying users who had not logged in for 90 days when the user table was last merged."""
-    inputs = Inputs(spark, data_dir)
-    return users.dormant(inputs["stored_users"], inputs["stored_documents"], LAST_MERGED_RUN.window_end)
+def dormant_users(spark: SparkSession, source: Source, run: Run = LAST_MERGED_RUN) -> DataFrame:
+    """List the paying users who had not logged in for 90 days at the run that last merged the user table."""
+    inputs = Inputs.of(spark, source)
+    return users.dormant(inputs["stored_users"], inputs["stored_documents"], run.window_end)
 
 
-def departed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def departed_users(spark: SparkSession, source: Source) -> DataFrame:
     """Find the stored users who are gone from the newest snapshot, and whether documents still refer to them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return users.departed(inputs["stored_users"], inputs["user_snapshots"], inputs["stored_documents"])

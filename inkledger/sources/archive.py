@@ -7,6 +7,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -15,11 +16,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.schemas import BIGINT, TEXT, struct
+from inkledger.schemas import BIGINT, TEXT, WALL_CLOCK, struct
 from inkledger.sources.folders import full_uri
 
 CONTENT_TYPE = "application/pdf"
-RECEIPT = struct(s3_id=TEXT, id=TEXT, size_bytes=BIGINT, sha256=TEXT)
+RECEIPT = struct(s3_id=TEXT, id=TEXT, size_bytes=BIGINT, sha256=TEXT, modified_at=WALL_CLOCK)
 
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _UPLOADS_IN_FLIGHT = 16
@@ -67,6 +68,7 @@ def _store_file(store: fs.FileSystem, root: str, file: dict) -> dict:
         "id": file["id"],
         "size_bytes": len(stored),
         "sha256": hashlib.sha256(stored).hexdigest(),
+        "modified_at": datetime.now(UTC).replace(tzinfo=None),
     }
 
 

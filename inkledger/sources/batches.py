@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from inkledger.functions.times import floor_div
 from inkledger.runs import parse_load_date
 from inkledger.schemas import BATCH, BATCH_RECORD
-from inkledger.sources.folders import list_names
+from inkledger.sources.folders import partition_values
 
 
 class Layout(StrEnum):
@@ -36,8 +36,7 @@ class BatchFolder:
 
     def dates(self) -> list[str]:
         """The load dates that have a folder."""
-        names = list_names(self.spark, self.path)
-        return [name.removeprefix("dataloader=") for name in names if name.startswith("dataloader=")]
+        return partition_values(self.spark, self.path, "dataloader")
 
     def read(self, date: str | None = None) -> DataFrame:
         """All batches, or that of one load date, for which no other folder is listed or opened.

@@ -1,8 +1,17 @@
 """The few file operations that Spark has no call for, on any file system that the session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def plain_name(name: str) -> str:
+    """``name``, checked to be one harmless part of a path: it can neither leave its folder nor act as a pattern."""
+    if not re.fullmatch(r"[^\W_][\w-]*", name):
+        raise ValueError(f"use letters and digits, with underscores and hyphens between them, not {name!r}")
+    return name
+
+
 def _open(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -22,6 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The sorted values of the folders ``column=VALUE`` inside ``folder``."""
+    return [name.removeprefix(f"{column}=") for name in list_names(spark, folder) if name.startswith(f"{column}=")]
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, hadoop_path = _open(spark, path)

@@ -1,6 +1,7 @@
 """The input tables of the jobs, as Parquet in one folder."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +13,20 @@ class Inputs:
     """A folder that holds each input table as ``NAME.parquet``, a file or a folder of files.
 
     The names and their columns are those of ``schemas.INPUTS``. A job only opens the tables that it needs.
+    ``elsewhere`` has a reader for each table that is not taken from the folder.
     """
 
     spark: SparkSession
     folder: str
+    elsewhere: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> "Inputs":
+        return source if isinstance(source, cls) else cls(spark, source)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.elsewhere:
+            return self.elsewhere[name]().select(INPUTS[name].names)
         return self.spark.read.schema(INPUTS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
@@ -25,3 +34,7 @@ class Inputs:
         reader = self.spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # A stream can't start from the path of a single file, but it can from a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+
+
+# What a named query reads: the path of a folder of input tables, or inputs that are put together otherwise.
+Source = str | Inputs

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inkledger.functions.values import flag_text
 from inkledger.schemas import BOOLEAN, SNAPSHOT, all_text
+from inkledger.sources.folders import list_names, partition_values
 
 EXPORT_FLAG_HEADER = "toExport"
 
@@ -40,7 +41,16 @@ class SnapshotFolder:
 
     def read(self) -> DataFrame:
         """The current snapshot, all text."""
-        return self.spark.read.schema(self._schema).options(**_READ_OPTIONS).csv(self.current).select(SNAPSHOT.names)
+        return self._scan(self.current)
+
+    def read_all(self) -> DataFrame:
+        """The dated snapshots, and the current one unless its date is among them."""
+        dates = partition_values(self.spark, self.dated, "snapshot")
+        if not dates:
+            return self.read()
+        if not list_names(self.spark, self.current):
+            return self._scan(self.dated)
+        return self._scan(self.dated).union(self.read().where(~F.col("dataloader").isin(dates)))
 
     def land_dated(self, snapshots: DataFrame) -> None:
         """Keep each load date of ``snapshots`` in a folder of its own; other dates stay."""
@@ -51,3 +61,6 @@ class SnapshotFolder:
         """The dated snapshots as they land. A batch takes all new files, so it never splits a landed snapshot."""
         reader = self.spark.readStream.schema(self._schema).options(**_READ_OPTIONS)
         return reader.csv(f"{self.dated}/snapshot=*").select(SNAPSHOT.names)
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).options(**_READ_OPTIONS).csv(folder).select(SNAPSHOT.names)

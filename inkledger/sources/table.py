@@ -5,7 +5,6 @@ So every change goes to a new folder, and counts once an empty marker file of th
 is atomic on object stores too, where renaming a folder is not. Nothing is ever deleted.
 """
 
-import re
 import uuid
 from dataclasses import dataclass
 from itertools import takewhile
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inkledger.sources.folders import create_marker, list_names
+from inkledger.sources.folders import create_marker, list_names, plain_name
 
 
 class ConcurrentChange(RuntimeError):
@@ -66,6 +65,11 @@ class Table:
         replacements = [index for index, commit in enumerate(commits) if commit.mode == "replace"]
         return commits[max(replacements, default=0) :]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and of changes that never committed, for your own retention rule."""
+        in_use = {"_commits", *(commit.name for commit in self.live_commits())}
+        return [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name not in in_use]
+
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, unaffected by later changes; as they were ``before`` that label, if it has committed."""
         commits = self.live_commits(before)
@@ -91,12 +95,11 @@ class Table:
         return self._commit(rows, "replace", label)
 
     def _commit(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        if label is not None and not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label holds only letters, digits, underscores and hyphens, not {label!r}")
+        stored_label = "" if label is None else plain_name(label)
         earlier = self.commits()
         if done := [commit for commit in earlier if commit.label == label]:
             return self._scan(done)
-        commit = Commit(f"{len(earlier) + 1:010d}", mode, label or "", uuid.uuid4().hex[:12])
+        commit = Commit(f"{len(earlier) + 1:010d}", mode, stored_label, uuid.uuid4().hex[:12])
         self._write(rows.select(self.schema.names).to(self.schema), f"{self.path}/{commit.name}")
         if self.commits() != earlier:
             raise ConcurrentChange(self.path)

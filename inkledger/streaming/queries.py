@@ -3,50 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from inkledger.runs import DUE_RUN
-from inkledger.sources.inputs import Inputs
+from inkledger.sources.inputs import Inputs, Source
 from inkledger.streaming import downloads, feed, loads
 from inkledger.warehouse import Warehouse, trial_run
 
 
-def stream_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_document_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the JSON batches as they land, and return the documents that this adds to the table."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     warehouse.batches.land(inputs["document_batches"])
     loads.load_documents(warehouse)
     return warehouse.documents.read_appended()
 
 
-def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the CSV snapshots as they land, and return the user table."""
-    inputs, warehouse = trial_run(spark, data_dir)
+    inputs, warehouse = trial_run(spark, source)
     warehouse.snapshots.land_dated(inputs["user_snapshots"])
     loads.upsert_users(warehouse)
     return warehouse.users.read()
 
 
-def stream_signed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_signed_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Extract the signed documents of listed owners from the change feed, each change once."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.of(spark, source), Warehouse.fresh(spark)
     feed.extract_signed(warehouse, inputs.stream("document_feed"), inputs["export_emails"])
     return feed.extracted(warehouse)
 
 
-def stream_hourly_signings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_signings(spark: SparkSession, source: Source) -> DataFrame:
     """Keep counts of signed records per owner and hour, and of those that came too late for the nightly extract."""
     warehouse = Warehouse.fresh(spark)
-    feed.count_hourly(warehouse, Inputs(spark, data_dir).stream("document_feed"))
+    feed.count_hourly(warehouse, Inputs.of(spark, source).stream("document_feed"))
     return feed.hourly_counts(warehouse)
 
 
-def stream_document_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_document_state(spark: SparkSession, source: Source) -> DataFrame:
     """Keep every document's current status and signing count."""
     warehouse = Warehouse.fresh(spark)
-    feed.track_documents(warehouse, Inputs(spark, data_dir).stream("document_feed"))
+    feed.track_documents(warehouse, Inputs.of(spark, source).stream("document_feed"))
     return feed.document_states(warehouse)
 
 
-def stream_download_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_download_match(spark: SparkSession, source: Source) -> DataFrame:
     """Match search results with their downloads, and show the documents whose file didn't come within an hour."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.of(spark, source), Warehouse.fresh(spark)
     downloads.match_downloads(warehouse, inputs.stream("search_pages"), inputs.stream("document_files"), DUE_RUN)
     return downloads.download_matches(warehouse)

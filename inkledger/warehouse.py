@@ -4,12 +4,16 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from inkledger.operators.keys import latest_per_key
 from inkledger.schemas import DOCUMENT, USER
 from inkledger.session import shared_folder
+from inkledger.sources.archive import CONTENT_TYPE, RECEIPT
 from inkledger.sources.batches import BatchFolder, Layout
-from inkledger.sources.inputs import Inputs
+from inkledger.sources.folders import plain_name
+from inkledger.sources.inputs import Inputs, Source
 from inkledger.sources.snapshots import SnapshotFolder
 from inkledger.sources.table import Table
 
@@ -23,6 +27,7 @@ class Warehouse:
         landing/documents/dataloader=yyyyMMdd/    one JSON batch per load date
         archive/contracts/OWNER/TIME/NAME.pdf     the signed files
         tables/temp_user, user, document          staging and target tables
+        tables/archive_receipt                    size and checksum of every file that was stored
         rejects/KIND/load=LOAD/                   rows that a load refused, with the reason
         published/NAME/                           registers, summaries and models
         streams/NAME/                             progress and state of the streaming jobs
@@ -48,6 +53,7 @@ class Warehouse:
         self.staging = self.table("temp_user", USER)
         self.users = self.table("user", USER, users)
         self.documents = self.table("document", DOCUMENT, documents)
+        self.receipts = self.table("archive_receipt", RECEIPT)
 
     @classmethod
     def fresh(cls, spark: SparkSession, **options) -> "Warehouse":
@@ -59,9 +65,26 @@ class Warehouse:
     def table(self, name: str, schema: StructType, initial: DataFrame | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", schema, initial)
 
+    def archive_listing(self) -> DataFrame:
+        """The files that the load has stored, from their receipts, so that nobody has to list a huge archive."""
+        latest = latest_per_key(self.receipts.read(), ["s3_id"], ["modified_at"])
+        return latest.withColumn("content_type", F.lit(CONTENT_TYPE))
+
+    def overlay(self, inputs: Inputs) -> Inputs:
+        """Inputs for audits and reports: the service's data from ``inputs``, all landed and stored data from here."""
+        own = {
+            "user_snapshots": self.snapshots.read_all,
+            "document_batches": self.batches.read,
+            "archive_objects": self.archive_listing,
+            "staged_users": self.staging.read,
+            "stored_users": self.users.read,
+            "stored_documents": self.documents.read,
+        }
+        return Inputs(self.spark, inputs.folder, {**inputs.elsewhere, **own})
+
     def reject(self, kind: str, load: str, rows: DataFrame) -> None:
         """Keep the rows that one load refused. Repeating the load replaces them, so none is doubled."""
-        rows.write.mode("overwrite").parquet(f"{self.root}/rejects/{kind}/load={load}")
+        rows.write.mode("overwrite").parquet(f"{self.root}/rejects/{plain_name(kind)}/load={plain_name(load)}")
 
     def rejected(self, kind: str) -> DataFrame:
         """The refused rows of one kind, from all loads."""
@@ -71,7 +94,7 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
     ) -> DataFrame:
         """Replace the output ``name`` and return it as written."""
-        path = f"{self.root}/published/{name}"
+        path = f"{self.root}/published/{plain_name(name)}"
         # Rebalancing gives a small folder one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.mode("overwrite").option("partitionOverwriteMode", "static").format(file_format).save(path)
@@ -82,8 +105,8 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.root}/published/{name}")
 
 
-def trial_run(spark: SparkSession, data_dir: str, batch_layout: Layout = Layout.LINES) -> tuple[Inputs, Warehouse]:
-    """The inputs in ``data_dir``, and a new warehouse that continues from their stored users and documents."""
-    inputs = Inputs(spark, data_dir)
+def trial_run(spark: SparkSession, source: Source, batch_layout: Layout = Layout.LINES) -> tuple[Inputs, Warehouse]:
+    """The inputs in ``source``, and a new warehouse that continues from their stored users and documents."""
+    inputs = Inputs.of(spark, source)
     stored = {"users": inputs["stored_users"], "documents": inputs["stored_documents"]}
     return inputs, Warehouse.fresh(spark, batch_layout=batch_layout, **stored)
