@@ -17,18 +17,23 @@ SEARCH_LISTING = ("organization_id", "searched_email")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _framed_body() -> Column:
+    """The body with a field behind it, which a parser reaches only if the body is one whole JSON value.
+
+    Spark's parsers stop after the first value and tolerate fields of a wrong type. This tells without a second parse.
+    """
+    return F.concat(F.lit('{"page":'), "body", F.lit(',"whole":true}'))
+
+
 def parse_pages(responses: DataFrame, record: DataType) -> DataFrame:
     """Add ``records`` and ``total_pages`` from each response's ``body``.
 
     Both are null for an unreadable response, one that isn't JSON with a data array. Only those keep their ``body``.
     """
     page = struct(data=ArrayType(record), meta=struct(pagination=struct(total_pages=TEXT)))
-    # Spark's parser stops after the first value and tolerates fields of a wrong type. A field placed behind the body
-    # is reached only if the body is one whole JSON value, and costs no second parse.
-    framed = F.concat(F.lit('{"page":'), "body", F.lit(',"whole":true}'))
     readable = F.col("parsed.whole") & F.col("parsed.page.data").isNotNull()
     return (
-        responses.withColumn("parsed", F.from_json(framed, struct(page=page, whole=BOOLEAN), _STRICT_JSON))
+        responses.withColumn("parsed", F.from_json(_framed_body(), struct(page=page, whole=BOOLEAN), _STRICT_JSON))
         .withColumns(
             {
                 "records": F.when(readable, F.col("parsed.page.data")),
@@ -44,7 +49,7 @@ def unreadable_responses(pages: DataFrame) -> DataFrame:
     """The parsed pages that gave no data array, with their body and the ``reason``."""
     reason = (
         F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "no_body")
-        .when(F.try_parse_json("body").isNull(), "not_json")
+        .when(F.from_json(_framed_body(), struct(whole=BOOLEAN), _STRICT_JSON)["whole"].isNull(), "not_json")
         .otherwise("not_a_page")
     )
     return pages.where(F.col("records").isNull()).drop("records", "total_pages").withColumn("reason", reason)
