@@ -1,7 +1,7 @@
 """Epochs, wall clocks and their text forms.
 
-An instant is an epoch second and a wall clock is a ``timestamp_ntz``. Nothing here passes through a zoned timestamp,
-so results don't depend on the session's time zone.
+An instant is an epoch second and a wall clock is a ``timestamp_ntz``. Nothing here casts, parses or prints a zoned
+timestamp, so results don't depend on the session's time zone.
 """
 
 from datetime import datetime
@@ -43,9 +43,13 @@ def wall_clock(time: datetime) -> Column:
     return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
 
 
+def _since_1970(count: Column) -> Column:
+    return wall_clock(datetime(1970, 1, 1)) + seconds(count)
+
+
 def utc_wall_clock(epoch: Column) -> Column:
     """An epoch second as UTC wall clock; null if it lies outside the calendar."""
-    return F.when(epoch.between(_FIRST_EPOCH, _LAST_EPOCH), wall_clock(datetime(1970, 1, 1)) + seconds(epoch))
+    return F.when(epoch.between(_FIRST_EPOCH, _LAST_EPOCH), _since_1970(epoch))
 
 
 def epoch_seconds(time: Column) -> Column:
@@ -53,27 +57,36 @@ def epoch_seconds(time: Column) -> Column:
     return (time - wall_clock(datetime.min)).cast("bigint") + _FIRST_EPOCH
 
 
-def utc_to_pacific(time: Column) -> Column:
-    """A UTC wall clock as Pacific wall clock."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(ARCHIVE_ZONE), time)
+def _pacific_seconds(epoch: Column) -> Column:
+    """What a Pacific clock shows at an epoch, in seconds since it showed 1970.
+
+    Unlike ``convert_timezone``, this looks the zone up once and not for every row.
+    """
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch), ARCHIVE_ZONE))
+
+
+def _epoch_of_pacific(shown: Column) -> Column:
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(shown), ARCHIVE_ZONE))
 
 
 def pacific_to_utc(time: Column) -> Column:
     """A Pacific wall clock as UTC. Repeated and skipped times keep the offset from before the clock change."""
-    return F.convert_timezone(F.lit(ARCHIVE_ZONE), F.lit("UTC"), time)
+    shown = epoch_seconds(time)
+    return time + seconds(_epoch_of_pacific(shown) - shown)
 
 
 def pacific_wall_clock(epoch: Column) -> Column:
     """An epoch second as Pacific wall clock. Both passes of the repeated autumn hour look the same."""
-    return utc_to_pacific(utc_wall_clock(epoch))
+    return F.when(epoch.between(_FIRST_EPOCH, _LAST_EPOCH), _since_1970(_pacific_seconds(epoch)))
 
 
 def clock_change_kind(pacific: Column) -> Column:
     """Whether a Pacific wall clock never happened (``skipped``), happened twice (``repeated``) or is ``plain``."""
-    utc = pacific_to_utc(pacific)
+    shown = epoch_seconds(pacific)
+    epoch = _epoch_of_pacific(shown)
     return (
-        F.when(utc_to_pacific(utc) != pacific, "skipped")
-        .when(utc_to_pacific(utc + seconds(HOUR)) == pacific, "repeated")
+        F.when(_pacific_seconds(epoch) != shown, "skipped")
+        .when(_pacific_seconds(epoch + HOUR) == shown, "repeated")
         .when(pacific.isNotNull(), "plain")
     )
 
