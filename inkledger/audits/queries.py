@@ -1,11 +1,13 @@
 """The audits as named queries over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkledger.audits import archive, batches, lookback, quality, responses, users
 from inkledger.functions.times import parse_batch_time
+from inkledger.plans.documents import exportable_emails
 from inkledger.plans.users import SNAPSHOT_PARSERS
-from inkledger.runs import DUE_RUN, Run
+from inkledger.runs import DUE_RUN, LAST_LANDED_RUN, Run
 from inkledger.sources.inputs import Inputs, Source
 
 
@@ -19,6 +21,18 @@ def page_completeness(spark: SparkSession, source: Source) -> DataFrame:
     return responses.page_completeness(_responses(spark, source))
 
 
+def pages_to_refetch(spark: SparkSession, source: Source) -> DataFrame:
+    """List the ranges of pages that each member listing and document search still lacks."""
+    return responses.pages_to_refetch(_responses(spark, source))
+
+
+def search_coverage(spark: SparkSession, source: Source, run: Run = LAST_LANDED_RUN) -> DataFrame:
+    """Check that every user whom the run's snapshot flags for export was searched, and nobody else."""
+    inputs = Inputs.of(spark, source)
+    snapshot = inputs["user_snapshots"].where(F.col("dataloader") == run.date)
+    return responses.search_coverage(inputs["search_pages"], exportable_emails(snapshot))
+
+
 def page_field_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """List every field and JSON type that the service sends, to see schema drift before it breaks a load."""
     return responses.field_inventory(_responses(spark, source))
@@ -99,6 +113,12 @@ def export_list_audit(spark: SparkSession, source: Source) -> DataFrame:
     return users.audit_export_list(inputs["export_emails"], inputs["stored_users"])
 
 
+def unexported_signings(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the signed documents of owners who are not on the export list, which are never archived."""
+    inputs = Inputs.of(spark, source)
+    return users.unexported_signings(inputs["document_feed"], inputs["export_emails"])
+
+
 def owner_email_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find signed documents whose owner email, which names their archive folder, isn't their user's."""
     inputs = Inputs.of(spark, source)

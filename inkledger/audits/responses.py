@@ -5,9 +5,9 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.functions.values import parse_epoch
+from inkledger.functions.values import all_present, parse_epoch
 from inkledger.operators.joins import lookup
-from inkledger.operators.listings import listing_completeness, tally_pages
+from inkledger.operators.listings import listing_completeness, missing_ranges, tally_pages
 from inkledger.runs import Run
 from inkledger.schemas import TEXT, all_text
 from inkledger.session import checkpoint
@@ -32,6 +32,38 @@ def page_completeness(responses: DataFrame) -> DataFrame:
     return listing_completeness(_page_tally(responses), ANY_LISTING)
 
 
+def pages_to_refetch(responses: DataFrame) -> DataFrame:
+    """The ranges of pages that each listing still lacks: the work list for whatever calls the service."""
+    return missing_ranges(_page_tally(responses), ANY_LISTING)
+
+
+def search_coverage(search_pages: DataFrame, emails: DataFrame) -> DataFrame:
+    """Compare the emails that should have been searched with those that were, and count what each search brought.
+
+    ``state`` is the first that fits: ``not_searched``, ``not_exportable``, ``failed`` (no good response), ``ok``.
+    ``foreign_records`` have another owner than the one asked for, so the extract may pass over them.
+    """
+    email = F.col("searched_email")
+    foreign = F.filter("records", lambda record: ~record["owner"].eqNullSafe(email))
+    searched = parse_pages(search_pages, all_text("owner")).select(
+        email.alias("email"), F.array_size("records").alias("size"), F.array_size(foreign).alias("foreign")
+    )
+    counts = searched.groupBy("email").agg(
+        F.count("*").alias("responses"),
+        F.count("size").alias("good_responses"),
+        F.sum("size").alias("records"),
+        F.sum("foreign").alias("foreign_records"),
+    )
+    wanted = emails.toDF("email").where(all_present("email")).distinct().withColumn("wanted", F.lit(True))
+    state = (
+        F.when(F.col("responses") == 0, "not_searched")
+        .when(F.col("wanted").isNull(), "not_exportable")
+        .when(F.col("good_responses") == 0, "failed")
+        .otherwise("ok")
+    )
+    return counts.join(wanted, "email", "full").fillna(0).select(*counts.columns, state.alias("state"))
+
+
 def field_inventory(responses: DataFrame) -> DataFrame:
     """Every path and JSON type that records really have, at any depth of objects, with the share that has it.
 

@@ -51,6 +51,23 @@ def audit_export_list(export_emails: DataFrame, users: DataFrame) -> DataFrame:
     return counts.select("email", "entries", "exact_users", near_users.alias("near_users"), verdict.alias("verdict"))
 
 
+def unexported_signings(feed: DataFrame, export_emails: DataFrame) -> DataFrame:
+    """The owner emails that are not exactly on the export list, with the signed documents that no run archives.
+
+    ``listed_as`` is an entry that differs only by case or blanks, which suggests that the owner was meant.
+    """
+    spelling = normalize_email(F.col("owner")).alias("spelling")
+    entries = export_emails.select(F.col("email").alias("owner")).distinct()
+    unlisted = (
+        feed.where(is_signed() & all_present("id", "owner"))
+        .groupBy("owner")
+        .agg(F.count_distinct("id").alias("document_count"), F.max("updated").alias("last_signed"), spelling)
+        .join(entries, "owner", "left_anti")
+    )
+    near = entries.groupBy(spelling).agg(F.min("owner").alias("listed_as"))
+    return lookup(unlisted, near, "spelling").drop("spelling")
+
+
 def owner_mismatches(feed: DataFrame, users: DataFrame) -> DataFrame:
     """The pairs of user id and owner email on signed documents that the user table doesn't confirm, by ``kind``."""
     pairs = (

@@ -75,6 +75,8 @@ def _query(args: Namespace) -> None:
 def _init(args: Namespace) -> None:
     """Create the absent tables from the inputs' staged and stored rows."""
     inputs, warehouse = _inputs(args), _warehouse(args)
+    if args.buckets:
+        warehouse.documents.bucket_by_id(args.buckets)
     create_tables(warehouse, inputs["staged_users"], inputs["stored_users"], inputs["stored_documents"])
     describe_tables(warehouse).show()
 
@@ -199,7 +201,9 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    command("init", _init, _warehouse_options, _input_options)
+    init = command("init", _init, _warehouse_options, _input_options)
+    init.add_argument("--buckets", type=int, help="bucket the document table by id, so that no load shuffles it")
+
     command("nightly", _nightly, _warehouse_options, _input_options, _run_options)
     command("sync-users", _sync_users, _warehouse_options, _input_options, _run_options)
     command("sync-documents", _sync_documents, _warehouse_options, _input_options, _run_options)

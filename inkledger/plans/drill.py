@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from inkledger.plans.nightly import run_nightly
 from inkledger.runs import Run
 from inkledger.sources.inputs import Inputs
-from inkledger.sources.table import Table
+from inkledger.sources.table import Commit, Table
 from inkledger.warehouse import Warehouse
 
 
@@ -20,9 +20,9 @@ class Stopped(RuntimeError):
 class _StoppingTable(Table):
     """A table whose change stops at the worst moment: its files are in place, but it is not committed."""
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        super()._write(rows, folder)
-        raise Stopped(folder)
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        super()._write(rows, commit)
+        raise Stopped(self.path)
 
 
 def run_until_stopped(warehouse: Warehouse, inputs: Inputs, run: Run, table: str) -> None:

@@ -11,7 +11,7 @@ from inkledger.operators.keys import latest_per_key, sole_rows, upsert
 from inkledger.plans.documents import batch_columns
 from inkledger.runs import DAY, NIGHTLY_LOOKBACK_DAYS, WINDOW_END_OF_DAY, Run, load_dates
 from inkledger.schemas import BATCH_RECORD
-from inkledger.session import checkpoint
+from inkledger.session import checkpoint, materialize
 from inkledger.warehouse import Warehouse
 
 
@@ -74,7 +74,7 @@ def resigned_documents(documents: DataFrame, feed: DataFrame) -> DataFrame:
 def refresh_resigned(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Point documents that were signed again at their latest file, all or nothing. Returns the changed rows."""
     documents = warehouse.documents.read()
-    changed = checkpoint(resigned_documents(documents, feed))
+    changed = materialize(resigned_documents(documents, feed))
     warehouse.documents.replace(upsert(documents, changed))
     return changed
 

@@ -65,9 +65,21 @@ class Table:
         replacements = [index for index, commit in enumerate(commits) if commit.mode == "replace"]
         return commits[max(replacements, default=0) :]
 
+    def buckets(self) -> int | None:
+        """The number of buckets by ``id``, if the table has any."""
+        return next(map(int, list_names(self.spark, f"{self.path}/_buckets")), None)
+
+    def bucket_by_id(self, buckets: int) -> None:
+        """Keep this new table in buckets from now on, so that a join on ``id`` shuffles only the other side."""
+        if self.buckets() == buckets:
+            return
+        if self.exists() or self.buckets() or buckets < 1:
+            raise ValueError(f"{self.path} can't get {buckets} buckets: they are chosen once, before it has rows")
+        create_marker(self.spark, f"{self.path}/_buckets/{buckets}")
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and of changes that never committed, for your own retention rule."""
-        in_use = {"_commits", *(commit.name for commit in self.live_commits())}
+        in_use = {"_commits", "_buckets", *(commit.name for commit in self.live_commits())}
         return [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name not in in_use]
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -100,16 +112,36 @@ class Table:
         if done := [commit for commit in earlier if commit.label == label]:
             return self._scan(done)
         commit = Commit(f"{len(earlier) + 1:010d}", mode, stored_label, uuid.uuid4().hex[:12])
-        self._write(rows.select(self.schema.names).to(self.schema), f"{self.path}/{commit.name}")
+        self._write(rows.select(self.schema.names).to(self.schema), commit)
         if self.commits() != earlier:
             raise ConcurrentChange(self.path)
         create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         return self._scan([commit])
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        if buckets := self.buckets():
+            one_file_per_bucket = rows.repartition(buckets, "id").withColumn("change", F.lit(commit.name))
+            one_file_per_bucket.write.insertInto(self._register([commit], buckets))
+        else:
+            rows.write.parquet(f"{self.path}/{commit.name}")
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+        if buckets := self.buckets():
+            table = self.spark.table(self._register(commits, buckets))
+            return table.where(F.col("change").isin([commit.name for commit in commits])).drop("change")
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+
+    def _register(self, commits: list[Commit], buckets: int) -> str:
+        """Spark knows of buckets only through the catalog: name an external table with a partition for each change."""
+        name = f"inkledger_{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}_{buckets}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, change STRING) USING parquet "
+            f"PARTITIONED BY (change) CLUSTERED BY (id) INTO {buckets} BUCKETS LOCATION ?",
+            args=[self.path],
+        )
+        partitions = " ".join(f"PARTITION (change = '{commit.name}') LOCATION ?" for commit in commits)
+        folders = [f"{self.path}/{commit.name}" for commit in commits]
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}", args=folders)
+        return name

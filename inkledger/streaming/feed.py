@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inkledger.functions.times import epoch_seconds, floor_div, load_date_text, utc_wall_clock
 from inkledger.functions.values import all_present, is_signed
-from inkledger.operators.joins import keep_listed
 from inkledger.operators.keys import latest_per_key
 from inkledger.plans.documents import batch_columns
 from inkledger.runs import DAY, HOUR, NIGHTLY_LOOKBACK_DAYS
 from inkledger.schemas import BATCH, BIGINT, TEXT, WALL_CLOCK, struct
 from inkledger.streaming.runtime import LiveTable, start, start_batchwise
+from inkledger.streaming.skew import distinct_rows, listed_rows
 from inkledger.warehouse import Warehouse
 
 EXTRACTED = struct(change_id=BIGINT, **dict.fromkeys(BATCH.names, TEXT))
@@ -42,8 +42,8 @@ def extract_signed(
 
     The state is one ``change_id`` per extracted record.
     """
-    signed = keep_listed(feed.where(is_signed() & all_present("id", "updated")), "owner", export_emails)
-    records = signed.dropDuplicates(["change_id"]).select(
+    signed = feed.where(is_signed() & all_present("id", "updated")).drop("status", "changed")
+    records = distinct_rows(listed_rows(signed, "owner", export_emails, "change_id"), "change_id").select(
         "change_id", *batch_columns(), load_date_text(F.col("received_at")).alias("dataloader")
     )
     writer = records.writeStream.format("json").partitionBy("dataloader")
@@ -69,7 +69,7 @@ def count_hourly(warehouse: Warehouse, feed: DataFrame, every: str | None = None
     counts = (
         feed.where(is_signed() & all_present("user_id", "updated"))
         .select("change_id", "user_id", hour_start.alias("hour_start"), late.alias("late"))
-        .dropDuplicates(["change_id"])
+        .transform(distinct_rows, "change_id")
         .groupBy("user_id", "hour_start")
         .agg(F.count("*").alias("signed_records"), F.count_if("late").alias("late_records"))
     )
@@ -97,7 +97,7 @@ def track_documents(warehouse: Warehouse, feed: DataFrame, every: str | None = N
     signings = feed.where(is_signed() & all_present("updated")).select("id", F.col("updated").alias("signed"))
     states = (
         feed.select("id", change.alias("change"))
-        .unionByName(signings.dropDuplicates(), allowMissingColumns=True)
+        .unionByName(distinct_rows(signings, "id", "signed"), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.max("change").alias("latest"),

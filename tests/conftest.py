@@ -4,7 +4,7 @@ import pytest
 
 from inkledger import Inputs, Warehouse, build_session
 from tests.awkward import awkward_tables
-from tests.support import sample_folder, sql_settings, write_inputs
+from tests.support import LARGE_TABLE_PLANS, sample_folder, sql_settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, for which compiling less and keeping more pays.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
     }
@@ -31,9 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def shuffled_plans(spark):
-    """Plans as for large tables: nothing is broadcast unasked, and every shuffle keeps several partitions."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with sql_settings(spark, large):
+    with sql_settings(spark, LARGE_TABLE_PLANS):
         yield
 
 

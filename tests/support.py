@@ -17,6 +17,12 @@ from pyspark.sql.types import StructType
 from inkledger.schemas import INPUTS
 from inkledger.sqltext import statement
 
+# Plans as for large tables: nothing is broadcast unasked, and every shuffle keeps several partitions.
+LARGE_TABLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

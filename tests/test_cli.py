@@ -25,7 +25,7 @@ def command(spark):
 def live(spark, command, sample, tmp_path_factory):
     """A warehouse that has taken over the stored tables and had its first nightly run."""
     root = tmp_path_factory.mktemp("live")
-    command(f"init --warehouse {root} --inputs {sample.folder}")
+    command(f"init --warehouse {root} --inputs {sample.folder} --buckets 4")
     command(f"nightly --warehouse {root} --inputs {sample.folder} {RUN}")
     return Warehouse(spark, str(root))
 

@@ -1,6 +1,7 @@
 """The load jobs: what they reject, and that repeating, restarting or catching up gives what a plain run gives."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -15,10 +16,10 @@ from inkledger.plans.drill import run_until_stopped
 from inkledger.plans.nightly import run_nightly
 from inkledger.plans.relational import load_database, seed_database
 from inkledger.plans.takeover import create_tables, describe_tables
-from inkledger.runs import DUE_RUN, LAST_LANDED_RUN
+from inkledger.runs import CATCH_UP_RUN, DUE_RUN, LAST_LANDED_RUN
 from inkledger.sources.database import DOCUMENT_TABLE, USER_TABLE, embedded_database
 from inkledger.warehouse import trial_run
-from tests.support import assert_same, expected, files_below, frame, rows_of, write_inputs
+from tests.support import assert_same, expected, files_below, frame, plan_of, rows_of, write_inputs
 
 SIGNED_AT = DUE_RUN.window_end - 3600
 
@@ -165,6 +166,21 @@ def test_replaying_batches_equals_loading_them_day_by_day(spark, awkward):
     assert documents.append_batches(at_once, batches, added, "again").written.isEmpty()
 
 
+def test_a_load_reads_only_the_ids_of_a_bucketed_table_and_does_not_shuffle_them(warehouse, awkward, shuffled_plans):
+    warehouse.documents.bucket_by_id(4)
+    warehouse.documents.append(awkward["stored_documents"])
+    warehouse.users.append(awkward["stored_users"])
+    added = documents.append_batches(warehouse, awkward["document_batches"], wall_clock(CATCH_UP_RUN.time), "replay")
+    assert_same(added.written, expected("replay_document_batches", awkward.folder))
+
+    again = documents.judge_batches(awkward["document_batches"], warehouse.documents.read(), warehouse.users.read())
+    assert again.where("outcome = 'inserted'").isEmpty()
+    # Spark keeps a scan bucketed only where that saves its shuffle.
+    assert re.search(r"Bucketed: true\n(.+\n)*ReadSchema: struct<id:string>", plan_of(again))
+    with pytest.raises(ValueError, match="chosen once"):
+        warehouse.documents.bucket_by_id(8)
+
+
 def test_replaying_snapshots_equals_merging_them_day_by_day(spark, awkward):
     at_once, daily = (trial_run(spark, awkward)[1] for _ in range(2))
     for date, snapshot in days(awkward["user_snapshots"]):

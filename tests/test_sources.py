@@ -173,8 +173,8 @@ class TestTable:
 
     def test_a_second_writer_is_noticed(self, table, ids):
         class Overtaken(Table):
-            def _write(self, rows, folder):
-                super()._write(rows, folder)
+            def _write(self, rows, commit):
+                super()._write(rows, commit)
                 table.append(ids("faster"))
 
         with pytest.raises(ConcurrentChange):

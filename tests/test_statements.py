@@ -1,36 +1,45 @@
 """Every query with an exact result returns what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from inkledger.catalog import named_queries
 from inkledger.sqltext import statement_names
-from tests.support import assert_same, expected
+from tests.support import LARGE_TABLE_PLANS, assert_same, expected, sql_settings
 
 QUERIES = named_queries()
-exact_queries = pytest.mark.parametrize("name", statement_names())
+ESTIMATES = sorted(set(QUERIES) - set(statement_names()))
 
 
-def test_only_estimates_lack_a_statement():
-    lacking = set(QUERIES) - set(statement_names())
-    assert {QUERIES[name].__module__ for name in lacking} == {"inkledger.estimates.queries"}
+@pytest.fixture(scope="class", params=["sample", "awkward", "empty"])
+def results(request, spark):
+    """The results of the selected queries on one set of tables. Tiny jobs mostly wait, so several run at a time."""
+    folder = request.getfixturevalue(request.param).folder
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    names = [params["name"] for params in selected if params["results"] == request.param]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
 
+    with sql_settings(spark, LARGE_TABLE_PLANS if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        yield request.param, folder, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-@exact_queries
-def test_sample_tables(spark, sample, name):
-    assert_same(QUERIES[name](spark, sample.folder), expected(name, sample.folder))
 
+class TestExactQueries:
+    @pytest.mark.parametrize("name", statement_names())
+    def test_result(self, results, name):
+        tables, folder, pending = results
+        wanted = expected(name, folder)
+        assert wanted.num_rows > 0 or tables == "empty"
+        assert_same(pending[name].result(), wanted)
 
-@exact_queries
-def test_awkward_tables(spark, awkward, shuffled_plans, name):
-    wanted = expected(name, awkward.folder)
-    assert wanted.num_rows > 0
-    assert_same(QUERIES[name](spark, awkward.folder), wanted)
+
+def test_only_estimates_lack_a_statement():
+    assert {QUERIES[name].__module__ for name in ESTIMATES} == {"inkledger.estimates.queries"}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty.folder)
-    if name in statement_names():
-        assert_same(result, expected(name, empty.folder))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", ESTIMATES)
+def test_empty_tables_give_no_estimates(spark, empty, name):
+    assert QUERIES[name](spark, empty.folder).collect() == []

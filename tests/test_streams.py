@@ -13,10 +13,10 @@ from inkledger.runs import DUE_RUN
 from inkledger.schemas import BIGINT, INPUTS, TEXT, struct
 from inkledger.sources import table
 from inkledger.sources.batches import Layout
-from inkledger.streaming import downloads, feed, loads
-from inkledger.streaming.runtime import LiveTable
+from inkledger.streaming import downloads, feed, loads, skew
+from inkledger.streaming.runtime import LiveTable, start_batchwise
 from inkledger.warehouse import trial_run
-from tests.support import arrow_table, assert_same, expected, frame, rows_of
+from tests.support import arrow_table, assert_same, expected, frame, plan_of, rows_of
 
 
 @contextmanager
@@ -149,3 +149,19 @@ def test_a_live_table_folds_its_changes(spark, warehouse):
         live.add(frame(spark, schema, [{"id": "a", "value": number}]), f"batch-{number}")
         assert rows_of(live.read()) == [("a", number)]
         assert len(live.table.live_commits()) <= 2
+
+
+def test_a_list_too_large_to_broadcast_gives_the_same_extract(warehouse, awkward, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    feed.extract_signed(warehouse, awkward.stream("document_feed"), awkward["export_emails"])
+    assert_same(feed.extracted(warehouse), expected("stream_signed_extract", awkward.folder))
+
+
+def test_joins_inside_a_micro_batch_can_split_a_hot_key(warehouse, awkward):
+    plans = []
+
+    def join(rows, label):
+        plans.append(plan_of(rows.join(awkward["stored_documents"], "id")))
+
+    start_batchwise(warehouse, "probe", awkward.stream("document_feed"), join, None)
+    assert "AdaptiveSparkPlan" in plans[0]
