@@ -24,8 +24,8 @@ def summarize_dates(batches: DataFrame) -> DataFrame:
 def overlap(batches: DataFrame) -> DataFrame:
     """For each batch, how many ids are new, carried over from the batch before, back after a gap, or gone."""
     # An id has at most one row per load date here. Null ids stay in, uncounted, so that every date gets its row.
-    sightings = batches.select("id", "dataloader").distinct()
-    sightings = sightings.withColumn("seen_on", F.lag("dataloader").over(Window.partitionBy("id").orderBy("dataloader")))
+    seen_on = F.lag("dataloader").over(Window.partitionBy("id").orderBy("dataloader"))
+    sightings = batches.select("id", "dataloader").distinct().withColumn("seen_on", seen_on)
     per_date = (
         sightings.groupBy("dataloader", "seen_on")
         .agg(F.count("id").alias("ids"))

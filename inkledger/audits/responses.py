@@ -15,6 +15,8 @@ from inkledger.sources.pages import SEARCH_LISTING, page_records, parse_pages
 
 ANY_LISTING = ("source", *SEARCH_LISTING)
 
+_SURROGATE_IN_KEY = r'\\u[dD][89a-fA-F](?:[^"\\]|\\.)*+"\s*:'
+
 
 def all_responses(member_pages: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Both kinds of response, told apart by ``source``. Member listings get a null ``searched_email``."""
@@ -78,13 +80,14 @@ def field_inventory(responses: DataFrame) -> DataFrame:
         while objects:
             prefix, fields = objects.pop()
             for key, value in fields.items():
-                found.add((prefix + key, kinds[type(value)]))
+                found.add(((prefix + key).encode(errors="replace").decode(), kinds[type(value)]))
                 if isinstance(value, dict):
                     objects.append((f"{prefix}{key}.", value))
         return sorted(found)
 
-    # A record that can't be a variant, as one with a repeated key, is a shape of its own.
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("record")), "record")
+    # A variant can hold neither a repeated key nor one with half a surrogate pair. Such a record is its own shape.
+    variant = F.when(~F.col("record").rlike(_SURROGATE_IN_KEY), F.try_parse_json("record"))
+    shape = F.coalesce(F.schema_of_variant(variant), "record")
     shapes = checkpoint(
         page_records(parse_pages(responses, TEXT), "source")
         .groupBy("source", shape)

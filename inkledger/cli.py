@@ -156,11 +156,9 @@ def _stream(args: Namespace) -> None:
 
 
 def _unused_folders(args: Namespace) -> None:
-    """Print the table folders that no current version needs. Nothing is deleted."""
-    warehouse = _warehouse(args)
-    for table in (warehouse.staging, warehouse.users, warehouse.documents, warehouse.receipts):
-        for folder in table.unused_folders():
-            print(folder)
+    """Print the table folders that may go once no job is running or waiting for its restart. None is deleted."""
+    for folder in _warehouse(args).unused_folders():
+        print(folder)
 
 
 def _load_date(text: str) -> str:

@@ -62,7 +62,8 @@ def _calendar(days: DataFrame) -> DataFrame:
         .withColumn("month", F.trunc("day", "month"))
         # The median is not dragged down by a day on which the extract failed for everybody.
         .withColumn("usual", F.median("signings").over(weekday) + 0.5)
-        .select("day", (F.col("usual") / F.sum("usual").over(month)).alias("usual_share"), F.array(*bands).alias("prior"))
+        .withColumn("usual_share", F.col("usual") / F.sum("usual").over(month))
+        .select("day", "usual_share", F.array(*bands).alias("prior"))
     )
 
 
@@ -70,7 +71,8 @@ def _score_signings(signings: DataFrame) -> DataFrame:
     band = F.floor(F.hour("signed_at") / BAND_HOURS)
     days = checkpoint(
         signings.groupBy("owner_id", F.col("signed_at").cast("date").alias("day")).agg(
-            F.count("*").alias("signings"), *(F.count_if(band == index).alias(name) for index, name in enumerate(_BANDS))
+            F.count("*").alias("signings"),
+            *(F.count_if(band == index).alias(name) for index, name in enumerate(_BANDS)),
         )
     )
     months = days.groupBy("owner_id", F.trunc("day", "month").alias("month")).agg(
@@ -120,11 +122,11 @@ def _score_logins(seen: DataFrame) -> DataFrame:
 
 def score_days(signings: DataFrame, seen_logins: DataFrame) -> DataFrame:
     """One row per owner and Pacific day with its ``score``, the parts of that, and the largest part as ``reason``."""
-    largest = F.greatest(*_PARTS)
+    largest, too_few = F.greatest(*_PARTS), F.col("signings") < F.col("expected_signings")
     reason = (
-        F.when(F.col("volume_score") < largest, F.when(F.col("hours_score") < largest, "new_address").otherwise("odd_hours"))
-        .when(F.col("signings") < F.col("expected_signings"), "silence")
-        .otherwise("burst")
+        F.when(F.col("volume_score") == largest, F.when(too_few, "silence").otherwise("burst"))
+        .when(F.col("hours_score") == largest, "odd_hours")
+        .otherwise("new_address")
     )
     days = _score_signings(signings).join(_score_logins(seen_logins), ["owner_id", "day"], "full").fillna(0)
     return days.withColumns({"score": sum(F.col(part) for part in _PARTS), "reason": reason})

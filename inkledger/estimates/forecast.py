@@ -22,11 +22,13 @@ def fit_volume(documents: DataFrame, first_day: date, weeks: int) -> DataFrame:
     if weeks < 2:
         raise ValueError("a trend needs at least two weeks")
     start = datetime.combine(first_day, time())
-    in_training = (F.col("updated") >= wall_clock(start)) & (F.col("updated") < wall_clock(start + timedelta(weeks=weeks)))
+    end = start + timedelta(weeks=weeks)
+    in_training = (F.col("updated") >= wall_clock(start)) & (F.col("updated") < wall_clock(end))
     day = F.datediff(F.col("updated").cast("date"), F.lit(first_day))
     middle_week = (weeks - 1) / 2
     week_spread = sum((week - middle_week) ** 2 for week in range(weeks))
-    levels = F.transform("totals", lambda total, weekday: total / weeks - F.col("trend") * (weekday + WEEK * middle_week))
+    trend = F.col("trend")
+    levels = F.transform("totals", lambda total, weekday: total / weeks - trend * (weekday + WEEK * middle_week))
     return (
         documents.where(all_present("owner_id") & in_training)
         .groupBy("owner_id")

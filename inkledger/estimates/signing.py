@@ -21,7 +21,7 @@ OWNER_PRIOR_VARIANCE = 0.7
 
 
 def opened_documents(feed: DataFrame) -> DataFrame:
-    """Each document that didn't open as signed: when it ``opened``, its ``kind`` and ``user_id`` then, its ``label``."""
+    """Each document that didn't open as signed: when it ``opened``, ``kind`` and ``user_id`` then, and ``label``."""
     features = F.struct("status", F.substring_index("document_name", " ", 1).alias("kind"), "user_id")
     label = (F.col("first_signed") <= F.col("opened") + SIGNING_HORIZON).eqNullSafe(True).cast("int")
     return (

@@ -87,10 +87,10 @@ def extract_documents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def archive_document_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Store the download of every extracted document under its key, and return size and checksum of each file."""
-    inputs = Inputs.of(spark, source)
+    """Store the download of every extracted document under its key, read it back, and return size and checksum."""
+    inputs, warehouse = Inputs.of(spark, source), Warehouse.fresh(spark)
     manifest = documents.pick_documents(search_records(inputs["search_pages"]), _exportable(inputs), DUE_RUN)
-    archived = documents.archive_files(Warehouse.fresh(spark), manifest, inputs["document_files"], DUE_RUN.date)
+    archived = documents.archive_files(warehouse, manifest, inputs["document_files"], DUE_RUN.date, read_back=True)
     return archived.written.drop("modified_at")
 
 

@@ -15,7 +15,9 @@ from inkledger.session import checkpoint, materialize
 from inkledger.warehouse import Warehouse
 
 
-def missed_batches(feed: DataFrame, emails: DataFrame, first_date: str, last_date: str, lookback_days: int) -> DataFrame:
+def missed_batches(
+    feed: DataFrame, emails: DataFrame, first_date: str, last_date: str, lookback_days: int
+) -> DataFrame:
     """The batch records that the scheduled runs from ``first_date`` to ``last_date`` would have extracted.
 
     A run takes each document's latest signing inside its window. A signing therefore shows from the first run that

@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkledger.operators.joins import lookup
 from inkledger.operators.keys import accepted, check_owner, check_primary_key, refused
-from inkledger.session import checkpoint
+from inkledger.session import materialize
 from inkledger.sources.table import Table
 from inkledger.warehouse import Warehouse
 
@@ -26,10 +27,13 @@ def create_tables(warehouse: Warehouse, staged: DataFrame, users: DataFrame, doc
     for (name, table), source in zip(_tables(warehouse).items(), (staged, users, documents), strict=True):
         if table.exists():
             continue
-        checked = check_primary_key(source.select(table.schema.names))
+        rows = source.select(table.schema.names)
+        checked = check_primary_key(rows)
         if table is warehouse.documents:
             checked = check_owner(checked, warehouse.users.read())
-        checked = checkpoint(checked)
+        # Few ids break a rule. Once Spark has measured that, it copies the rows without shuffling them.
+        broken_ids = materialize(refused(checked).select("id", "reason").distinct())
+        checked = lookup(rows, broken_ids, "id", match_nulls=True)
         warehouse.reject(f"{LOAD}_{name}", LOAD, refused(checked))
         table.replace(accepted(checked), LOAD)
 

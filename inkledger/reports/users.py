@@ -49,10 +49,9 @@ def daily_changes(snapshots: DataFrame) -> DataFrame:
     """
     columns = [name for name in snapshots.columns if name not in ("id", "dataloader")]
     own_date = F.when(F.col("previous_load").isNotNull(), F.col("dataloader"))
-    sides = snapshots.where(all_present("id")).join(F.broadcast(load_calendar(snapshots)), "dataloader")
-    sides = sides.select(
-        "id", F.struct(*columns).alias("row"), F.posexplode(F.array("next_load", own_date)).alias("is_new", "dataloader")
-    )
+    dated = snapshots.where(all_present("id")).join(F.broadcast(load_calendar(snapshots)), "dataloader")
+    comparisons = F.posexplode(F.array("next_load", own_date)).alias("is_new", "dataloader")
+    sides = dated.select("id", F.struct(*columns).alias("row"), comparisons)
     old, new = (F.when(F.col("is_new") == side, F.col("row")) for side in (0, 1))
     pairs = (
         sides.where(all_present("dataloader"))

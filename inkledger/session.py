@@ -16,7 +16,10 @@ SETTINGS = {
     # Spark drops a checkpoint's files once nothing uses them, which long-running streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A load is dozens of short jobs, and a stream repeats them, so what it costs to build and compile a plan counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -51,44 +51,47 @@ def _write(store: fs.FileSystem, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def _store_file(store: fs.FileSystem, root: str, file: dict) -> dict:
-    """Store one file so that it is whole or absent even if the task dies, and describe what the store then holds."""
-    path = f"{root}/{relative_path(file['s3_id'])}"
+def _store_file(store: fs.FileSystem, root: str, read_back: bool, file: dict) -> dict:
+    """Store one file so that it is whole or absent even if the task dies, and return its receipt."""
+    path, content = f"{root}/{relative_path(file['s3_id'])}", file["content"]
     if store.type_name in _OBJECT_STORES:
-        _write(store, path, file["content"])
+        _write(store, path, content)
     else:
         incoming = f"{root}/_incoming/{uuid.uuid4().hex}"
-        _write(store, incoming, file["content"])
+        _write(store, incoming, content)
         store.create_dir(posixpath.dirname(path))
         store.move(incoming, path)
-    with store.open_input_file(path) as stream:
-        stored = stream.read()
+    if read_back:
+        with store.open_input_file(path) as stream:
+            if stream.read() != content:
+                raise OSError(f"{path} doesn't hold the bytes that were written to it")
     return {
         "s3_id": file["s3_id"],
         "id": file["id"],
-        "size_bytes": len(stored),
-        "sha256": hashlib.sha256(stored).hexdigest(),
+        "size_bytes": len(content),
+        "sha256": hashlib.sha256(content).hexdigest(),
         "modified_at": datetime.now(UTC).replace(tzinfo=None),
     }
 
 
-def _store_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_batches(uri: str, read_back: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(uri)
     if store.type_name not in _OBJECT_STORES:
         store.create_dir(f"{root}/_incoming")
     with ThreadPoolExecutor(1 if store.type_name == "local" else _UPLOADS_IN_FLIGHT) as uploads:
         for batch in batches:
-            if receipts := list(uploads.map(partial(_store_file, store, root), batch.to_pylist())):
+            if receipts := list(uploads.map(partial(_store_file, store, root, read_back), batch.to_pylist())):
                 yield pa.RecordBatch.from_pylist(receipts)
 
 
-def store_files(files: DataFrame, root: str) -> DataFrame:
+def store_files(files: DataFrame, root: str, read_back: bool = False) -> DataFrame:
     """Store each row's ``content`` under its ``s3_id``, which must be unique, and give a receipt per file.
 
     The files are written by the tasks that compute the result. A task that runs again writes the same bytes.
+    ``read_back`` checks each file against what the store then holds, at twice the traffic.
     """
     uri = re.sub(r"^s3[an]:", "s3:", full_uri(files.sparkSession, root))
-    return files.select("s3_id", "id", "content").mapInArrow(lambda batches: _store_batches(uri, batches), RECEIPT)
+    return files.select("s3_id", "id", "content").mapInArrow(partial(_store_batches, uri, read_back), RECEIPT)
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:

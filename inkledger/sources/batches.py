@@ -1,15 +1,17 @@
 """Document batches: JSON files in one folder ``dataloader=yyyyMMdd`` per load date."""
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.functions.times import floor_div
 from inkledger.runs import parse_load_date
-from inkledger.schemas import BATCH, BATCH_RECORD
-from inkledger.sources.folders import partition_values
+from inkledger.schemas import BATCH, BATCH_RECORD, all_text
+from inkledger.sources.folders import EVERY_FILE, partition_values
 
 
 class Layout(StrEnum):
@@ -25,7 +27,7 @@ class BatchFolder:
     """The folder ``documents`` of a landing area."""
 
     def __init__(
-        self, spark: SparkSession, landing: str, layout: Layout = Layout.LINES, records_per_array: int = 50_000
+        self, spark: SparkSession, landing: str, layout: Layout = Layout.LINES, records_per_array: int = 10_000
     ):
         self.spark = spark
         self.path = f"{landing}/documents"
@@ -50,7 +52,7 @@ class BatchFolder:
 
     def stream(self) -> DataFrame:
         """The batches as they land. A micro-batch takes all new files, so it never splits a landed batch."""
-        reader = self.spark.readStream.schema(BATCH_RECORD).options(**self._read_options)
+        reader = self.spark.readStream.schema(BATCH_RECORD).options(**self._read_options, **EVERY_FILE)
         date = F.regexp_extract("_metadata.file_path", r"/dataloader=(\d{8})/[^/]+\z", 1)
         return reader.json(f"{self.path}/dataloader=*").select(*BATCH_RECORD.names, date.alias("dataloader"))
 
@@ -94,23 +96,18 @@ class BatchFolder:
         return arrays.write.mode("overwrite").format("text").option("maxRecordsPerFile", 1)
 
 
-def _indented_record() -> Column:
-    # Inside a JSON string every quote is escaped, so the pattern can only match where a field begins.
-    compact = F.to_json(F.struct(*BATCH_RECORD.names), {"ignoreNullFields": "false"})
-    field_start = rf'([{{,])"({"|".join(BATCH_RECORD.names)})":'
-    spread = F.regexp_replace(F.regexp_replace(compact, field_start, '$1\n        "$2": '), r"\}\z", "\n    }")
-    return F.concat(F.lit("    "), spread)
-
-
 def _indented_arrays(records: DataFrame, partition: Sequence[str], size: int) -> DataFrame:
-    """The text of JSON arrays of at most ``size`` records, each from one input partition."""
-    source = [*partition, "source"]
-    number = F.row_number().over(Window.partitionBy(*source).orderBy("text")) - 1
-    text = F.concat(F.lit("[\n"), F.array_join(F.collect_list("text"), ",\n"), F.lit("\n]"))
-    return (
-        records.select(*partition, F.spark_partition_id().alias("source"), _indented_record().alias("text"))
-        .withColumn("array", floor_div(number, size))
-        .groupBy(*source, "array")
-        .agg(text.alias("value"))
-        .select("value", *partition)
-    )
+    """The text of JSON arrays of at most ``size`` records, which Spark's own writer can't make. Nothing is shuffled."""
+
+    def to_arrays(batches):
+        for batch in batches:
+            folders = defaultdict(list)
+            for record in batch.to_pylist():
+                folders[tuple((name, record.pop(name)) for name in partition)].append(record)
+            for folder, rows in folders.items():
+                for start in range(0, len(rows), size):
+                    text = json.dumps(rows[start : start + size], indent=4, ensure_ascii=False)
+                    yield pa.RecordBatch.from_pylist([{"value": text, **dict(folder)}])
+
+    by_folder = records.sortWithinPartitions(*partition) if partition else records
+    return by_folder.mapInArrow(to_arrays, all_text("value", *partition))

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# By default a stream passes over a file that is a week older than the newest, as one that is moved in late may be.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def plain_name(name: str) -> str:
     """``name``, checked to be one harmless part of a path: it can neither leave its folder nor act as a pattern."""
@@ -12,8 +15,12 @@ def plain_name(name: str) -> str:
     return name
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _open(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -28,7 +35,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, hadoop_path = _open(spark, folder)
     if not system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
+    # One call into Java fetches all paths; a stream's table has a marker for every micro-batch that it ever had.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(hadoop_path))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:

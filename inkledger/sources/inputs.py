@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from inkledger.schemas import INPUTS
+from inkledger.sources.folders import EVERY_FILE
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,9 @@ class Inputs:
             return self.elsewhere[name]().select(INPUTS[name].names)
         return self.spark.read.schema(INPUTS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
         """The table as a stream of its files, present and future. A backlog is taken in batches of bounded size."""
-        reader = self.spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self.spark.readStream.schema(INPUTS[name]).options(maxBytesPerTrigger=batch_bytes, **EVERY_FILE)
         # A stream can't start from the path of a single file, but it can from a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 

@@ -17,12 +17,18 @@ SEARCH_LISTING = ("organization_id", "searched_email")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _framed_body() -> Column:
-    """The body with a field behind it, which a parser reaches only if the body is one whole JSON value.
+def _parse_body(value: DataType) -> Column:
+    """Parse ``body`` as the element of an array ``values`` that has the field ``end`` behind it.
 
-    Spark's parsers stop after the first value and tolerate fields of a wrong type. This tells without a second parse.
+    Spark's parser stops after the first value and tolerates fields of a wrong type, so by itself it would accept a
+    body that is cut off or runs on. In this frame both show, and without a second parse.
     """
-    return F.concat(F.lit('{"page":'), "body", F.lit(',"whole":true}'))
+    framed = F.concat(F.lit('{"values":['), "body", F.lit('],"end":true}'))
+    return F.from_json(framed, struct(values=ArrayType(value), end=BOOLEAN), _STRICT_JSON)
+
+
+def _is_json(parsed: Column) -> Column:
+    return parsed["end"] & (F.array_size(parsed["values"]) == 1)
 
 
 def parse_pages(responses: DataFrame, record: DataType) -> DataFrame:
@@ -30,14 +36,15 @@ def parse_pages(responses: DataFrame, record: DataType) -> DataFrame:
 
     Both are null for an unreadable response, one that isn't JSON with a data array. Only those keep their ``body``.
     """
-    page = struct(data=ArrayType(record), meta=struct(pagination=struct(total_pages=TEXT)))
-    readable = F.col("parsed.whole") & F.col("parsed.page.data").isNotNull()
+    envelope = struct(data=ArrayType(record), meta=struct(pagination=struct(total_pages=TEXT)))
+    page = F.get("parsed.values", 0)
+    readable = _is_json(F.col("parsed")) & page["data"].isNotNull()
     return (
-        responses.withColumn("parsed", F.from_json(_framed_body(), struct(page=page, whole=BOOLEAN), _STRICT_JSON))
+        responses.withColumn("parsed", _parse_body(envelope))
         .withColumns(
             {
-                "records": F.when(readable, F.col("parsed.page.data")),
-                "total_pages": F.when(readable, parse_whole_number(F.col("parsed.page.meta.pagination.total_pages"))),
+                "records": F.when(readable, page["data"]),
+                "total_pages": F.when(readable, parse_whole_number(page["meta"]["pagination"]["total_pages"])),
                 "body": F.when(readable, None).otherwise(F.col("body")),
             }
         )
@@ -49,8 +56,8 @@ def unreadable_responses(pages: DataFrame) -> DataFrame:
     """The parsed pages that gave no data array, with their body and the ``reason``."""
     reason = (
         F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "no_body")
-        .when(F.from_json(_framed_body(), struct(whole=BOOLEAN), _STRICT_JSON)["whole"].isNull(), "not_json")
-        .otherwise("not_a_page")
+        .when(_is_json(_parse_body(TEXT)), "not_a_page")
+        .otherwise("not_json")
     )
     return pages.where(F.col("records").isNull()).drop("records", "total_pages").withColumn("reason", reason)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inkledger.functions.values import flag_text
 from inkledger.schemas import BOOLEAN, SNAPSHOT, all_text
-from inkledger.sources.folders import list_names, partition_values
+from inkledger.sources.folders import EVERY_FILE, list_names, partition_values
 
 EXPORT_FLAG_HEADER = "toExport"
 
@@ -59,7 +59,7 @@ class SnapshotFolder:
 
     def stream_dated(self) -> DataFrame:
         """The dated snapshots as they land. A batch takes all new files, so it never splits a landed snapshot."""
-        reader = self.spark.readStream.schema(self._schema).options(**_READ_OPTIONS)
+        reader = self.spark.readStream.schema(self._schema).options(**_READ_OPTIONS, **EVERY_FILE)
         return reader.csv(f"{self.dated}/snapshot=*").select(SNAPSHOT.names)
 
     def _scan(self, folder: str) -> DataFrame:

@@ -33,6 +33,10 @@ class Commit(NamedTuple):
     def name(self) -> str:
         return ".".join(self)
 
+    @property
+    def folder(self) -> str:
+        return f"change={self.name}"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -79,7 +83,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and of changes that never committed, for your own retention rule."""
-        in_use = {"_commits", "_buckets", *(commit.name for commit in self.live_commits())}
+        in_use = {"_commits", "_buckets", *(commit.folder for commit in self.live_commits())}
         return [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name not in in_use]
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -123,7 +127,7 @@ class Table:
             one_file_per_bucket = rows.repartition(buckets, "id").withColumn("change", F.lit(commit.name))
             one_file_per_bucket.write.insertInto(self._register([commit], buckets))
         else:
-            rows.write.parquet(f"{self.path}/{commit.name}")
+            rows.write.parquet(f"{self.path}/{commit.folder}")
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
@@ -131,7 +135,7 @@ class Table:
         if buckets := self.buckets():
             table = self.spark.table(self._register(commits, buckets))
             return table.where(F.col("change").isin([commit.name for commit in commits])).drop("change")
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
 
     def _register(self, commits: list[Commit], buckets: int) -> str:
         """Spark knows of buckets only through the catalog: name an external table with a partition for each change."""
@@ -141,7 +145,6 @@ class Table:
             f"PARTITIONED BY (change) CLUSTERED BY (id) INTO {buckets} BUCKETS LOCATION ?",
             args=[self.path],
         )
-        partitions = " ".join(f"PARTITION (change = '{commit.name}') LOCATION ?" for commit in commits)
-        folders = [f"{self.path}/{commit.name}" for commit in commits]
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}", args=folders)
+        partitions = " ".join(f"PARTITION (change = '{commit.name}')" for commit in commits)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return name

@@ -1 +1 @@
-"""Structured Streaming jobs. Their results don't depend on how the input is cut, and no row is dropped for being late."""
+"""Structured Streaming jobs. No result depends on how the input is cut, and no row is dropped for being late."""

@@ -24,15 +24,15 @@ ARRIVALS = struct(**{field.name: field.dataType for field in MATCHES}, at=WALL_C
 _RECORD = ["response_id", "position"]
 
 
-def _match(record_arrivals: DataFrame, download_arrivals: DataFrame, how: str) -> DataFrame:
-    """Join records with the downloads of their id from the hour after them.
+def _match(records: DataFrame, downloads: DataFrame, how: str) -> DataFrame:
+    """Join the records among some arrivals with the downloads, among others, of their id from the hour after them.
 
     A download can only belong to a record of its own clock hour or the one before, so the hour is part of the join
     key and an id's other downloads are never looked at.
     """
-    records = record_arrivals.where(all_present("response_id")).select(*_RECORD, "id", "hour", "at")
+    records = records.where(all_present("response_id")).select(*_RECORD, "id", "hour", "at")
     hours = F.explode(F.array("hour", F.col("hour") - 1)).alias("hour")
-    downloads = download_arrivals.where(all_present("download_id")).select("download_id", "size_bytes", "id", "at", hours)
+    downloads = downloads.where(all_present("download_id")).select("download_id", "size_bytes", "id", "at", hours)
     in_time = F.col("download.at").between(F.col("record.at"), F.col("record.at") + seconds(HOUR))
     same = [F.col(f"record.{key}") == F.col(f"download.{key}") for key in ("id", "hour")]
     pairs = records.alias("record").join(downloads.alias("download"), [*same, in_time], how)
@@ -63,7 +63,8 @@ def match_downloads(
     log = warehouse.table("download_arrivals", ARRIVALS)
 
     def match(arrivals: DataFrame, label: str) -> None:
-        new = log.append(arrivals, label)
+        LiveTable(log, resolve=lambda rows: rows).add(arrivals, label)
+        new = log.read_change(label)
         if log.live_commits(before=label):
             first, last = new.agg(F.min("hour") - 1, F.max("hour") + 1).first()
             # Parquet's statistics let the scan skip the log's other hours.

@@ -12,7 +12,7 @@ from inkledger.schemas import DOCUMENT, USER
 from inkledger.session import shared_folder
 from inkledger.sources.archive import CONTENT_TYPE, RECEIPT
 from inkledger.sources.batches import BatchFolder, Layout
-from inkledger.sources.folders import plain_name
+from inkledger.sources.folders import list_names, plain_name
 from inkledger.sources.inputs import Inputs, Source
 from inkledger.sources.snapshots import SnapshotFolder
 from inkledger.sources.table import Table
@@ -29,6 +29,7 @@ class Warehouse:
         tables/temp_user, user, document          staging and target tables
         tables/archive_receipt                    size and checksum of every file that was stored
         rejects/KIND/load=LOAD/                   rows that a load refused, with the reason
+        runs/RUN/                                 each nightly run's report, which is also its progress
         published/NAME/                           registers, summaries and models
         streams/NAME/                             progress and state of the streaming jobs
 
@@ -65,6 +66,11 @@ class Warehouse:
     def table(self, name: str, schema: StructType, initial: DataFrame | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", schema, initial)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of all tables that may go once no job is running or waiting for its restart."""
+        tables = (self.table(name, StructType()) for name in list_names(self.spark, f"{self.root}/tables"))
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def archive_listing(self) -> DataFrame:
         """The files that the load has stored, from their receipts, so that nobody has to list a huge archive."""
         latest = latest_per_key(self.receipts.read(), ["s3_id"], ["modified_at"])

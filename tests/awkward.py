@@ -16,11 +16,11 @@ ABSENT = object()
 
 TEXTS = [
     *(None, "", " ", "plain", "Plain", " padded ", "a,b", 'say "hi"', '"', '""', '","', "back\\slash", "ends\\", '\\"'),
-    *("two\nlines", "cr\rhere", "dos\r\nline", "\n", "\r", "\ttab", "#hash", "null", "\\N", "Zoë 李 😀", "﻿mark"),
-    *("nul\0byte", ',"id":', "}", "line break"),
+    *("two\nlines", "cr\rhere", "dos\r\nline", "\n", "\r", "\ttab", "#hash", "null", "\\N", "Zoë 李 😀", "\ufeffmark"),
+    *("nul\0byte", ',"id":', "}", "line\u2028break"),
 ]
 NAMES = [
-    *(None, "", "Lease", "Lease", "Lease 2", "Lease.2", " lead", "a…b c／d", "ﬁnal ½ №7", "Договор", "éé", "😀 x"),
+    *(None, "", "Lease", "Lease", "Lease 2", "Lease.2", " lead", "a…b c／d", "ﬁnal ½ №7", "Договор", "e\u0301é", "😀 x"),
     *("x" * 100, "x" * 61 + "y", "#" * 60 + "ab", "李" * 3000 + "tail", 'a<b>c:d"e/f\\g|h?i*j.k l', "two\nlines", "$1"),
 ]
 USER_IDS = [f"u{number}" for number in range(24)] + ["U1", "u1 ", " u1", "u1|", "", "ü", "😀", "￮"]
@@ -40,13 +40,15 @@ EPOCHS = [
 WALL_CLOCKS = [
     None,
     *(datetime(2024, 3, 10, 1, 59, 59, 999999), datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 3)),
-    *(datetime(2023, 11, 5, 0, 59, 59), datetime(2023, 11, 5, 1), datetime(2023, 11, 5, 2), datetime(2024, 3, 31, 2, 30)),
+    *(datetime(2023, 11, 5, 0, 59, 59), datetime(2023, 11, 5, 1), datetime(2023, 11, 5, 2)),
+    datetime(2024, 3, 31, 2, 30),
     *(datetime(2024, 6, 30, 23, 59, 59, 500000), datetime(2024, 7, 1), datetime(2024, 8, 14, 9), datetime(2024, 9, 23)),
     *(datetime(2024, 9, 22, 23, 59, 59, 1), datetime(2024, 9, 22, 23, 59, 59, 2), datetime(2024, 9, 27, 10, 11, 12)),
     *(datetime(1969, 12, 31, 16, 0, 0, 250000), datetime(2024, 11, 3, 1, 30)),
 ]
 BATCH_TIMES = [
-    *("09-27-2024 10:11:12", "09-25-2024 23:59:59", "09-30-2024 00:00:00", "03-10-2024 02:30:00", "03-31-2024 02:30:00"),
+    *("09-27-2024 10:11:12", "09-25-2024 23:59:59", "09-30-2024 00:00:00", "03-10-2024 02:30:00"),
+    "03-31-2024 02:30:00",
     *("09-28-2024 08:00:00", "02-29-2024 01:02:03", None, "", "n/a", "02-30-2024 10:00:00", "9-7-2024 1:02:03"),
     *("09-27-2024 24:00:00", "09-27-2024 10:11:60", "2024-09-27 10:11:12", " 09-27-2024 10:11:12"),
     *("09-27-2024 10:11:12\n", "09-27-2024", "01-01-0000 00:00:00", "00-00-2024 00:00:00"),
@@ -55,15 +57,17 @@ SNAPSHOT_TIMES = [
     *("2024-05-01 10:11:12-07:00", "2024-01-01 00:10:00+05:30", " 2024-03-31 02:30:00 ", "2024-05-01 10:11:12", None),
     *("", "never", "2024-05-01", "2024-05-01T10:11:12", "2024-02-30 10:11:12-07:00", "2024-05-01 10:11:12Z", "now"),
 ]
-NUMBERS = ["1714583472", " 1727400000 ", "0", "-5", "+7", "007", "1.5", "1e3", "\t5", "9223372036854775808", "", "x", None]
+NUMBERS = ["1714583472", " 1727400000 ", "0", "-5", "+7", "007", "1.5", "1e3", "\t5", str(2**63), "", "x", None]
 FLAGS = ["True", "True", "True", "TRUE", "False", " true ", "t", "YES", "n", "0", "1", "2", "x", "", None]
 LOAD_DATES = ["20240831", "20240926", "20240927", "20240929", "20240930", "20240930"]
 BAD_BODIES = [
-    *(None, "", " ", "<html>gateway timeout</html>", '{"errors":[{"code":429}]}', '{"data":null}', '{"data":{"id":"d1"}}'),
+    *(None, "", " ", "<html>gateway timeout</html>", '{"errors":[{"code":429}]}', '{"data":null}'),
+    '{"data":{"id":"d1"}}',
     *('{"data":"none"}', '[{"data":[]}]', "null", "7", '{"data":[{"id":"d1"}]} trailing', '{"data":[{"id":"d1"}]}}'),
     *("{'data':[{'id':'d1'}]}", '{"meta":{"pagination":{"total_pages":9}}}', '{"Data":[{"id":"d1"}]}'),
 ]
-EXTRAS = [ABSENT] * 4 + [1, 1.5, "1", True, None, [], [{"in": 1}], {}, {"a": {"b": {"c": None}}, "a.b": {}, "A": 10**30}]
+NESTED = {"a": {"b": {"c": None}}, "a.b": {}, "A": 10**30}
+EXTRAS = [ABSENT] * 4 + [1, 1.5, "1", True, None, [], [{"in": 1}], {}, NESTED]
 CONTENTS = [
     *(None, b"", b"None", b"%PDF", b"%PDF-1.4 cut off", b"%PDF-%%EOF", b"%PDF-1.4 \xff\x00\xfe %%EOF\n"),
     *(b"%PDF-\xe2%%EOF" + b"\xf0" * 1019, b"%PDF-%%EOF" + b"x" * 1020, b" %PDF-%%EOF"),
@@ -83,12 +87,15 @@ class _Draw(random.Random):
         return self.sample(rows, len(rows))
 
     def body(self, records: list[dict]) -> str | None:
-        meta = self.row(meta=[{"pagination": {"total_pages": total}} for total in (0, 1, 2, 3, 3, 5, None)] + [3, ABSENT])
+        meta = self.row(meta=[{"pagination": {"total_pages": n}} for n in (0, 1, 2, 3, 3, 5, None)] + [3, ABSENT])
         text = json.dumps({"data": records, **meta}, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 2]))
-        return self.choices([text, text[: self.randrange(len(text))], text[:-1], self.choice(BAD_BODIES)], [12, 1, 1, 4])[0]
+        bodies = [text, text[: self.randrange(len(text))], text[:-1], self.choice(BAD_BODIES)]
+        return self.choices(bodies, weights=[12, 1, 1, 4])[0]
 
     def member(self) -> dict:
-        login = self.row(last_login=[*EPOCHS, ABSENT], ip=TEXTS, application=TEXTS, created_at=[ABSENT, None, 1710066600])
+        login = self.row(
+            last_login=[*EPOCHS, ABSENT], ip=TEXTS, application=TEXTS, created_at=[ABSENT, None, 1710066600]
+        )
         return self.row(
             id=[None, ABSENT, *USER_IDS, *(f"new{number}" for number in range(30))],
             full_name=TEXTS,
@@ -103,7 +110,7 @@ class _Draw(random.Random):
         )
 
     def search_record(self) -> dict:
-        epochs = [*EPOCHS, *(str(epoch) for epoch in EPOCHS[2:17]), "", "unknown", f" {END - 5}", 1.5, True, [1], {}, ABSENT]
+        epochs = [*EPOCHS, *map(str, EPOCHS[2:17]), "", "unknown", f" {END - 5}", 1.5, True, [1], {}, ABSENT]
         return self.row(
             id=[None, ABSENT, *DOCUMENT_IDS],
             user_id=[None, "new1", "new2", *USER_IDS],
@@ -200,7 +207,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         updated=EPOCHS,
         changed=EPOCHS[:8],
         received_at=[
-            datetime(2024, 11, 8, 8) - timedelta(days=days, microseconds=tick) for days in (0, 3, 7, 30) for tick in (0, 1)
+            datetime(2024, 11, 8, 8) - timedelta(days=days, microseconds=tick)
+            for days in (0, 3, 7, 30)
+            for tick in (0, 1)
         ],
     )
 
@@ -217,7 +226,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "search_pages": responses(160, draw.search_record, searched_email=EMAILS[1:9]),
         "export_emails": draw.with_copies([{"email": email} for email in draw.sample(EMAILS, 20)]),
         "document_files": [row | {"download_id": number} for number, row in enumerate(files, start=-5)],
-        "document_feed": draw.with_copies([row | {"change_id": number} for number, row in enumerate(changes, start=-5)]),
+        "document_feed": draw.with_copies([row | {"change_id": n} for n, row in enumerate(changes, start=-5)]),
         "user_snapshots": draw.with_copies(snapshots),
         "document_batches": draw.with_copies(batches),
         "archive_objects": [

@@ -18,10 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which compiling less and keeping more pays.
+        # The tests run thousands of tiny jobs, for which Java's quick compiler is the faster one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -75,7 +75,8 @@ def test_backfilled_batches_are_picked_up_by_the_stream(command, warehouse, samp
     command(f"backfill {where} --since 20241010 --date 20241011 --lookback-days 2")
     command(f"stream documents {where}")
     assert warehouse.batches.dates() == ["20241010", "20241011"]
-    assert {f"{row.added}" for row in warehouse.documents.read().collect()} == {"2024-10-10 08:10:00", "2024-10-11 08:10:00"}
+    added = {str(row.added) for row in warehouse.documents.read().collect()}
+    assert added == {"2024-10-10 08:10:00", "2024-10-11 08:10:00"}
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,8 @@ def crowded(spark, tmp_path_factory):
         for owner in draw.sample(owners, len(owners))
     ]
     stored = [{"id": f"d{number}"} for number in range(10_000)]
-    return Inputs(spark, write_inputs(tmp_path_factory.mktemp("crowded"), document_feed=changes, stored_documents=stored))
+    folder = write_inputs(tmp_path_factory.mktemp("crowded"), document_feed=changes, stored_documents=stored)
+    return Inputs(spark, folder)
 
 
 @pytest.fixture(params=["sample", "awkward", "crowded"])
@@ -84,7 +85,8 @@ def test_all_heavy_owners_and_no_light_ones_are_found(spark, inputs):
 
 
 def test_the_screen_passes_all_stored_ids_and_few_others(spark, inputs):
-    incoming, stored = ({row["id"] for row in table(inputs, name)} - {None} for name in ("document_feed", "stored_documents"))
+    incoming = {row["id"] for row in table(inputs, "document_feed")} - {None}
+    stored = {row["id"] for row in table(inputs, "stored_documents")}
     answers = rows_of(queries.approx_already_loaded(spark, inputs))
     assert [name for name, _ in answers] == sorted(incoming)
     passed = {name for name, maybe in answers if maybe is not False}

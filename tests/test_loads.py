@@ -74,7 +74,8 @@ def loaded(spark, night):
 
 def everything(warehouse: Warehouse) -> dict:
     kinds = ("member_responses", "member_listings", "search_responses", "users", "files", "documents")
-    parts = {name: getattr(warehouse, name).read() for name in ("snapshots", "staging", "users", "batches", "documents")}
+    stores = ("snapshots", "staging", "users", "batches", "documents")
+    parts = {name: getattr(warehouse, name).read() for name in stores}
     parts |= {f"rejected {kind}": warehouse.rejected(kind) for kind in kinds}
     return {name: rows_of(rows) for name, rows in parts.items()} | {"archive": files_below(warehouse.archive)}
 
@@ -138,9 +139,9 @@ class TestNightlyRun:
             assert_same(run_nightly(warehouse, night, DUE_RUN), loaded[1])
         assert everything(warehouse) == everything(loaded[0])
 
-    def test_a_failed_stage_stops_the_run_and_a_later_run_of_the_date_adds_nothing(self, spark, night, loaded, tmp_path):
+    def test_a_failed_stage_stops_the_run_and_a_later_run_of_the_date_adds_nothing(self, spark, night, loaded):
         _, warehouse = trial_run(spark, night)
-        no_downloads = replace(night, elsewhere={"document_files": lambda: Inputs(spark, str(tmp_path))["document_files"]})
+        no_downloads = replace(night, elsewhere={"document_files": lambda: spark.table("missing")})
         with pytest.raises(AnalysisException):
             run_nightly(warehouse, no_downloads, DUE_RUN)
         assert warehouse.batches.dates() == warehouse.documents.commits() == []
@@ -192,13 +193,14 @@ def test_replaying_snapshots_equals_merging_them_day_by_day(spark, awkward):
 
 
 @pytest.mark.parametrize("lookback_days", [1, 3])
-def test_a_backfill_lands_what_each_night_would_have_and_keeps_other_dates(warehouse, awkward, awkward_rows, lookback_days):
+def test_a_backfill_equals_the_missed_nights_and_keeps_other_dates(warehouse, awkward, awkward_rows, lookback_days):
     listed = {row["email"] for row in awkward_rows["export_emails"]} - {None}
-    signed = [row for row in awkward_rows["document_feed"] if row["status"] == "signed" and row["owner"] in listed]
+    changes = [row for row in awkward_rows["document_feed"] if None not in (row["id"], row["updated"])]
+    signed = [row for row in changes if row["status"] == "signed" and row["owner"] in listed]
     wanted = {("20241031", "kept"): None}
     for day in range(1, 10):
         run = Run.on(f"202411{day:02d}", lookback_days=lookback_days)
-        inside = [row for row in signed if row["id"] is not None and run.window_start < (row["updated"] or 0) < run.window_end]
+        inside = [row for row in signed if run.window_start < row["updated"] < run.window_end]
         for row in sorted(inside, key=lambda row: (row["updated"], row["change_id"])):
             wanted[run.date, row["id"]] = row["original_filename"]
 

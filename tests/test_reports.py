@@ -1,15 +1,16 @@
-"""What the reports publish, how they scan, and their plans for very large groups."""
+"""Reports and audits beyond their statements: what they publish, how they scan, and their rarely taken paths."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from inkledger.audits.responses import field_inventory
 from inkledger.catalog import named_queries
 from inkledger.reports import documents, feed
 from inkledger.schemas import SEARCH_RECORD
 from inkledger.sources.pages import page_records, parse_pages
-from tests.support import assert_same, expected, plan_of
+from tests.support import assert_same, expected, plan_of, rows_of
 
 
 def test_published_pages_read_back_as_the_listing(spark, warehouse, sample):
@@ -45,3 +46,11 @@ def test_scans_of_the_feed_take_only_signed_rows_and_needed_columns_and_stay_in_
 
 def test_each_task_keeps_only_its_top_owners(spark, sample):
     assert "row_number(), 10, Partial" in plan_of(named_queries()["top_owners_per_month"](spark, sample))
+
+
+def test_the_field_inventory_copes_with_broken_and_repeated_keys(spark):
+    # These damaged records are made up for the test.
+    body = r'{"data":[{"\ud800":1,"a":"\ud83d\ude00"},{"a":null,"a":"again"}]}'
+    responses = spark.createDataFrame([("search", body)], "source string, body string")
+    found = rows_of(field_inventory(responses), "path", "json_type", "share")
+    assert found == [("?", "number", 0.5), ("a", "string", 1)]

@@ -29,7 +29,8 @@ class TestPages:
 
     def test_a_bad_epoch_harms_neither_its_record_nor_its_page(self, spark):
         records = [{"id": "a", "created": 5, "updated": "6", "changed": {"at": 7}}, {"updated": "soon", "new": 1}]
-        found = search_records(self.responses(spark, [json.dumps({"data": records})]))
+        body = json.dumps({"meta": [{"of": "another type"}], "data": records})
+        found = search_records(self.responses(spark, [body]))
         assert rows_of(found, "position", "id", "created", "updated", "changed") == [
             (1, "a", 5, 6, None),
             (2, None, None, None, None),
@@ -42,6 +43,9 @@ class TestPages:
             "<html>gateway timeout</html>": "not_json",
             '{"data":[{"id":"a"}],"meta":{': "not_json",
             '{"data":[{"id":"a"}]} and more': "not_json",
+            '{"data":[{"id":"a"}]},"meta":{}': "not_json",
+            '{"data":[{"id":"a"}]},{"data":[]}': "not_json",
+            '{"data":[{"id":"a"}],}': "not_json",
             '{"errors":[{"code":429}]}': "not_a_page",
             '{"data":{"id":"a"}}': "not_a_page",
         }
@@ -242,9 +246,10 @@ class TestDatabase:
         return frame(spark, "stored_users", [{"id": name, "email": email} for name, email in emails.items()])
 
     def test_values_come_back_unchanged_from_every_range(self, spark, database):
-        skipped_hour = datetime(2024, 3, 31, 2, 30, 0, 123456)
+        # The session's zone skips this hour.
+        values = {"document_name": "é" * 40_000, "added": datetime(2024, 3, 31, 2, 30, 0, 123456)}
         ids = ["", "0", "2000", "a", "a ", "a|", "ffff", "😀"]
-        rows = frame(spark, "stored_documents", [{"id": n, "document_name": "é" * 40_000, "added": skipped_hour} for n in ids])
+        rows = frame(spark, "stored_documents", [{"id": name, **values} for name in ids])
         database.insert(DOCUMENT_TABLE, rows)
         assert_same(database.read(DOCUMENT_TABLE), rows)
 

@@ -1,15 +1,16 @@
 """Each stream, fed in pieces and stopped at the worst moments, ends with the result of its batch statement."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from inkledger import Inputs
-from inkledger.runs import DUE_RUN
+from inkledger.operators.keys import latest_per_key
+from inkledger.runs import DAY, DUE_RUN
 from inkledger.schemas import BIGINT, INPUTS, TEXT, struct
 from inkledger.sources import table
 from inkledger.sources.batches import Layout
@@ -49,7 +50,10 @@ def arriving(spark, tmp_path):
 def deliver(arriving, awkward_rows):
     def deliver_third(name, third):
         rows = arrow_table(INPUTS[name], awkward_rows[name][third::3])
-        pq.write_table(rows, f"{arriving.folder}/{name}.parquet/{third}.parquet")
+        path = f"{arriving.folder}/{name}.parquet/{third}.parquet"
+        pq.write_table(rows, path)
+        # Each file looks a month older than the one before it.
+        os.utime(path, (0, DUE_RUN.window_end - third * 30 * DAY))
 
     return deliver_third
 
@@ -112,7 +116,8 @@ def test_feed_summaries(warehouse, awkward, arriving, deliver, name, job, result
 
 def test_download_match_with_either_side_arriving_first(warehouse, awkward, arriving, deliver):
     def match():
-        downloads.match_downloads(warehouse, arriving.stream("search_pages"), arriving.stream("document_files"), DUE_RUN)
+        pages, files = arriving.stream("search_pages"), arriving.stream("document_files")
+        downloads.match_downloads(warehouse, pages, files, DUE_RUN)
 
     deliver("document_files", 0)
     match()
@@ -132,7 +137,7 @@ def test_download_match_with_either_side_arriving_first(warehouse, awkward, arri
 def test_a_stream_with_an_interval_keeps_running(warehouse, awkward, arriving, deliver):
     for third in range(3):
         deliver("document_feed", third)
-    query = feed.count_hourly(warehouse, arriving.stream("document_feed", max_bytes_per_batch=1), every="1 second")
+    query = feed.count_hourly(warehouse, arriving.stream("document_feed", batch_bytes=1), every="1 second")
     try:
         query.processAllAvailable()
         assert query.isActive
@@ -144,7 +149,7 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, awkward, arriving, d
 
 def test_a_live_table_folds_its_changes(spark, warehouse):
     schema = struct(id=TEXT, value=BIGINT)
-    live = LiveTable(warehouse.table("live", schema), lambda rows: rows.groupBy("id").agg(F.max("value").alias("value")), 2)
+    live = LiveTable(warehouse.table("live", schema), lambda rows: latest_per_key(rows, ["id"], ["value"]), 2)
     for number in (0, 1, 2, 2, 3):
         live.add(frame(spark, schema, [{"id": "a", "value": number}]), f"batch-{number}")
         assert rows_of(live.read()) == [("a", number)]
