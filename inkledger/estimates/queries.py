@@ -18,9 +18,9 @@ SIGNING_TEST_DAYS = 10
 
 
 def approx_weekly_distinct(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish a small sketch per day, and estimate distinct documents and owners per day and week from those."""
-    daily = sketches.daily_distinct_sketches(Inputs.of(spark, source)["document_feed"])
-    return sketches.weekly_distinct(Warehouse.fresh(spark).publish("daily_distinct_sketches", daily))
+    """Keep a small sketch per day, and estimate distinct documents and owners per day and week from those."""
+    feed = Inputs.of(spark, source)["document_feed"]
+    return sketches.weekly_distinct(sketches.keep_daily_sketches(Warehouse.fresh(spark), feed))
 
 
 def approx_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:

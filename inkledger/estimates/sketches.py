@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from inkledger.functions.times import epoch_seconds
 from inkledger.functions.values import all_present
+from inkledger.schemas import BINARY, DATE, struct
+from inkledger.warehouse import Warehouse
+
+DAILY_SKETCHES = struct(received_on=DATE, documents=BINARY, owners=BINARY)
 
 # 2^14 HyperLogLog registers take 8 kB and have a standard error of 0.8 percent.
 HLL_LOG_REGISTERS = 14
@@ -39,6 +43,16 @@ def daily_distinct_sketches(feed: DataFrame) -> DataFrame:
     )
 
 
+def keep_daily_sketches(warehouse: Warehouse, new_changes: DataFrame) -> DataFrame:
+    """Add the sketches of these feed rows to those that the warehouse holds, and return them all.
+
+    Sketches of one date merge as a union, so it does no harm to add a date in parts, or the same rows again.
+    """
+    table = warehouse.table("daily_distinct_sketches", DAILY_SKETCHES)
+    table.append(daily_distinct_sketches(new_changes))
+    return table.read()
+
+
 def weekly_distinct(sketches: DataFrame, window_days: int = 7) -> DataFrame:
     """Estimated distinct documents and owners per date and per trailing window, from the daily sketches alone."""
     window_ends = F.sequence("received_on", F.date_add("received_on", window_days - 1))

@@ -7,6 +7,7 @@ INT = T.IntegerType()
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
+DATE = T.DateType()
 WALL_CLOCK = T.TimestampNTZType()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inkledger.runs import parse_load_date
 from inkledger.schemas import BATCH, BATCH_RECORD, all_text
-from inkledger.sources.folders import EVERY_FILE, partition_values
+from inkledger.sources.folders import EVERY_FILE, full_path, partition_values
 
 
 class Layout(StrEnum):
@@ -80,7 +80,7 @@ class BatchFolder:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({BATCH.toDDL()}) USING json OPTIONS ({options}) "
             "PARTITIONED BY (dataloader) LOCATION :path",
-            args={"name": table, "path": self.path},
+            args={"name": table, "path": full_path(self.spark, self.path)},
         )
         self.spark.catalog.recoverPartitions(table)
 

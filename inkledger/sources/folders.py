@@ -24,8 +24,14 @@ def _open(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's readers and writers resolve it. The catalog would put a relative one somewhere else."""
+    system, hadoop_path = _open(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and authority that Spark would give it."""
+    """The full path, escaped as a URI."""
     system, hadoop_path = _open(spark, path)
     return system.makeQualified(hadoop_path).toUri().toASCIIString()
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inkledger.sources.folders import create_marker, list_names, plain_name
+from inkledger.sources.folders import create_marker, full_path, list_names, plain_name
 
 
 class ConcurrentChange(RuntimeError):
@@ -139,11 +139,12 @@ class Table:
 
     def _register(self, commits: list[Commit], buckets: int) -> str:
         """Spark knows of buckets only through the catalog: name an external table with a partition for each change."""
-        name = f"inkledger_{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}_{buckets}"
+        location = full_path(self.spark, self.path)
+        name = f"inkledger_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}_{buckets}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, change STRING) USING parquet "
             f"PARTITIONED BY (change) CLUSTERED BY (id) INTO {buckets} BUCKETS LOCATION ?",
-            args=[self.path],
+            args=[location],
         )
         partitions = " ".join(f"PARTITION (change = '{commit.name}')" for commit in commits)
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")

@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from inkledger import Inputs
-from inkledger.estimates import activity, forecast, queries, signing
+from inkledger.estimates import activity, forecast, queries, signing, sketches
 from inkledger.runs import DAY
-from tests.support import frame, rows_of, sample_folder, write_inputs
+from tests.support import assert_same, frame, rows_of, sample_folder, write_inputs
 
 TRAINING_END = 1729555200
 TEST_END = 1730419200
@@ -61,6 +61,13 @@ def test_distinct_counts_are_within_five_percent(spark, inputs):
                 assert row[f"{span}_{what}"] == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_sketches_added_in_overlapping_parts_count_like_the_whole(spark, warehouse, awkward):
+    changes = awkward["document_feed"]
+    sketches.keep_daily_sketches(warehouse, changes.where("change_id < 300"))
+    both = sketches.keep_daily_sketches(warehouse, changes.where("change_id > 200"))
+    assert_same(sketches.weekly_distinct(both), queries.approx_weekly_distinct(spark, awkward))
+
+
 def test_delay_percentiles_are_within_two_thousandths_in_rank(spark, inputs):
     delays = defaultdict(list)
     for row in table(inputs, "document_feed"):

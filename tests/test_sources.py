@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import json
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -134,7 +135,7 @@ class TestBatches:
             folder.read("20240930")
 
     def test_the_catalog_finds_a_new_date_without_touching_old_ones(self, spark, tmp_path):
-        folder = BatchFolder(spark, str(tmp_path))
+        folder = BatchFolder(spark, os.path.relpath(tmp_path / "it's relative"))
         folder.land(self.batches(spark, ("a", "20240929")))
         folder.register("landed")
         old_files = files_below(f"{folder.path}/dataloader=20240929")
@@ -175,6 +176,16 @@ class TestTable:
         assert_same(table.read(), ids("old"))
         assert table.commits() == []
 
+    def test_buckets_lie_in_the_tables_folder_even_if_its_path_is_relative(self, spark, tmp_path, ids):
+        table = Table(spark, os.path.relpath(tmp_path / "a table"), all_text("id"))
+        table.bucket_by_id(2)
+        table.append(ids(*"abcdef"))
+        table.append(ids())
+        assert_same(table.read(), ids(*"abcdef"))
+        assert len(list(tmp_path.glob("a table/change=*/*.parquet"))) == 2
+        table.replace(table.read().where("id < 'c'"))
+        assert_same(table.read(), ids(*"ab"))
+
     def test_a_second_writer_is_noticed(self, table, ids):
         class Overtaken(Table):
             def _write(self, rows, commit):
