@@ -8,6 +8,8 @@ add up to the day's score:
 * hours: the times of day, against the owner's other days of the month (``odd_hours``);
 * addresses: logins from an address not seen before, weighed by how rarely the owner moves (``new_address``).
 
+A day on which all owners together have less than half of their usual signings is an ``outage``.
+
 Habits of signing are learned per month, so growth and newly listed owners don't count as unusual.
 """
 
@@ -19,12 +21,13 @@ from inkledger.functions.values import all_present, empty_to_null, is_signed, pa
 from inkledger.session import checkpoint
 
 BAND_HOURS = 4
-# An owner's hours start from this many imagined signings at everybody's hours.
-HOURS_PRIOR_SIGNINGS = 10
+# An owner's habit starts from this many imagined hours, spread over the day like everybody's.
+PRIOR_HOURS = 10
 # The chance that a login comes from a new address, before anything is known about the owner.
 NEW_ADDRESS_PRIOR = 0.05
 # Below one signing a day, a day without any says nothing and isn't scored.
 SILENCE_MIN_SIGNINGS = 28
+OUTAGE_SHARE = 0.5
 
 _BANDS = [f"band_{band}" for band in range(24 // BAND_HOURS)]
 _PARTS = ["volume_score", "hours_score", "address_score"]
@@ -46,35 +49,54 @@ def logins(snapshots: DataFrame) -> DataFrame:
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
-    """One cell's term of a likelihood ratio of counts."""
-    return F.when((observed > 0) & (expected > 0), observed * F.log(observed / expected)).otherwise(0.0)
+    """One cell's term of a likelihood ratio of counts. Whatever was observed has an expectation above 0."""
+    return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
+
+
+def _owner_days(signings: DataFrame) -> DataFrame:
+    """Each owner's signings per day, and the hours of each band with any. A bulk send is one hour, like one signing."""
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("signed_at"))
+    bands = [
+        F.bit_count(F.shiftright("hours", index * BAND_HOURS) % 2**BAND_HOURS).alias(name)
+        for index, name in enumerate(_BANDS)
+    ]
+    return (
+        signings.groupBy("owner_id", F.col("signed_at").cast("date").alias("day"))
+        .agg(F.count("*").alias("signings"), F.bit_or(hour_bit).alias("hours"))
+        .select("owner_id", "day", "signings", *bands)
+    )
 
 
 def _calendar(days: DataFrame) -> DataFrame:
-    """One row per covered day: its ``usual_share`` of the month, and each band's share of everybody's month."""
+    """One row per covered day, for everybody together.
+
+    It has the day's ``signings``, the ``usual`` number for its weekday and that as ``usual_share`` of the month, and
+    each band's share of the month's hours as ``prior``.
+    """
     everybody = days.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("signings", *_BANDS)))
     covered = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
     month, weekday = Window.partitionBy("month"), Window.partitionBy("month", F.dayofweek("day"))
-    bands = [((F.sum(band).over(month) + 1) / (F.sum("signings").over(month) + len(_BANDS))) for band in _BANDS]
+    hours = [F.sum(band).over(month) + 1 for band in _BANDS]
     return (
         covered.join(everybody, "day", "left")
         .fillna(0)
         .withColumn("month", F.trunc("day", "month"))
-        # The median is not dragged down by a day on which the extract failed for everybody.
+        # The median is not dragged down by a day on which the extract failed.
         .withColumn("usual", F.median("signings").over(weekday) + 0.5)
         .withColumn("usual_share", F.col("usual") / F.sum("usual").over(month))
-        .select("day", "usual_share", F.array(*bands).alias("prior"))
+        .withColumn("prior", F.array(*(band / sum(hours) for band in hours)))
+        .drop("month", *_BANDS)
     )
 
 
-def _score_signings(signings: DataFrame) -> DataFrame:
-    band = F.floor(F.hour("signed_at") / BAND_HOURS)
-    days = checkpoint(
-        signings.groupBy("owner_id", F.col("signed_at").cast("date").alias("day")).agg(
-            F.count("*").alias("signings"),
-            *(F.count_if(band == index).alias(name) for index, name in enumerate(_BANDS)),
-        )
-    )
+def _score_outages(calendar: DataFrame) -> DataFrame:
+    count, usual = F.col("signings"), F.col("usual")
+    shortfall = (usual - count + _surprise(count, usual)).alias("volume_score")
+    outages = calendar.where((usual > 1) & (count < usual * OUTAGE_SHARE))
+    return outages.select("day", "signings", usual.alias("expected_signings"), shortfall)
+
+
+def _score_signings(days: DataFrame, calendar: DataFrame) -> DataFrame:
     months = days.groupBy("owner_id", F.trunc("day", "month").alias("month")).agg(
         F.sum("signings").alias("total"),
         F.array(*(F.sum(name) for name in _BANDS)).alias("habit"),
@@ -88,18 +110,21 @@ def _score_signings(signings: DataFrame) -> DataFrame:
         .withColumn("counts", F.try_element_at("by_day", "day"))
         .select("owner_id", "day", "total", "habit", "counts.*")
         .fillna(0)
-        .join(F.broadcast(_calendar(days)), "day")
+        .join(F.broadcast(calendar.select("day", "usual_share", "prior")), "day")
     )
 
     count, total = F.col("signings"), F.col("total")
     expected = total * F.col("usual_share")
     volume = _surprise(count, expected) + _surprise(total - count, total - expected)
-    hours = F.lit(0.0)
-    for index, name in enumerate(_BANDS):
-        on_other_days = F.col("habit")[index] - F.col(name) + F.col("prior")[index] * HOURS_PRIOR_SIGNINGS
-        hours += _surprise(F.col(name), count * on_other_days / (total - count + HOURS_PRIOR_SIGNINGS))
+    today = [F.col(name) for name in _BANDS]
+    other_hours = sum(F.col("habit")[index] for index in range(len(_BANDS))) - sum(today)
+    scaled = observed.withColumn("scale", sum(today) / (other_hours + PRIOR_HOURS))
+    hours = sum(
+        _surprise(band, (F.col("habit")[index] - band + F.col("prior")[index] * PRIOR_HOURS) * F.col("scale"))
+        for index, band in enumerate(today)
+    )
     scores = expected.alias("expected_signings"), volume.alias("volume_score"), hours.alias("hours_score")
-    return observed.select("owner_id", "day", "signings", *scores)
+    return scaled.select("owner_id", "day", "signings", *scores)
 
 
 def _score_logins(seen: DataFrame) -> DataFrame:
@@ -121,18 +146,31 @@ def _score_logins(seen: DataFrame) -> DataFrame:
 
 
 def score_days(signings: DataFrame, seen_logins: DataFrame) -> DataFrame:
-    """One row per owner and Pacific day with its ``score``, the parts of that, and the largest part as ``reason``."""
+    """One row per owner and Pacific day with its ``score``, the parts of that, and the largest part as ``reason``.
+
+    An outage has a row without an owner.
+    """
+    days = checkpoint(_owner_days(signings))
+    calendar = checkpoint(_calendar(days))
     largest, too_few = F.greatest(*_PARTS), F.col("signings") < F.col("expected_signings")
     reason = (
-        F.when(F.col("volume_score") == largest, F.when(too_few, "silence").otherwise("burst"))
+        F.when(F.col("owner_id").isNull(), "outage")
+        .when(F.col("volume_score") == largest, F.when(too_few, "silence").otherwise("burst"))
         .when(F.col("hours_score") == largest, "odd_hours")
         .otherwise("new_address")
     )
-    days = _score_signings(signings).join(_score_logins(seen_logins), ["owner_id", "day"], "full").fillna(0)
-    return days.withColumns({"score": sum(F.col(part) for part in _PARTS), "reason": reason})
+    return (
+        _score_signings(days, calendar)
+        .join(_score_logins(seen_logins), ["owner_id", "day"], "full")
+        .unionByName(_score_outages(calendar), allowMissingColumns=True)
+        .fillna(0)
+        .withColumns({"score": sum(F.col(part) for part in _PARTS), "reason": reason})
+    )
 
 
-def most_unusual(scores: DataFrame, places: int = 100) -> DataFrame:
-    """The days with the highest scores, with their ``place`` from 1."""
-    order = [F.desc("score"), "owner_id", "day"]
-    return scores.orderBy(*order).limit(places).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+def most_unusual(scores: DataFrame, places: int = 25) -> DataFrame:
+    """Each reason's days with the highest scores, with their ``place`` from 1, so that no reason crowds out another."""
+    # Spark applies the limit in every task before the shuffle, so a reason's days never meet in one place.
+    ranking = Window.partitionBy("reason").orderBy(F.desc("score"), "owner_id", "day")
+    ranked = scores.select("reason", F.row_number().over(ranking).alias("place"), *scores.drop("reason").columns)
+    return ranked.where(F.col("place") <= places)

@@ -67,7 +67,7 @@ def predict_signing(spark: SparkSession, source: Source, run: Run = DUE_RUN) ->
 
 
 def unusual_owner_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every owner's days against their usual volume, hours and login addresses; rank the 100 most unusual."""
+    """Score every owner's days against their usual volume, hours and login addresses; rank 25 days per reason."""
     inputs = Inputs.of(spark, source)
     signings = activity.signing_times(inputs["stored_documents"], inputs["document_feed"])
     scores = activity.score_days(signings, activity.logins(inputs["user_snapshots"]))

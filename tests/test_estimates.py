@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 from statistics import fmean
 
 import numpy as np
@@ -161,21 +162,26 @@ def test_a_score_does_not_see_what_happened_after_opening(spark, tmp_path, awkwa
 def test_planted_oddities_rank_first_with_their_reason(spark):
     draw, signings, logins = random.Random(1), [], []
     planted = {("u0", 9): "burst", ("u1", 15): "silence", ("u2", 22): "odd_hours", ("u3", 29): "new_address"}
+    planted[None, 5] = "outage"
     for owner in (f"u{number}" for number in range(12)):
         for day in range(1, 32):
-            oddity = planted.get((owner, day))
+            oddity = planted.get((owner, day), planted.get((None, day)))
             usual = draw.randint(10, 14) if date(2024, 10, day).weekday() < 5 else draw.randint(1, 2)
-            for _ in range({"burst": 70, "silence": 0}.get(oddity, usual)):
+            for _ in range({"burst": 70, "silence": 0, "outage": 0}.get(oddity, usual)):
                 signings.append((owner, datetime(2024, 10, day, 1 if oddity == "odd_hours" else draw.randint(8, 11))))
             logins.append((owner, "elsewhere" if oddity == "new_address" else "office", datetime(2024, 10, day, 8)))
     scores = activity.score_days(
         spark.createDataFrame(signings, "owner_id string, signed_at timestamp_ntz"),
         spark.createDataFrame(logins, "owner_id string, ip string, logged_in_at timestamp_ntz"),
     )
-    assert {(row.owner_id, row.day.day): row.reason for row in activity.most_unusual(scores, 4).collect()} == planted
+    for first in (activity.most_unusual(scores, places=1), scores.orderBy(scores.score.desc()).limit(5)):
+        assert {(row.owner_id, row.day.day): row.reason for row in first.collect()} == planted
 
 
 def test_the_ranking_of_days_is_ordered_and_finite_on_awkward_tables(spark, awkward):
-    places, scores = zip(*rows_of(queries.unusual_owner_activity(spark, awkward), "place", "score"), strict=True)
-    assert list(places) == list(range(1, 101))
-    assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
+    ranking = rows_of(queries.unusual_owner_activity(spark, awkward), "reason", "place", "score")
+    assert max(place for _, place, _ in ranking) == 25
+    for _, rows in groupby(ranking, key=lambda row: row[0]):
+        _, places, scores = zip(*rows, strict=True)
+        assert list(places) == list(range(1, len(places) + 1))
+        assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
