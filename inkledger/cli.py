@@ -18,10 +18,10 @@ from inkledger.plans.relational import load_database
 from inkledger.plans.takeover import create_tables, describe_tables
 from inkledger.runs import NIGHTLY_LOOKBACK_DAYS, Run, parse_load_date
 from inkledger.session import build_session
-from inkledger.sources.archive import read_downloads
 from inkledger.sources.batches import Layout
 from inkledger.sources.database import Database
 from inkledger.sources.inputs import Inputs
+from inkledger.sources.saved import with_saved_files
 from inkledger.streaming import downloads, feed, loads
 from inkledger.warehouse import Warehouse
 
@@ -35,9 +35,8 @@ def _warehouse(args: Namespace) -> Warehouse:
 def _inputs(args: Namespace) -> Inputs:
     if not args.inputs:
         raise SystemExit("this job needs --inputs")
-    spark = build_session()
-    saved_files = {"document_files": lambda: read_downloads(spark, args.downloads)} if args.downloads else {}
-    return Inputs(spark, args.inputs, saved_files)
+    inputs = Inputs(build_session(), args.inputs)
+    return with_saved_files(inputs, args.saved_files) if args.saved_files else inputs
 
 
 def _run(args: Namespace) -> Run:
@@ -178,7 +177,7 @@ def _warehouse_options(parser: ArgumentParser, required: bool = True) -> None:
 
 def _input_options(parser: ArgumentParser) -> None:
     parser.add_argument("--inputs", help="the folder of the input tables, each named NAME.parquet")
-    parser.add_argument("--downloads", help="read files DOCUMENT_ID/DOWNLOAD_ID.pdf from here, not document_files")
+    parser.add_argument("--saved-files", help="take responses and downloads from single files in this folder")
 
 
 def _run_options(parser: ArgumentParser) -> None:

@@ -25,6 +25,10 @@ class Inputs:
     def of(cls, spark: SparkSession, source: "Source") -> "Inputs":
         return source if isinstance(source, cls) else cls(spark, source)
 
+    def replacing(self, readers: Mapping[str, Callable[[], DataFrame]]) -> "Inputs":
+        """These inputs, with some more tables taken from elsewhere."""
+        return Inputs(self.spark, self.folder, {**self.elsewhere, **readers})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.elsewhere:
             return self.elsewhere[name]().select(INPUTS[name].names)
@@ -32,6 +36,8 @@ class Inputs:
 
     def stream(self, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
         """The table as a stream of its files, present and future. A backlog is taken in batches of bounded size."""
+        if name in self.elsewhere:
+            raise ValueError(f"{name} can be streamed only from Parquet files")
         reader = self.spark.readStream.schema(INPUTS[name]).options(maxBytesPerTrigger=batch_bytes, **EVERY_FILE)
         # A stream can't start from the path of a single file, but it can from a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

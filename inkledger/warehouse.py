@@ -86,7 +86,7 @@ class Warehouse:
             "stored_users": self.users.read,
             "stored_documents": self.documents.read,
         }
-        return Inputs(self.spark, inputs.folder, {**inputs.elsewhere, **own})
+        return inputs.replacing(own)
 
     def reject(self, kind: str, load: str, rows: DataFrame) -> None:
         """Keep the rows that one load refused. Repeating the load replaces them, so none is doubled."""

@@ -13,11 +13,12 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from inkledger.schemas import BATCH_RECORD, BINARY, SEARCH_RECORD, SNAPSHOT, TEXT, all_text, struct
-from inkledger.sources.archive import read_downloads, relative_path, store_files
+from inkledger.schemas import BATCH_RECORD, BINARY, INPUTS, SEARCH_RECORD, SNAPSHOT, TEXT, all_text, struct
+from inkledger.sources.archive import relative_path, store_files
 from inkledger.sources.batches import BatchFolder, Layout
 from inkledger.sources.database import DOCUMENT_TABLE, STAGING_TABLE, USER_TABLE, Database, embedded_database
 from inkledger.sources.pages import parse_pages, search_records, unreadable_responses
+from inkledger.sources.saved import with_saved_files
 from inkledger.sources.snapshots import SnapshotFolder
 from inkledger.sources.table import ConcurrentChange, Table
 from tests.awkward import TEXTS
@@ -237,13 +238,30 @@ class TestArchive:
         assert len(receipts.mapInArrow(die_once, receipts.schema).collect()) == 20
         assert files_below(str(tmp_path)) == contents
 
-    def test_downloads_saved_as_files(self, spark, tmp_path):
-        for name, content in {"d1/7.pdf": b"first", "d1/9.pdf": b"second", "d1/notes.txt": b"other"}.items():
-            (tmp_path / name).parent.mkdir(exist_ok=True)
-            (tmp_path / name).write_bytes(content)
-        downloads = read_downloads(spark, str(tmp_path))
-        assert rows_of(downloads, "download_id", "id", "content") == [(7, "d1", b"first"), (9, "d1", b"second")]
-        assert downloads.dtypes == frame(spark, "document_files", []).dtypes
+
+class TestSavedFiles:
+    def save(self, path, content):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (0, 1731052800))
+
+    def test_they_read_like_the_input_tables(self, spark, empty, tmp_path):
+        self.save(tmp_path / "member_pages/organization_id=007/page=2/5.json", "Zoë\n".encode())
+        self.save(tmp_path / "search_pages/organization_id=o/searched_email=a%2Fb@x.example/page=1/6.json", b"{}")
+        self.save(tmp_path / "document_files/id=1e3/7.pdf", b"\xff")
+        inputs, saved_at = with_saved_files(empty, str(tmp_path)), datetime(2024, 11, 8, 8)
+        wanted = {
+            "member_pages": (5, "007", 2, saved_at, "Zoë\n"),
+            "search_pages": (6, "o", "a/b@x.example", 1, saved_at, "{}"),
+            "document_files": (7, "1e3", saved_at, b"\xff"),
+        }
+        for name, row in wanted.items():
+            assert_same(inputs[name], spark.createDataFrame([row], INPUTS[name]))
+
+    def test_a_file_without_a_number_fails_the_job(self, empty, tmp_path):
+        self.save(tmp_path / "document_files/id=d/latest.pdf", b"x")
+        with pytest.raises(Exception, match="not named by a number"):
+            with_saved_files(empty, str(tmp_path))["document_files"].collect()
 
 
 class TestDatabase:
