@@ -7,6 +7,37 @@ from pyspark.sql import functions as F
 
 from inkledger.functions.values import all_present
 
+_SAMPLE_FRACTION = 0.01
+_SMALL_GROUP_ROWS = 10_000
+_MOST_HOT_KEYS = 100
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent values of ``key``, as far as they have more rows than a shuffle task's even share.
+
+    They come from a sample and only choose a plan; no result depends on them.
+    """
+    sizes, size = rows.select(key).sample(_SAMPLE_FRACTION, seed=1).groupBy(key).count(), F.col("count")
+    largest = sizes.where(size > _SMALL_GROUP_ROWS * _SAMPLE_FRACTION).orderBy(size.desc()).take(_MOST_HOT_KEYS)
+    if not largest:
+        return []
+    even_share = sizes.agg(F.sum(size)).first()[0] / _shuffle_tasks(rows)
+    return [value for value, count in largest if count > even_share]
+
+
+def _salted(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    """Give a hot key's rows the ``_salt`` of the task that read them, which a retry keeps, and its table rows all."""
+    is_hot, salts = F.col(key).isNull() | F.col(key).isin(list(hot)), _shuffle_tasks(rows)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),
+        table.withColumn("_salt", F.explode(every_salt)),
+    )
+
 
 def lookup(
     rows: DataFrame,
@@ -16,6 +47,7 @@ def lookup(
     *,
     where: Column | None = None,
     match_nulls: bool = False,
+    hot: Sequence = (),
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys, in a way that lets Spark split a hot key over many tasks.
 
@@ -23,14 +55,21 @@ def lookup(
     only if both sides come straight from a shuffle. A table that was just grouped by the join key doesn't: Spark
     would reuse its partitioning and leave the hot key in one task. Null-safe equality hashes other expressions than
     the bare key, so the grouped side, the small one, is shuffled once more and the split applies.
+
+    Spark measures skew in compressed bytes, and so overlooks a flood of identical rows. Where ``rows`` may hold one,
+    pass the ``hot_keys`` of the first key as ``hot``, and they are salted.
     """
-    keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    on = [on] if isinstance(on, str) else list(on)
+    if hot:
+        rows, table = _salted(rows, table, on[0], hot)
+        on.append("_salt")
+    keys = {key: f"_lookup_{key}" for key in on}
     if not match_nulls:
         table = table.where(all_present(*keys))
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
     if where is not None:
         conditions.append(where)
-    return rows.join(table.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
+    return rows.join(table.withColumnsRenamed(keys), conditions, how).drop("_salt", *keys.values())
 
 
 def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkledger.functions.values import all_present
-from inkledger.operators.joins import flag_listed, lookup
+from inkledger.operators.joins import flag_listed, hot_keys, lookup
 
 NULL_ID = "null_id"
 REPEATED_ID = "repeated_id"
@@ -34,15 +34,11 @@ def sole_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def check_primary_key(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``reason``: ``null_id``, ``repeated_id`` on all copies of an ``id``, and null for a row that may be loaded.
-
-    ``within`` names the columns that tell batches apart, if ids need only be unique inside their batch.
-    """
-    keys = [*within, "id"]
-    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+def check_primary_key(rows: DataFrame) -> DataFrame:
+    """Add ``reason``: ``null_id``, ``repeated_id`` on all copies of an id, and null for a row that may be loaded."""
+    repeated = rows.groupBy("id").agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
     reason = F.when(F.col("id").isNull(), NULL_ID).when(F.col("_copies").isNotNull(), REPEATED_ID)
-    return lookup(rows, repeated, keys).select(*rows.columns, reason.alias("reason"))
+    return lookup(rows, repeated, "id", hot=hot_keys(rows, "id")).select(*rows.columns, reason.alias("reason"))
 
 
 def check_owner(rows: DataFrame, users: DataFrame) -> DataFrame:

@@ -14,9 +14,6 @@ from inkledger.session import checkpoint
 
 SLICE = "_slice"
 
-_SAMPLE_FRACTION = 0.01
-_SMALL_GROUP_ROWS = 10_000
-
 
 def rank_within(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, the row's place in its group from 0, and ``group_size``. ``order`` should leave no large ties."""
@@ -42,16 +39,6 @@ def rank_within(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     return ranked.select(*rows.columns, (F.col("_number") + F.col("_offset")).alias("rank"), "group_size")
 
 
-def has_large_group(rows: DataFrame, group: str) -> bool:
-    """Whether some group holds more rows than a shuffle task's even share. The sample only chooses a plan."""
-    sizes = rows.select(group).sample(_SAMPLE_FRACTION, seed=1).groupBy(group).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    if not total:
-        return False
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest > max(_SMALL_GROUP_ROWS * _SAMPLE_FRACTION, total / tasks)
-
-
 def slice_groups(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Cut the groups into slices for ``with_previous``. Any subset of the result is still validly sliced."""
     return checkpoint(rows.repartitionByRange(group, *order).withColumn(SLICE, F.spark_partition_id()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inkledger.functions.names import storage_key
 from inkledger.functions.times import floor_div, load_date, load_date_text, pacific_wall_clock
 from inkledger.functions.values import all_present, is_signed
-from inkledger.operators.joins import keep_listed, lookup
+from inkledger.operators.joins import hot_keys, keep_listed, lookup
 from inkledger.operators.keys import latest_per_key, sole_rows, upsert
 from inkledger.plans.documents import batch_columns
 from inkledger.runs import DAY, NIGHTLY_LOOKBACK_DAYS, WINDOW_END_OF_DAY, Run, load_dates
@@ -87,15 +87,17 @@ def release_orphans(warehouse: Warehouse, batches: DataFrame, snapshots: DataFra
     The rows are published as ``released_documents`` and ``held_documents``. Returns one row per document and owner,
     with the dates from and until which it was held.
     """
-    stored_ids = warehouse.documents.read().select("id")
-    unloaded = lookup(batches.where(all_present("id", "owner_id")), stored_ids, "id", "left_anti")
-    orphans = lookup(unloaded, warehouse.users.read().select(F.col("id").alias("owner_id")), "owner_id", "left_anti")
+    owned = batches.where(all_present("id", "owner_id"))
+    hot_ids, hot_owners = hot_keys(owned, "id"), hot_keys(owned, "owner_id")
+    known_owners = warehouse.users.read().select(F.col("id").alias("owner_id"))
+    ownerless = lookup(owned, known_owners, "owner_id", "left_anti", hot=hot_owners)
+    orphans = lookup(ownerless, warehouse.documents.read().select("id"), "id", "left_anti", hot=hot_ids)
     arrivals = (
         sole_rows(snapshots.select("id", "dataloader"), ["id", "dataloader"])
         .groupBy(F.col("id").alias("owner_id"))
         .agg(F.min(load_date(F.col("dataloader"))).alias("owner_arrived_on"))
     )
-    rows = checkpoint(lookup(orphans, arrivals, "owner_id"))
+    rows = checkpoint(lookup(orphans, arrivals, "owner_id", hot=hot_owners))
     arrived = F.col("owner_arrived_on").isNotNull()
     warehouse.publish("released_documents", rows.where(arrived))
     warehouse.publish("held_documents", rows.where(~arrived).drop("owner_arrived_on"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from inkledger.functions.times import floor_div, pacific_wall_clock
 from inkledger.functions.values import all_present, is_signed
+from inkledger.operators.joins import hot_keys
 from inkledger.operators.keys import latest_per_key
-from inkledger.operators.ordering import has_large_group, rank_within, slice_groups, with_previous
+from inkledger.operators.ordering import rank_within, slice_groups, with_previous
 from inkledger.runs import NIGHTLY_LOOKBACK_DAYS
 from inkledger.schemas import SEARCH_RECORD
 from inkledger.sources.pages import PAGE_SIZE, envelope_fields, pages_needed
@@ -67,7 +68,7 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     """
     order = ["updated", "change_id"]
     changes = feed.where(all_present("id", "status", "updated")).select("id", "status", *order)
-    if has_large_group(changes, "id"):
+    if hot_keys(changes, "id"):
         changes = slice_groups(changes.distinct(), "id", order)
     stays = with_previous(changes, "id", order, ["status"]).where(~F.col("previous.status").eqNullSafe(F.col("status")))
     steps = with_previous(stays.drop("previous"), "id", order, ["status", "updated"]).where(all_present("previous"))

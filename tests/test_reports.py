@@ -32,7 +32,7 @@ def test_publishing_the_register_again_drops_months_that_are_gone(warehouse, awk
 
 
 def test_transitions_are_the_same_when_histories_are_cut_into_slices(awkward, shuffled_plans, monkeypatch):
-    monkeypatch.setattr(feed, "has_large_group", lambda rows, group: True)
+    monkeypatch.setattr(feed, "hot_keys", lambda rows, key: ["d0"])
     assert_same(feed.status_transitions(awkward["document_feed"]), expected("status_transitions", awkward.folder))
 
 
