@@ -29,7 +29,13 @@ STREAMS = ("documents", "users", "signed-extract", "hourly-signings", "document-
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, batch_layout=args.batch_layout)
+    return Warehouse(
+        build_session(),
+        args.warehouse,
+        batch_layout=args.batch_layout,
+        keep_snapshots=args.keep_snapshots,
+        trust_receipts=args.trust_receipts,
+    )
 
 
 def _inputs(args: Namespace) -> Inputs:
@@ -112,6 +118,13 @@ def _replay_batches(args: Namespace) -> None:
     _print_count(replayed.written, "documents added")
 
 
+def _replay_snapshots(args: Namespace) -> None:
+    """Merge all landed snapshots into the user table, as if they were merged day by day."""
+    warehouse, run = _warehouse(args), _run(args)
+    table = users.replay_snapshots(warehouse, warehouse.snapshots.read_all(), f"replay-{run.date}")
+    _print_count(table, "users stored")
+
+
 def _backfill(args: Namespace) -> None:
     """Land the batches from --since to --date anew from the change feed."""
     inputs, run = _inputs(args), _run(args)
@@ -173,6 +186,8 @@ def _warehouse_options(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument(
         "--batch-layout", type=Layout, choices=list(Layout), default=Layout.LINES, help="of the landed JSON files"
     )
+    parser.add_argument("--keep-snapshots", action="store_true", help="keep each extracted snapshot under its date")
+    parser.add_argument("--trust-receipts", action="store_true", help="don't store a file again that hasn't changed")
 
 
 def _input_options(parser: ArgumentParser) -> None:
@@ -205,6 +220,7 @@ def _parser() -> ArgumentParser:
     command("sync-users", _sync_users, _warehouse_options, _input_options, _run_options)
     command("sync-documents", _sync_documents, _warehouse_options, _input_options, _run_options)
     command("load-batch", _load_batch, _warehouse_options, _run_options)
+    command("replay-snapshots", _replay_snapshots, _warehouse_options, _run_options)
     command("replay-batches", _replay_batches, _warehouse_options, _run_options)
     command("refresh-resigned", _refresh_resigned, _warehouse_options, _input_options)
 

@@ -44,8 +44,9 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     for name, table in _tables(warehouse).items():
         stored = table.read()
         about = (F.lit(name).alias("table_name"), F.lit(len(stored.columns)).alias("column_count"))
-        kept = stored.select(F.lit(True).alias("kept"))
-        rows = kept.union(warehouse.rejected(f"{LOAD}_{name}").select(F.lit(False)))
+        rows = stored.select(F.lit(True).alias("kept"))
+        if table.has(LOAD):
+            rows = rows.union(warehouse.rejected(f"{LOAD}_{name}").select(F.lit(False)))
         counts = rows.agg(F.count_if("kept").alias("row_count"), F.count_if(~F.col("kept")).alias("rejected_rows"))
         parts.append(counts.select(*about, "*"))
     return reduce(DataFrame.unionByName, parts)

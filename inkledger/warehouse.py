@@ -24,6 +24,7 @@ class Warehouse:
     """A folder on shared storage with everything that the load owns::
 
         landing/users/current/                    the CSV user snapshot
+        landing/users/dated/snapshot=yyyyMMdd/    earlier snapshots, if they are kept
         landing/documents/dataloader=yyyyMMdd/    one JSON batch per load date
         archive/contracts/OWNER/TIME/NAME.pdf     the signed files
         tables/temp_user, user, document          staging and target tables
@@ -44,10 +45,22 @@ class Warehouse:
         users: DataFrame | None = None,
         documents: DataFrame | None = None,
         batch_layout: Layout = Layout.LINES,
+        keep_snapshots: bool = False,
+        trust_receipts: bool = False,
     ):
-        """``users`` and ``documents`` are existing tables to continue from. They are neither copied nor changed."""
+        """Open the warehouse at ``root``.
+
+        Args:
+            users, documents: existing tables to continue from. They are neither copied nor changed.
+            batch_layout: how the landed JSON files hold their records.
+            keep_snapshots: also keep each extracted snapshot under its date, for the reports on history.
+            trust_receipts: don't store a file again if its key's last receipt has the same checksum. Overlapping
+                windows bring most files again, but one that was removed or changed since is then not restored.
+        """
         self.spark = spark
         self.root = root
+        self.keep_snapshots = keep_snapshots
+        self.trust_receipts = trust_receipts
         self.archive = f"{root}/archive"
         self.snapshots = SnapshotFolder(spark, f"{root}/landing")
         self.batches = BatchFolder(spark, f"{root}/landing", batch_layout)

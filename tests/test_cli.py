@@ -9,6 +9,7 @@ from inkledger import Warehouse, cli
 from inkledger.catalog import named_queries
 from inkledger.plans.relational import seed_database
 from inkledger.sources.database import DOCUMENT_TABLE, embedded_database
+from inkledger.streaming import downloads, feed
 from tests.support import assert_same, expected, files_below
 
 RUN = "--date 20241108 --time 2024-11-08T16:00"
@@ -79,6 +80,30 @@ def test_backfilled_batches_are_picked_up_by_the_stream(command, warehouse, samp
     assert added == {"2024-10-10 08:10:00", "2024-10-11 08:10:00"}
 
 
+def test_kept_snapshots_can_be_replayed_and_a_late_init_leaves_the_users_alone(command, warehouse, sample):
+    where = f"--warehouse {warehouse.root} --inputs {sample.folder}"
+    for date in ("20241108", "20241107"):
+        command(f"sync-users {where} --date {date} --keep-snapshots")
+    command(f"replay-snapshots --warehouse {warehouse.root} --date 20241109")
+    command(f"init {where}")
+    assert {row.dataloader for row in warehouse.users.read().collect()} == {"20241108"}
+    assert not warehouse.documents.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "result"),
+    [
+        ("signed-extract", feed.extracted),
+        ("hourly-signings", feed.hourly_counts),
+        ("document-state", feed.document_states),
+        ("download-match", downloads.download_matches),
+    ],
+)
+def test_streams_start_by_name(command, warehouse, awkward, name, result):
+    command(f"stream {name} --warehouse {warehouse.root} --inputs {awkward.folder} --date 20241108")
+    assert_same(result(warehouse), expected(f"stream_{name.replace('-', '_')}", awkward.folder))
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -212,6 +212,18 @@ def test_a_backfill_equals_the_missed_nights_and_keeps_other_dates(warehouse, aw
     assert landed == [(*key, wanted[key]) for key in sorted(wanted)]
 
 
+@pytest.mark.parametrize("trust_receipts", [False, True])
+def test_only_trusted_receipts_save_an_upload_and_only_of_unchanged_files(spark, tmp_path, trust_receipts):
+    warehouse = Warehouse(spark, str(tmp_path), trust_receipts=trust_receipts)
+    manifest = frame(spark, "document_batches", [{"id": name, "s3_id": name} for name in ("changing", "steady")])
+    for night_number, content in enumerate([b"one", b"two", b"one"]):
+        contents = {"changing": content, "steady": b"same"}
+        downloads = [{"download_id": n, "id": name, "content": contents[name]} for n, name in enumerate(contents)]
+        stored = documents.archive_files(warehouse, manifest, frame(spark, "document_files", downloads), "load").written
+        assert stored.count() == (1 if trust_receipts and night_number else 2)
+        assert files_below(warehouse.archive) == contents
+
+
 def test_refreshing_again_changes_nothing(spark, awkward):
     _, warehouse = trial_run(spark, awkward)
     assert not repair.refresh_resigned(warehouse, awkward["document_feed"]).isEmpty()
