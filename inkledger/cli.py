@@ -18,6 +18,7 @@ from inkledger.plans.relational import load_database
 from inkledger.plans.takeover import create_tables, describe_tables
 from inkledger.runs import NIGHTLY_LOOKBACK_DAYS, Run, parse_load_date
 from inkledger.session import build_session
+from inkledger.sources.archive import check_files
 from inkledger.sources.batches import Layout
 from inkledger.sources.database import Database
 from inkledger.sources.inputs import Inputs
@@ -167,6 +168,14 @@ def _stream(args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _verify_archive(args: Namespace) -> None:
+    """Read every archived file, publish those that don't match their receipt, and fail if there are any."""
+    warehouse = _warehouse(args)
+    states = check_files(warehouse.archive_listing(), warehouse.archive)
+    if count := warehouse.publish("damaged_files", states.where("state != 'ok'")).count():
+        raise SystemExit(f"{count} files are missing or changed; see {warehouse.root}/published/damaged_files")
+
+
 def _unused_folders(args: Namespace) -> None:
     """Print the table folders that may go once no job is running or waiting for its restart. None is deleted."""
     for folder in _warehouse(args).unused_folders():
@@ -243,6 +252,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
 
     command("list", _list)
+    command("verify-archive", _verify_archive, _warehouse_options)
     command("unused-folders", _unused_folders, _warehouse_options)
     return parser
 

@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkledger.functions.values import all_present
+from inkledger.session import shuffle_tasks
 
 _SAMPLE_FRACTION = 0.01
 _SMALL_GROUP_ROWS = 10_000
 _MOST_HOT_KEYS = 100
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of ``key``, as far as they have more rows than a shuffle task's even share.
 
@@ -25,13 +22,16 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     largest = sizes.where(size > _SMALL_GROUP_ROWS * _SAMPLE_FRACTION).orderBy(size.desc()).take(_MOST_HOT_KEYS)
     if not largest:
         return []
-    even_share = sizes.agg(F.sum(size)).first()[0] / _shuffle_tasks(rows)
+    even_share = sizes.agg(F.sum(size)).first()[0] / shuffle_tasks(rows.sparkSession)
     return [value for value, count in largest if count > even_share]
 
 
 def _salted(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    """Give a hot key's rows the ``_salt`` of the task that read them, which a retry keeps, and its table rows all."""
-    is_hot, salts = F.col(key).isNull() | F.col(key).isin(list(hot)), _shuffle_tasks(rows)
+    """Add ``_salt``: to a hot key's rows that of the task that read them, which a retry doesn't change.
+
+    The table gets a copy of that key's rows for every salt.
+    """
+    is_hot, salts = F.col(key).isNull() | F.col(key).isin(list(hot)), shuffle_tasks(rows.sparkSession)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),

@@ -5,7 +5,7 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
@@ -14,18 +14,20 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from inkledger.schemas import BIGINT, TEXT, WALL_CLOCK, struct
+from inkledger.schemas import BIGINT, TEXT, WALL_CLOCK, all_text, struct
+from inkledger.session import shuffle_tasks
 from inkledger.sources.folders import full_uri
 
 CONTENT_TYPE = "application/pdf"
 RECEIPT = struct(s3_id=TEXT, id=TEXT, size_bytes=BIGINT, sha256=TEXT, modified_at=WALL_CLOCK)
 
 _OBJECT_STORES = ("s3", "gcs", "abfs")
-_UPLOADS_IN_FLIGHT = 16
+_REQUESTS_IN_FLIGHT = 16
 _MAX_NAME_BYTES = 255
 
-# The upload code travels with its tasks, so executors don't need this package installed.
+# This module's code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -50,20 +52,26 @@ def _write(store: fs.FileSystem, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def _store_file(store: fs.FileSystem, root: str, read_back: bool, file: dict) -> dict:
+def _read(store: fs.FileSystem, path: str) -> bytes:
+    with store.open_input_file(path) as stream:
+        return stream.read()
+
+
+def _store_file(store: fs.FileSystem, root: str, file: dict, read_back: bool) -> dict:
     """Store one file so that it is whole or absent even if the task dies, and return its receipt."""
     path, content = f"{root}/{relative_path(file['s3_id'])}", file["content"]
     if store.type_name in _OBJECT_STORES:
         _write(store, path, content)
     else:
-        incoming = f"{root}/_incoming/{uuid.uuid4().hex}"
+        # Spread over 256 folders, so that the tasks don't all wait for one.
+        name = uuid.uuid4().hex
+        incoming = f"{root}/_incoming/{name[:2]}/{name}"
+        for new_file in (incoming, path):
+            store.create_dir(posixpath.dirname(new_file))
         _write(store, incoming, content)
-        store.create_dir(posixpath.dirname(path))
         store.move(incoming, path)
-    if read_back:
-        with store.open_input_file(path) as stream:
-            if stream.read() != content:
-                raise OSError(f"{path} doesn't hold the bytes that were written to it")
+    if read_back and _read(store, path) != content:
+        raise OSError(f"{path} doesn't hold the bytes that were written to it")
     return {
         "s3_id": file["s3_id"],
         "id": file["id"],
@@ -73,14 +81,29 @@ def _store_file(store: fs.FileSystem, root: str, read_back: bool, file: dict) ->
     }
 
 
-def _store_batches(uri: str, read_back: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(uri)
-    if store.type_name not in _OBJECT_STORES:
-        store.create_dir(f"{root}/_incoming")
-    with ThreadPoolExecutor(1 if store.type_name == "local" else _UPLOADS_IN_FLIGHT) as uploads:
-        for batch in batches:
-            if receipts := list(uploads.map(partial(_store_file, store, root, read_back), batch.to_pylist())):
-                yield pa.RecordBatch.from_pylist(receipts)
+def _check_file(store: fs.FileSystem, root: str, receipt: dict) -> dict:
+    try:
+        content = _read(store, f"{root}/{relative_path(receipt['s3_id'])}")
+    except FileNotFoundError:
+        state = "missing"
+    else:
+        state = "ok" if hashlib.sha256(content).hexdigest() == receipt["sha256"] else "changed"
+    return {"s3_id": receipt["s3_id"], "state": state}
+
+
+def _for_each_file(rows: DataFrame, root: str, action: Callable[..., dict], result: StructType) -> DataFrame:
+    """Turn each row into ``action(store, root, row)``. A task keeps several requests to a remote store in flight."""
+    uri = re.sub(r"^s3[an]:", "s3:", full_uri(rows.sparkSession, root))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = fs.FileSystem.from_uri(uri)
+        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+            apply = map if store.type_name == "local" else pool.map
+            for batch in batches:
+                if results := list(apply(partial(action, store, folder), batch.to_pylist())):
+                    yield pa.RecordBatch.from_pylist(results)
+
+    return rows.mapInArrow(run, result)
 
 
 def store_files(files: DataFrame, root: str, read_back: bool = False) -> DataFrame:
@@ -89,5 +112,12 @@ def store_files(files: DataFrame, root: str, read_back: bool = False) -> DataFra
     The files are written by the tasks that compute the result. A task that runs again writes the same bytes.
     ``read_back`` checks each file against what the store then holds, at twice the traffic.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", full_uri(files.sparkSession, root))
-    return files.select("s3_id", "id", "content").mapInArrow(partial(_store_batches, uri, read_back), RECEIPT)
+    store = partial(_store_file, read_back=read_back)
+    return _for_each_file(files.select("s3_id", "id", "content"), root, store, RECEIPT)
+
+
+def check_files(receipts: DataFrame, root: str) -> DataFrame:
+    """Read each receipt's file, and give its ``state``: ``ok``, ``changed`` or ``missing``."""
+    # A receipt is tiny beside the file that it makes a task read, so its size says nothing about the tasks needed.
+    spread = receipts.select("s3_id", "sha256").repartition(shuffle_tasks(receipts.sparkSession), "s3_id")
+    return _for_each_file(spread, root, _check_file, all_text("s3_id", "state"))

@@ -1,5 +1,8 @@
 """Load batches and snapshots as they land. Each must land whole, as ``land`` and ``land_dated`` make them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,16 @@ from inkledger.streaming.runtime import start_batchwise
 from inkledger.warehouse import Warehouse
 
 
+@contextmanager
+def _parsed_once(micro_batch: DataFrame) -> Iterator[None]:
+    """A load passes over its rows several times, and would parse the files for each."""
+    micro_batch.persist()
+    try:
+        yield
+    finally:
+        micro_batch.unpersist()
+
+
 def load_documents(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each new document of the arriving batches once, added at the scheduled load time of its batch.
 
@@ -21,7 +34,8 @@ def load_documents(warehouse: Warehouse, every: str | None = None) -> StreamingQ
 
     def load(batches: DataFrame, label: str) -> None:
         added = load_date(F.col("dataloader")).cast("timestamp_ntz") + seconds(LOAD_TIME_OF_DAY)
-        append_batches(warehouse, batches, added, label, label)
+        with _parsed_once(batches):
+            append_batches(warehouse, batches, added, label, label)
 
     return start_batchwise(warehouse, "document_load", warehouse.batches.stream(), load, every)
 
@@ -34,7 +48,8 @@ def upsert_users(warehouse: Warehouse, every: str | None = None) -> StreamingQue
 
     def merge(snapshots: DataFrame, label: str) -> None:
         stored = warehouse.users.read(before=label).withColumn("arrived", F.lit(False))
-        arrived = newest_valid_users(warehouse, snapshots, label).withColumn("arrived", F.lit(True))
+        with _parsed_once(snapshots):
+            arrived = newest_valid_users(warehouse, snapshots, label).withColumn("arrived", F.lit(True))
         warehouse.users.replace(latest_per_key(stored.unionByName(arrived), ["id"], ["dataloader", "arrived"]), label)
 
     return start_batchwise(warehouse, "user_upsert", warehouse.snapshots.stream_dated(), merge, every)

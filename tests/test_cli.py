@@ -8,9 +8,10 @@ import pytest
 from inkledger import Warehouse, cli
 from inkledger.catalog import named_queries
 from inkledger.plans.relational import seed_database
+from inkledger.sources.archive import store_files
 from inkledger.sources.database import DOCUMENT_TABLE, embedded_database
 from inkledger.streaming import downloads, feed
-from tests.support import assert_same, expected, files_below
+from tests.support import assert_same, expected, files_below, rows_of
 
 RUN = "--date 20241108 --time 2024-11-08T16:00"
 
@@ -55,6 +56,17 @@ def test_an_audit_reads_the_warehouse_and_leaves_it_alone(spark, command, live,
     assert files_below(live.root) == files
 
 
+def test_a_changed_or_missing_file_fails_the_archive_check(spark, command, warehouse):
+    files = spark.createDataFrame([(key, key, b"signed") for key in "abc"], "s3_id string, id string, content binary")
+    warehouse.receipts.append(store_files(files, warehouse.archive))
+    command(f"verify-archive --warehouse {warehouse.root}")
+    Path(warehouse.archive, "a").write_bytes(b"edited")
+    Path(warehouse.archive, "b").unlink()
+    with pytest.raises(SystemExit, match="2 files"):
+        command(f"verify-archive --warehouse {warehouse.root}")
+    assert rows_of(warehouse.published("damaged_files")) == [("a", "changed"), ("b", "missing")]
+
+
 def test_replaced_table_versions_are_listed_but_kept(command, live, capsys):
     command(f"unused-folders --warehouse {live.root}")
     folders = [Path(line) for line in capsys.readouterr().out.splitlines()]

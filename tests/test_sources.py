@@ -6,6 +6,7 @@ import json
 import os
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import MagicMock, call
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from inkledger.schemas import BATCH_RECORD, BINARY, INPUTS, SEARCH_RECORD, SNAPSHOT, TEXT, all_text, struct
+from inkledger.sources import archive
 from inkledger.sources.archive import relative_path, store_files
 from inkledger.sources.batches import BatchFolder, Layout
 from inkledger.sources.database import DOCUMENT_TABLE, STAGING_TABLE, USER_TABLE, Database, embedded_database
@@ -221,6 +223,12 @@ class TestArchive:
         assert files_below(root) == contents
         assert receipts == sorted((key, len(data), hashlib.sha256(data).hexdigest()) for key, data in contents.items())
 
+    def test_an_object_store_gets_one_upload_marked_as_pdf(self):
+        store = MagicMock(type_name="s3")
+        archive._store_file(store, "bucket", {"s3_id": "a/x.pdf", "id": "d", "content": b"signed"}, read_back=False)
+        as_pdf = {"Content-Type": "application/pdf"}
+        assert store.method_calls == [call.open_output_stream("bucket/a/x.pdf", compression=None, metadata=as_pdf)]
+
     def test_no_key_leaves_the_root_or_takes_the_place_of_another(self, spark, tmp_path):
         keys = ["../x", "a/../../x", "/x", "a//x", "a/./x", "a/x", "a\0/x", "y" * 300, relative_path("../x")]
         store_files(self.files(spark, {key: key.encode() for key in keys}), str(tmp_path / "root")).collect()
