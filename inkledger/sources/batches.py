@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inkledger.runs import parse_load_date
 from inkledger.schemas import BATCH, BATCH_RECORD, all_text
-from inkledger.sources.folders import EVERY_FILE, full_path, partition_values
+from inkledger.sources.folders import EVERY_FILE, create_marker, full_path, list_names, partition_values
 
 
 class Layout(StrEnum):
@@ -33,8 +33,7 @@ class BatchFolder:
         self.path = f"{landing}/documents"
         self.layout = layout
         self.records_per_array = records_per_array
-        # A damaged file stops the load. Passing over it would lose a whole array of documents unnoticed.
-        self._read_options = {"multiLine": layout == Layout.ARRAYS, "mode": "FAILFAST"}
+        self._layout_note = f"{landing}/_batch_layout"
 
     def dates(self) -> list[str]:
         """The load dates that have a folder."""
@@ -45,14 +44,14 @@ class BatchFolder:
 
         A date that never landed is an error, unlike an empty batch.
         """
-        reader = self.spark.read.options(**self._read_options)
+        reader = self.spark.read.options(**self._read_options())
         if date is None:
             return reader.schema(BATCH).json(self.path)
         return reader.schema(BATCH_RECORD).json(self._folder(date)).withColumn("dataloader", F.lit(date))
 
     def stream(self) -> DataFrame:
         """The batches as they land. A micro-batch takes all new files, so it never splits a landed batch."""
-        reader = self.spark.readStream.schema(BATCH_RECORD).options(**self._read_options, **EVERY_FILE)
+        reader = self.spark.readStream.schema(BATCH_RECORD).options(**self._read_options(), **EVERY_FILE)
         date = F.regexp_extract("_metadata.file_path", r"/dataloader=(\d{8})/[^/]+\z", 1)
         return reader.json(f"{self.path}/dataloader=*").select(*BATCH_RECORD.names, date.alias("dataloader"))
 
@@ -76,7 +75,7 @@ class BatchFolder:
 
     def register(self, table: str) -> None:
         """Make the folders known to the catalog as one external table, unless they are, and find new dates."""
-        options = ", ".join(f"{name} '{value}'" for name, value in self._read_options.items())
+        options = ", ".join(f"{name} '{value}'" for name, value in self._read_options().items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({BATCH.toDDL()}) USING json OPTIONS ({options}) "
             "PARTITIONED BY (dataloader) LOCATION :path",
@@ -88,7 +87,21 @@ class BatchFolder:
         parse_load_date(date)
         return f"{self.path}/dataloader={date}"
 
+    def _check_layout(self) -> bool:
+        """Return whether a layout is noted, and fail if it is another: read as an array, lines give one record."""
+        noted = list_names(self.spark, self._layout_note)
+        if noted and noted != [self.layout]:
+            raise ValueError(f"the batches in {self.path} are written as {noted[0]}, not as {self.layout}")
+        return bool(noted)
+
+    def _read_options(self) -> dict:
+        self._check_layout()
+        # A damaged file stops the load. Passing over it would lose a whole array of documents unnoticed.
+        return {"multiLine": self.layout == Layout.ARRAYS, "mode": "FAILFAST"}
+
     def _writer(self, records: DataFrame, *partition: str) -> DataFrameWriter:
+        if not self._check_layout():
+            create_marker(self.spark, f"{self._layout_note}/{self.layout}")
         records = records.select(*BATCH_RECORD.names, *partition)
         if self.layout == Layout.LINES:
             return records.write.mode("overwrite").format("json").option("ignoreNullFields", False)

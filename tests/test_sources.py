@@ -125,6 +125,14 @@ class TestBatches:
         assert_same(folder.read(), self.batches(spark, ("a", "20240928"), ("new", "20240930")))
         assert folder.read("20240929").collect() == []
 
+    def test_a_folder_is_neither_read_nor_written_in_the_other_layout(self, spark, tmp_path):
+        batches = self.batches(spark, ("a", "20240930"), ("b", "20240930"))
+        BatchFolder(spark, str(tmp_path), Layout.LINES).land(batches)
+        mistaken = BatchFolder(spark, str(tmp_path), Layout.ARRAYS)
+        for use in (mistaken.read, mistaken.stream, lambda: mistaken.land(batches)):
+            with pytest.raises(ValueError, match="written as lines"):
+                use()
+
     def test_an_empty_array_is_a_batch_but_a_damaged_or_missing_one_is_an_error(self, spark, tmp_path):
         folder = BatchFolder(spark, str(tmp_path), Layout.ARRAYS)
         # The second file is cut off on purpose.
