@@ -8,7 +8,7 @@ vectors make a large group. Nodes are handled in blocks of bounded size; a vecto
 """
 
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,16 @@ from inkledger.operators.ordering import rank_within
 _CODE_LENGTH = 4000
 _FAR = 1 << 30
 _BLOCK_BYTES = 64 << 20
-_LINK = "node long, other long, gap int, round int"
+_LIST = "node long, others array<long>, gaps array<int>, new long"
+
+
+class _Offers(NamedTuple):
+    """Possible links inside a task: the place of the taking node, the other node, their gap, and whether it is new."""
+
+    taker: np.ndarray
+    other: np.ndarray
+    gap: np.ndarray
+    new: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -74,34 +83,55 @@ def usable_vectors(rows: DataFrame, key: str, embedding: str) -> DataFrame:
     )
 
 
-def _keep_nearest(links: pa.Table, degree: int) -> pa.Table:
-    """Each node's nearest distinct others, with the round that first found them."""
-    node, other, gap, found = (links[name].to_numpy() for name in ("node", "other", "gap", "round"))
-    order = np.lexsort((found, other, gap, node))
-    order = order[(np.diff(node[order], prepend=-1) != 0) | (np.diff(other[order], prepend=-1) != 0)]
-    places = np.arange(len(order)) - node[order].searchsorted(node[order])
-    return links.select(["node", "other", "gap", "round"]).take(order[places < degree])
+def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the value of every entry of the lists."""
+    lists = lists.combine_chunks()
+    return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+
+
+def _nearest_lists(nodes: np.ndarray, offers: _Offers, degree: int) -> pa.Table:
+    """Per node, its nearest distinct others and how many of them are new. Of equal offers the first counts."""
+    order = np.lexsort((offers.other, offers.taker << 32 | offers.gap))
+    order = order[(np.diff(offers.taker[order], prepend=-1) != 0) | (np.diff(offers.other[order], prepend=-1) != 0)]
+    takers = offers.taker[order]
+    kept = order[np.arange(len(order)) - takers.searchsorted(takers) < degree]
+    starts = np.flatnonzero(np.diff(offers.taker[kept], prepend=-1))
+    bounds = np.append(starts, len(kept))
+    return pa.table(
+        {
+            "node": nodes[offers.taker[kept[starts]]],
+            "others": pa.ListArray.from_arrays(bounds, offers.other[kept]),
+            "gaps": pa.ListArray.from_arrays(bounds, offers.gap[kept]),
+            "new": np.add.reduceat(offers.new[kept], starts, dtype=np.int64),
+        }
+    )
 
 
-def _introduce(block: pa.Table, degree: int, number: int) -> pa.Table:
+def _introduce(block: pa.Table, degree: int, first_round: bool) -> pa.Table:
     """Compare the nodes around each of the block's pivots, and offer each node those that are nearer than its bar.
 
     In the first round no node has a bar, and is offered its two nearest around each pivot.
     """
     nodes, bars, codes = block["node"].to_numpy(), block["bar"].to_numpy(), as_matrix(block["code"]).astype(np.float32)
     squares = np.einsum("ij,ij->i", codes, codes).astype(np.int32)
-    lists = block["pivots"].combine_chunks()
-    pivots, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    order, offers = pivots.argsort(), []
+    rows, pivots = _entries(block["pivots"])
+    order, found = pivots.argsort(), []
     for circle in np.split(rows[order], np.flatnonzero(np.diff(pivots[order])) + 1):
         gaps = squares[circle, None] + squares[circle] - 2 * (codes[circle] @ codes[circle].T).astype(np.int32)
         np.fill_diagonal(gaps, _FAR + 1)
-        bar = np.partition(gaps, 1)[:, 1] if number == 1 and len(circle) > 2 else bars[circle]
+        bar = np.partition(gaps, 1)[:, 1] if first_round and len(circle) > 2 else bars[circle]
         takers, others = np.nonzero(gaps <= bar[:, None])
-        offers.append((nodes[circle[takers]], nodes[circle[others]], gaps[takers, others]))
-    node, other, gap = map(np.concatenate, zip(*offers, strict=True))
-    found = np.full(len(node), number, np.int32)
-    return _keep_nearest(pa.table({"node": node, "other": other, "gap": gap, "round": found}), degree)
+        found.append((circle[takers], nodes[circle[others]], gaps[takers, others]))
+    taker, other, gap = map(np.concatenate, zip(*found, strict=True))
+    return _nearest_lists(nodes, _Offers(taker, other, gap, np.ones(len(gap), bool)), degree)
+
+
+def _choose(block: pa.Table, degree: int) -> pa.Table:
+    """Merge each node's present list, which has no new entry, with those that it was offered."""
+    block = block.sort_by("new")
+    nodes, takers = np.unique(block["node"].to_numpy(), return_inverse=True)
+    (rows, other), (_, gap) = _entries(block["others"]), _entries(block["gaps"])
+    return _nearest_lists(nodes, _Offers(takers[rows], other, gap, block["new"].to_numpy()[rows] > 0), degree)
 
 
 def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
@@ -109,22 +139,22 @@ def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
     return rows.repartition(4 * blocks, "block").groupBy("block")
 
 
-def _descend(codes: DataFrame, links: DataFrame, degree: int, blocks: int, number: int) -> DataFrame:
+def _descend(codes: DataFrame, lists: DataFrame, degree: int, blocks: int, number: int) -> DataFrame:
     """One round: every node's nearest among its neighbours and their neighbours."""
-    drawn = first_per(links.select("node", "other"), ["other"], [F.xxhash64("node", "other", F.lit(number))], degree)
+    links = lists.select("node", F.explode("others").alias("other"))
+    drawn = first_per(links, ["other"], [F.xxhash64("node", "other", F.lit(number))], degree)
     both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
     pivots = drawn.select(F.inline(both_ways)).groupBy("node").agg(F.collect_set("other").alias("pivots"))
-    bars = links.groupBy("node").agg(F.when(F.count("*") >= degree, F.max("gap")).otherwise(_FAR).alias("bar"))
+    bars = lists.select("node", F.coalesce(F.get("gaps", degree - 1), F.lit(_FAR)).alias("bar"))
     sent = (
         codes.join(pivots, "node")
         .join(bars, "node")
         .withColumn("block", F.explode(F.array_distinct(F.transform("pivots", lambda pivot: pivot % blocks))))
         .withColumn("pivots", F.filter("pivots", lambda pivot: pivot % blocks == F.col("block")))
     )
-    introduce, keep = partial(_introduce, degree=degree, number=number), partial(_keep_nearest, degree=degree)
-    offers = _by_block(sent, blocks).applyInArrow(lambda block: introduce(block), _LINK)
-    met = offers.unionByName(links).withColumn("block", F.col("node") % blocks)
-    return settle(_by_block(met, blocks).applyInArrow(lambda block: keep(block), _LINK))
+    offers = _by_block(sent, blocks).applyInArrow(lambda block: _introduce(block, degree, number == 0), _LIST)
+    met = offers.unionByName(lists.withColumn("new", F.lit(0))).withColumn("block", F.col("node") % blocks)
+    return settle(_by_block(met, blocks).applyInArrow(lambda block: _choose(block, degree), _LIST))
 
 
 def _random_others(size: int, count: int) -> Column:
@@ -136,23 +166,23 @@ def _random_others(size: int, count: int) -> Column:
 
 def _nearest_links(nodes: DataFrame, size: int, dimensions: int, degree: int, rounds: int, change: float) -> DataFrame:
     code = F.transform("vector", lambda x: F.rint(x / F.col("norm") * _CODE_LENGTH).cast("short"))
-    codes = settle(nodes.select("node", code.alias("code")))
     cores = nodes.sparkSession.sparkContext.defaultParallelism
-    blocks = max(min(cores, size // 256), size * 2 * degree * 4 * dimensions // _BLOCK_BYTES + 1)
-    start = F.explode(_random_others(size, degree)).alias("other")
-    links = codes.select("node", start, F.lit(_FAR).alias("gap"), F.lit(0).alias("round"))
-    for number in range(1, rounds + 1):
-        links = _descend(codes, links, degree, blocks, number)
-        if links.where(F.col("round") == number).count() <= change * size * degree:
+    blocks = max(min(cores, size // 256), size * 2 * degree * 4 * max(dimensions, degree) // _BLOCK_BYTES + 1)
+    codes = settle(nodes.select("node", code.alias("code")).repartition(blocks, "node"))
+    lists = codes.select("node", _random_others(size, degree).alias("others"))
+    lists = lists.withColumn("gaps", F.array_repeat(F.lit(_FAR), F.size("others")))
+    for number in range(rounds):
+        lists = _descend(codes, lists, degree, blocks, number)
+        if lists.agg(F.sum("new")).first()[0] <= change * size * degree:
             break
-    return links
+    return lists.select("node", F.inline(F.arrays_zip("others", "gaps")).alias("other", "gap"))
 
 
 def build_graph(
     vectors: DataFrame,
     *,
-    degree: int = 32,
-    min_change: float = 0.1,
+    degree: int = 64,
+    min_change: float = 0.25,
     max_rounds: int = 30,
     key: str = "vec_id",
     embedding: str = "embedding",

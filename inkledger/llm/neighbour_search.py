@@ -10,12 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkledger.llm.frames import settle
 from inkledger.llm.neighbour_graph import NeighbourGraph, as_matrix, dot, first_per, usable_vectors
 from inkledger.operators.joins import lookup
+from inkledger.session import shuffle_tasks
 
 _ENTRY_POINTS = 16
 _BEAM = "array<struct<cost: double, node: bigint, links: array<bigint>>>"
@@ -55,12 +56,14 @@ def _step(graph: NeighbourGraph, searches: DataFrame, width: int) -> DataFrame:
     beam = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, width)
     followed = F.slice(F.filter("beam", lambda entry: F.size(entry["links"]) > 0), 1, max(1, width // 2))
 
-    def spent(entry):
+    def spent(entry: Column) -> Column:
         emptied = entry.withField("links", F.array().cast("array<bigint>"))
         return F.when(F.array_contains("followed.node", entry["node"]), emptied).otherwise(entry)
 
+    # A search is tiny beside the work that it causes, so its size says nothing about the tasks needed.
     return (
-        searches.join(found, "search", "left")
+        searches.repartition(shuffle_tasks(searches.sparkSession), "search")
+        .join(found, "search", "left")
         .withColumn("beam", beam)
         .withColumn("followed", followed)
         .withColumn("next", F.array_except(F.flatten("followed.links"), "seen"))
@@ -118,7 +121,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     *,
-    beam: int = 96,
+    beam: int = 64,
     min_recall: float = 0.93,
     audited_queries: int = 200,
     max_beam: int = 2048,
