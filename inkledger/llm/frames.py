@@ -29,7 +29,7 @@ def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The columns that ``pack`` put away, with the ``added`` ones."""
     spare = "_" * (1 + max(map(len, [*packed.schema["row"].dataType.names, *added])))
     results = F.struct(*(value.alias(name) for name, value in added.items()))
-    rows = packed.select("row.*", results.alias(spare))
+    rows = packed.select("row", results.alias(spare)).select("row.*", spare)
     return rows.withColumns({name: F.col(spare)[name] for name in added}).drop(spare)
 
 

@@ -96,8 +96,6 @@ class LanguageModel:
 
     def decode(self, margins: np.ndarray, min_lead: float) -> tuple[str, float, bool]:
         """The language with the least weighted exponential loss, its score, and whether the next is too close."""
-        if len(self.languages) == 1:
-            return self.languages[0], 1.0, False
         losses = (self.trust * np.exp(-self.code * margins.clip(-30, 30))).sum(axis=1)
         scores = (losses.min() / losses) ** _SHARPNESS
         second, best = np.sort(scores)[-2:] / scores.sum()
@@ -106,6 +104,8 @@ class LanguageModel:
     def predict(self, text: str, min_lead: float) -> tuple[str, float, bool]:
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
+        if len(self.languages) == 1:
+            return self.languages[0], 1.0, False
         return self.decode(self.margins(text), min_lead)
 
 
@@ -147,7 +147,8 @@ def identify_languages(
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``: the next language scores within ``min_lead``.
 
     The whole text is read, and nothing else; nothing is shuffled. A null text, one without a letter, and every text
-    under a model that learned no language get ``und`` with score 0. Of tied languages the first by name is given.
+    under a model that learned no language get ``und`` with score 0. Of tied languages the first by name is given, and a
+    sole language is given to every other text with score 1.
     """
     use_small_batches(docs.sparkSession)
     result = "struct<lang_pred: string, score: double, ambiguous: boolean>"

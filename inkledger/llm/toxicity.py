@@ -130,7 +130,9 @@ def train_toxicity_model(
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), np.inf if sizes[1] else -np.inf)
 
     grams, ratios = _log_count_ratios(shards, max_features)
-    weights = shards.mean(partial(_fit, grams, ratios, _COST * sizes.mean() / sizes), (len(grams) + 1,))
+    # Both labels count alike, and a shard's examples stand for those of all shards.
+    costs = _COST * shards.count * sizes.mean() / sizes
+    weights = shards.mean(partial(_fit, grams, ratios, costs), (len(grams) + 1,))
     return ToxicityModel(grams, weights[:-1], float(weights[-1]))
 
 

@@ -55,7 +55,7 @@ class DamagedArchive(ValueError):
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe=punctuation)))
 
 
 @contextmanager
