@@ -8,7 +8,7 @@ language, so a few wrong bits don't change the answer. A text about as near to a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import cycle
+from itertools import cycle, islice
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -50,29 +50,32 @@ def _grams(text: str) -> np.ndarray:
     return gram_ids(word_codes(text), _GRAM_LENGTHS, _HASH_BITS)
 
 
-def _passages(texts: list[str], labels: np.ndarray) -> Iterator[tuple[Example, int]]:
+def _passages(texts: list[str], labels: np.ndarray, max_chars: int) -> Iterator[tuple[Example, int]]:
     sizes = cycle(_PASSAGE_CHARS)
     for text, label in zip(texts, labels, strict=True):
-        codes, start = word_codes(text), 0
-        while start < len(codes) - 1:
-            end = start + next(sizes)
-            grams = gram_ids(codes[start : end + 1], _GRAM_LENGTHS, _HASH_BITS)
-            features, counts = np.unique(grams, return_counts=True)
-            yield (features, (counts * _scale(len(grams))).astype(np.float32)), label
-            start = end
-
-
-def _fit_bits(code: np.ndarray, texts: list[str], labels: np.ndarray) -> np.ndarray:
-    examples, languages = zip(*_passages(texts, labels), strict=True)
+        for codes in map(word_codes, islice(pieces(text), 0, None, len(text) // max_chars + 1)):
+            start = 0
+            while start < len(codes) - 1:
+                end = start + next(sizes)
+                grams = gram_ids(codes[start : end + 1], _GRAM_LENGTHS, _HASH_BITS)
+                features, counts = np.unique(grams, return_counts=True)
+                yield (features, (counts * _scale(len(grams))).astype(np.float32)), label
+                start = end
+
+
+def _fit_bits(code: np.ndarray, max_chars: int, texts: list[str], labels: np.ndarray) -> np.ndarray:
+    if not (passages := list(_passages(texts, labels, max_chars))):
+        return np.zeros(0)
+    examples, languages = zip(*passages, strict=True)
     languages = np.array(languages)
     # Every language counts alike, however few examples it has.
     costs = _COST * len(languages) / len(code) / np.bincount(languages)[languages]
     return fit_svm(examples, code[languages], costs, 1 << _HASH_BITS, _EPOCHS)
 
 
-def _right_bits(code: np.ndarray, weights: np.ndarray, texts: list[str], labels: np.ndarray) -> np.ndarray:
+def _right_bits(code: np.ndarray, weights: np.ndarray, max_chars: int, texts: list[str], labels: np.ndarray) -> np.ndarray:
     right = np.zeros(code.shape)
-    for (features, values), language in _passages(texts, labels):
+    for (features, values), language in _passages(texts, labels, max_chars):
         right[language] += code[language] * (values @ weights.take(features, axis=0)) > 0
     return right
 
@@ -110,12 +113,13 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, max_examples: int = 500, text: str = "text", lang: str = "lang"
+    docs: DataFrame, *, max_examples: int = 500, max_example_chars: int = 250_000, text: str = "text", lang: str = "lang"
 ) -> LanguageModel:
-    """Learn every language of the table from at most ``max_examples`` of its distinct whole texts, drawn by hash.
+    """Learn every language of the table from at most ``max_examples`` of its distinct texts, drawn by hash.
 
-    Rows without a language or without a letter teach nothing. No other column is read, and the order of rows plays no
-    part. The sample is drawn on hashes alone, so only its own texts are shuffled.
+    An example longer than ``max_example_chars`` gives about that many, from all over its text, so that it can't
+    outweigh the others. Rows without a language or without a letter teach nothing. No other column is read, and the
+    order of rows plays no part. The sample is drawn on hashes alone, so only its own texts are shuffled.
     """
     use_small_batches(docs.sparkSession)
     labelled = (
@@ -136,8 +140,8 @@ def train_language_model(
     sample = labelled.join(F.broadcast(drawn.select("draw")), "draw", "left_semi")
     examples = sample.withColumn("label", F.array_position(F.lit(list(languages)), F.col("lang")) - 1)
     shards = Shards.deal(examples, min(_SHARD_CHARS_PER_LANGUAGE * len(languages), _MOST_SHARD_CHARS))
-    weights = shards.mean(partial(_fit_bits, code), (1 << _HASH_BITS, code.shape[1]))
-    right = shards.mean(partial(_right_bits, code, weights), code.shape) + 1e-9
+    weights = shards.mean(partial(_fit_bits, code, max_example_chars), (1 << _HASH_BITS, code.shape[1]))
+    right = shards.mean(partial(_right_bits, code, weights, max_example_chars), code.shape) + 1e-9
     return LanguageModel(languages, code, right / right.sum(axis=1, keepdims=True), weights)
 
 

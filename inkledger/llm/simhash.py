@@ -4,8 +4,10 @@ Two fingerprints within ``radius`` bits have a variant halfway between them. So
 variants within half the radius, the variants are shuffled, and fingerprints that meet on one are linked.
 """
 
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import combinations, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,20 +20,33 @@ from inkledger.operators.joins import lookup
 from inkledger.session import shuffle_tasks
 
 _HASH_SEED = 42
-_SHINGLES_AT_ONCE = 65_535
+_BLANK = re.compile(rb"\s")
+# Few enough that 16 bits can count the shingles of a piece.
+_PIECE_BYTES = 1 << 16
 _HUBS_PER_TASK = 1_000_000
 _MOST_BROADCAST_ROWS = 1_000_000
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of the text, piece by piece, so that a very long text needs little more memory than itself."""
+    words, start, has_shingle = [], 0, False
+    while start < len(text):
+        blank = _BLANK.search(text, start + _PIECE_BYTES)
+        end = blank.end() if blank else len(text)
+        words, start = words[max(0, len(words) - width + 1) :] + text[start:end].lower().split(), end
+        has_shingle |= len(words) >= width
+        yield map(b" ".join, zip(*(words[shift:] for shift in range(width)), strict=False))
+    if words and not has_shingle:
+        yield [b" ".join(words)]
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted, strict=False)), repeat(_HASH_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    return int(np.packbits(2 * votes > count).view("<i8")[0])
 
 
 def simhash(text: str = "text", shingle_words: int = 3) -> Column:
