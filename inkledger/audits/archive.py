@@ -132,3 +132,43 @@ def verify_downloads(downloads: DataFrame) -> DataFrame:
     chosen = F.max_by(F.struct("download_id", "verdict", "size_bytes", "sha256"), preference)
     per_document = findings.groupBy("id").agg(F.count("*").alias("attempts"), chosen.alias("chosen"))
     return per_document.select("id", "attempts", "chosen.*")
+
+
+def verify_uploads(uploads: DataFrame, records: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Compare each key's uploads with the whole downloads of the signed ``records`` that have this key, by checksum.
+
+    ``state`` is the first that fits: ``unchecked`` if there is nothing to compare, ``intact`` if the last upload matches,
+    ``restorable`` if an earlier one does, and else ``damaged``. ``sound_upload_id`` names the last match, and ``id`` its
+    document. No file's bytes are shuffled, and uploads are never paired with all the documents of their key.
+    """
+    whole = verify_downloads(downloads).where(F.col("verdict") == "ok").select("id", "sha256")
+    keyed = records.where(is_signed()).select(record_key().alias("s3_id"), "id").distinct()
+    contents = checkpoint(
+        lookup(keyed, whole, "id", "inner")
+        .groupBy("s3_id", "sha256")
+        .agg(F.count("*").alias("documents"), F.min("id").alias("id"))
+    )
+    order = F.struct("modified_at", "upload_id")
+    per_key = (
+        lookup(uploads, contents, ["s3_id", "sha256"])
+        .groupBy("s3_id")
+        .agg(
+            F.max_by(F.struct("upload_id", "sha256"), order).alias("current"),
+            F.max_by(F.struct("upload_id", "id"), F.when(all_present("id"), order)).alias("sound"),
+        )
+        .join(contents.groupBy("s3_id").agg(F.sum("documents").alias("documents")), "s3_id", "left")
+    )
+    state = (
+        F.when(~all_present("documents", "current.sha256"), "unchecked")
+        .when(F.col("sound.upload_id") == F.col("current.upload_id"), "intact")
+        .when(all_present("sound"), "restorable")
+        .otherwise("damaged")
+    )
+    return per_key.select(
+        "s3_id",
+        F.col("current.upload_id").alias("current_upload_id"),
+        F.coalesce("documents", F.lit(0)).alias("document_count"),
+        F.col("sound.upload_id").alias("sound_upload_id"),
+        "sound.id",
+        state.alias("state"),
+    )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.audits import archive, batches, lookback, quality, responses, users
+from inkledger.audits import archive, batches, calls, lookback, quality, responses, users
 from inkledger.functions.times import parse_batch_time
-from inkledger.plans.documents import exportable_emails
+from inkledger.plans.documents import exportable_emails, pick_documents
 from inkledger.plans.users import SNAPSHOT_PARSERS
 from inkledger.runs import DUE_RUN, LAST_LANDED_RUN, Run
 from inkledger.sources.inputs import Inputs, Source
+from inkledger.sources.pages import search_records
 
 
 def _responses(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,6 +76,26 @@ def verify_downloads(spark: SparkSession, source: Source) -> DataFrame:
     return archive.verify_downloads(Inputs.of(spark, source)["document_files"])
 
 
+def verify_archive(spark: SparkSession, source: Source) -> DataFrame:
+    """Check the archive's uploads against the downloads by checksum, and find the upload that restores a damaged file."""
+    inputs = Inputs.of(spark, source)
+    records = search_records(inputs["search_pages"])
+    return archive.verify_uploads(inputs["archive_uploads"], records, inputs["document_files"])
+
+
+def download_plan(spark: SparkSession, source: Source, run: Run = DUE_RUN) -> DataFrame:
+    """Say which of the run's documents really need a download, since the archive holds most of them already."""
+    inputs = Inputs.of(spark, source)
+    emails = exportable_emails(inputs["user_snapshots"].where(F.col("dataloader") == LAST_LANDED_RUN.date))
+    manifest = pick_documents(search_records(inputs["search_pages"]), emails, run)
+    return calls.download_plan(manifest, inputs["archive_uploads"])
+
+
+def request_budget(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each organization's calls per hour against its limit of 500, and the calls that were wasted."""
+    return calls.request_budget(Inputs.of(spark, source)["service_calls"])
+
+
 def batch_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Count the documents of each batch that are new, carried over, back after a gap or gone."""
     return batches.overlap(Inputs.of(spark, source)["document_batches"])

@@ -16,6 +16,11 @@ from inkledger.sources.pages import SEARCH_LISTING, page_records, parse_pages
 ANY_LISTING = ("source", *SEARCH_LISTING)
 
 _SURROGATE_IN_KEY = r'\\u[dD][89a-fA-F](?:[^"\\]|\\.)*+"\s*:'
+# A JSON string, or else a whole number token with its first digit.
+_STRING_OR_NUMBER = (
+    r'("(?:[^"\\]++|\\.)*+")'
+    r"|(?<![\w.+-])-?(?=(\d))(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\w.+-])"
+)
 
 
 def all_responses(member_pages: DataFrame, search_pages: DataFrame) -> DataFrame:
@@ -88,8 +93,11 @@ def field_inventory(responses: DataFrame) -> DataFrame:
     # A variant can hold neither a repeated key nor one with half a surrogate pair. Such a record is its own shape.
     variant = F.when(~F.col("record").rlike(_SURROGATE_IN_KEY), F.try_parse_json("record"))
     shape = F.coalesce(F.schema_of_variant(variant), "record")
+    # Spark prints a record anew, and a number beyond a double's range as a string. Only its type matters here.
+    body = F.col("body")
+    tamed = F.when(body.rlike(r"\d[eE]\+?\d{2,}+[\s,}]|\d{200}"), F.regexp_replace(body, _STRING_OR_NUMBER, "$1$2"))
     shapes = checkpoint(
-        page_records(parse_pages(responses, TEXT), "source")
+        page_records(parse_pages(responses.withColumn("body", tamed.otherwise(body)), TEXT), "source")
         .groupBy("source", shape)
         .agg(F.count("*").alias("records"), F.any_value("record").alias("example"))
         .select("source", "records", "example")

@@ -6,15 +6,15 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from inkledger.catalog import named_queries
-from inkledger.functions.times import wall_clock
 from inkledger.plans import documents, repair, users
 from inkledger.plans.nightly import run_nightly
-from inkledger.plans.relational import load_database
+from inkledger.plans.relational import load_database, run_nightly_into, seed_database
 from inkledger.plans.takeover import create_tables, describe_tables
 from inkledger.runs import NIGHTLY_LOOKBACK_DAYS, Run, parse_load_date
 from inkledger.session import build_session
@@ -52,6 +52,13 @@ def _run(args: Namespace) -> Run:
     return Run.on(args.date, time=args.time, window_end=args.window_end, lookback_days=args.lookback_days)
 
 
+def _database(args: Namespace) -> Database:
+    if not args.url:
+        raise SystemExit("this job needs --url")
+    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
+    return Database(build_session(), args.url, properties, args.connections)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -68,10 +75,16 @@ def _list(args: Namespace) -> None:
 def _query(args: Namespace) -> None:
     """Run a named query. With --warehouse it reads that warehouse's data, which it never changes."""
     query = named_queries()[args.name]
-    if args.date and "run" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} takes no --date")
+    for option, parameter in {"date": "run", "publish_to": "into", "saved_model": "saved_model"}.items():
+        if getattr(args, option) and parameter not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} takes no --{option.replace('_', '-')}")
     inputs = _warehouse(args).overlay(_inputs(args)) if args.warehouse else _inputs(args)
-    result = query(inputs.spark, inputs, _run(args)) if args.date else query(inputs.spark, inputs)
+    options = {
+        "run": args.date and _run(args),
+        "into": args.publish_to and Warehouse(inputs.spark, args.publish_to),
+        "saved_model": args.saved_model,
+    }
+    result = query(inputs.spark, inputs, **{name: value for name, value in options.items() if value})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -79,8 +92,11 @@ def _query(args: Namespace) -> None:
 
 
 def _init(args: Namespace) -> None:
-    """Create the absent tables from the inputs' staged and stored rows."""
+    """Create the absent tables from the inputs' staged and stored rows; with --url, in that database."""
     inputs, warehouse = _inputs(args), _warehouse(args)
+    if args.url:
+        seed_database(_database(args), warehouse, inputs["stored_users"], inputs["stored_documents"])
+        return
     if args.buckets:
         warehouse.documents.bucket_by_id(args.buckets)
     create_tables(warehouse, inputs["staged_users"], inputs["stored_users"], inputs["stored_documents"])
@@ -88,8 +104,9 @@ def _init(args: Namespace) -> None:
 
 
 def _nightly(args: Namespace) -> None:
-    """Load users, then documents. After a stop, the same command continues where it stopped."""
-    run_nightly(_warehouse(args), _inputs(args), _run(args)).orderBy("entity", "outcome").show()
+    """Load users, then documents; with --url, into that database. After a stop, the same command continues."""
+    job = partial(run_nightly_into, _database(args)) if args.url else run_nightly
+    job(_warehouse(args), _inputs(args), _run(args)).orderBy("entity", "outcome").show()
 
 
 def _sync_users(args: Namespace) -> None:
@@ -115,8 +132,7 @@ def _load_batch(args: Namespace) -> None:
 def _replay_batches(args: Namespace) -> None:
     """Append the new documents of all landed batches, as if they were loaded day by day."""
     warehouse, run = _warehouse(args), _run(args)
-    replayed = documents.append_batches(warehouse, warehouse.batches.read(), wall_clock(run.time), f"replay-{run.date}")
-    _print_count(replayed.written, "documents added")
+    _print_count(documents.replay_batches(warehouse, warehouse.batches.read(), run), "documents added")
 
 
 def _replay_snapshots(args: Namespace) -> None:
@@ -142,9 +158,19 @@ def _refresh_resigned(args: Namespace) -> None:
 def _load_database(args: Namespace) -> None:
     """Load the current snapshot and one landed batch into a relational database."""
     warehouse, run = _warehouse(args), _run(args)
-    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    database = Database(warehouse.spark, args.url, properties, args.connections)
-    load_database(database, warehouse, warehouse.snapshots.read(), warehouse.batches.read(run.date), run)
+    load_database(_database(args), warehouse, warehouse.snapshots.read(), warehouse.batches.read(run.date), run)
+
+
+def _refresh_catalog(args: Namespace) -> None:
+    """Show the warehouse's current users, documents and landed batches under lasting names in the catalog."""
+    print("\n".join(_warehouse(args).refresh_catalog(args.database)))
+
+
+def _announce(args: Namespace) -> None:
+    """Tell the load streams that another tool has landed all files of one date."""
+    warehouse = _warehouse(args)
+    folder = warehouse.batches if args.name == "documents" else warehouse.snapshots
+    folder.arrivals.announce([_run(args).date])
 
 
 def _stream(args: Namespace) -> None:
@@ -211,6 +237,12 @@ def _run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback-days", type=int, default=NIGHTLY_LOOKBACK_DAYS, help="default: %(default)s")
 
 
+def _database_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--url", help="the JDBC address of the database that holds the tables")
+    parser.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as user and password")
+    parser.add_argument("--connections", type=int, default=8, help="how many tasks may connect at once")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="inkledger", description="Load, audit and report on members and signed documents.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -222,10 +254,10 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    init = command("init", _init, _warehouse_options, _input_options)
+    init = command("init", _init, _warehouse_options, _input_options, _database_options)
     init.add_argument("--buckets", type=int, help="bucket the document table by id, so that no load shuffles it")
 
-    command("nightly", _nightly, _warehouse_options, _input_options, _run_options)
+    command("nightly", _nightly, _warehouse_options, _input_options, _run_options, _database_options)
     command("sync-users", _sync_users, _warehouse_options, _input_options, _run_options)
     command("sync-documents", _sync_documents, _warehouse_options, _input_options, _run_options)
     command("load-batch", _load_batch, _warehouse_options, _run_options)
@@ -236,10 +268,13 @@ def _parser() -> ArgumentParser:
     backfill = command("backfill", _backfill, _warehouse_options, _input_options, _run_options)
     backfill.add_argument("--since", required=True, type=_load_date, help="the first load date to make up")
 
-    database = command("load-database", _load_database, _warehouse_options, _run_options)
-    database.add_argument("--url", required=True, help="the JDBC address")
-    database.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as user and password")
-    database.add_argument("--connections", type=int, default=8, help="how many tasks may connect at once")
+    command("load-database", _load_database, _warehouse_options, _run_options, _database_options)
+
+    catalog = command("refresh-catalog", _refresh_catalog, _warehouse_options)
+    catalog.add_argument("--database", default="inkledger", help="the catalog's database (default: %(default)s)")
+
+    announce = command("announce", _announce, _warehouse_options, _run_options)
+    announce.add_argument("name", choices=("documents", "users"))
 
     stream = command("stream", _stream, _warehouse_options, _input_options, _run_options)
     stream.add_argument("name", choices=STREAMS)
@@ -249,6 +284,8 @@ def _parser() -> ArgumentParser:
     _warehouse_options(query, required=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those that list prints")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
+    query.add_argument("--publish-to", help="the lasting warehouse for the query's register, summary or model")
+    query.add_argument("--saved-model", action="store_true", help="score with the model published there earlier")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
 
     command("list", _list)

@@ -1,34 +1,42 @@
 """Days on which an owner's activity suggests a broken extract or a misused account.
 
-Each day is measured against the owner's own habits in three ways. All three are log-likelihood ratios, in nats, and
-add up to the day's score:
-
-* volume: the day's part of the owner's month, against the part that this weekday usually has. Far too many signings
-  are a ``burst``, far too few a ``silence``;
-* hours: the times of day, against the owner's other days of the month (``odd_hours``);
+Every day from an owner's first signing on is measured against their habits: the eight weeks up to their last signing
+before that day. The habits therefore stand still during a silence, and a lasting break never becomes the norm. All
+scores are log-likelihood ratios, in nats, and add up to the day's score:
+
+* volume: the day's signings against those expected on its weekday. Far too many are a ``burst``, far too few a
+  ``silence``. Days without any count together, so even a rare signer's silence shows once it is long enough. The score
+  is divided by the owner's usual scatter, which bulk sends raise;
+* hours: the times of day (``odd_hours``);
 * addresses: logins from an address not seen before, weighed by how rarely the owner moves (``new_address``).
 
 A day on which all owners together have less than half of their usual signings is an ``outage``.
-
-Habits of signing are learned per month, so growth and newly listed owners don't count as unusual.
 """
 
+import math
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkledger.functions.times import pacific_wall_clock
+from inkledger.functions.times import epoch_seconds, pacific_wall_clock
 from inkledger.functions.values import all_present, empty_to_null, is_signed, parse_whole_number
+from inkledger.operators.ordering import rank_within
 from inkledger.session import checkpoint
 
+HABIT_WEEKS = 8
 BAND_HOURS = 4
 # An owner's habit starts from this many imagined hours, spread over the day like everybody's.
 PRIOR_HOURS = 10
+# Every weekday starts from this many imagined signings, so that a few real ones make no weekly pattern.
+PRIOR_SIGNINGS = 5
 # The chance that a login comes from a new address, before anything is known about the owner.
 NEW_ADDRESS_PRIOR = 0.05
-# Below one signing a day, a day without any says nothing and isn't scored.
-SILENCE_MIN_SIGNINGS = 28
 OUTAGE_SHARE = 0.5
+# A day is unusual if it is this many times less likely than a usual one. Few logins are seen, so less is asked of them.
+UNUSUAL_ODDS, UNUSUAL_ADDRESS_ODDS = 10_000, 20
 
+_HABIT_DAYS = 7 * HABIT_WEEKS
 _BANDS = [f"band_{band}" for band in range(24 // BAND_HOURS)]
 _PARTS = ["volume_score", "hours_score", "address_score"]
 
@@ -67,64 +75,102 @@ def _owner_days(signings: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(days: DataFrame) -> DataFrame:
-    """One row per covered day, for everybody together.
+def last_whole_day(feed: DataFrame) -> date | None:
+    """The Pacific day before that of the feed's last delivery. Later days may be silent only for lack of data."""
+    return feed.agg(pacific_wall_clock(epoch_seconds(F.max("received_at"))).cast("date") - 1).first()[0]
 
-    It has the day's ``signings``, the ``usual`` number for its weekday and that as ``usual_share`` of the month, and
-    each band's share of the month's hours as ``prior``.
+
+def _calendar(days: DataFrame, last_day: date | None) -> DataFrame:
+    """One row per covered day, for everybody together, learned from the weeks before it.
+
+    It has the day's ``signings``, the ``usual`` number for its weekday, that as a ``weight`` around 1, the running sum
+    of the weights as ``clock``, and each band's share of the hours as ``prior``.
     """
     everybody = days.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("signings", *_BANDS)))
-    covered = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
-    month, weekday = Window.partitionBy("month"), Window.partitionBy("month", F.dayofweek("day"))
-    hours = [F.sum(band).over(month) + 1 for band in _BANDS]
+    end = F.coalesce(F.lit(last_day), F.max("day"))
+    span = days.agg(F.sequence(F.min("day"), F.greatest(F.max("day"), end)).alias("days"), end.alias("last_day"))
+    in_order, same_weekday = Window.orderBy("day"), Window.partitionBy(F.dayofweek("day")).orderBy("day")
+    hours = [F.coalesce(F.sum(band).over(in_order.rowsBetween(-_HABIT_DAYS, -1)), F.lit(0)) + 1 for band in _BANDS]
+    # A median of three or more is not dragged down by a day on which the extract failed.
+    weeks_before = same_weekday.rowsBetween(-HABIT_WEEKS, -1)
+    median = F.when(F.count("*").over(weeks_before) >= 3, F.percentile("signings", 0.5).over(weeks_before))
+    level = F.col("usual") + PRIOR_SIGNINGS
     return (
-        covered.join(everybody, "day", "left")
+        span.select(F.explode("days").alias("day"), "last_day")
+        .join(everybody, "day", "left")
         .fillna(0)
-        .withColumn("month", F.trunc("day", "month"))
-        # The median is not dragged down by a day on which the extract failed.
-        .withColumn("usual", F.median("signings").over(weekday) + 0.5)
-        .withColumn("usual_share", F.col("usual") / F.sum("usual").over(month))
+        .withColumn("usual", median + 0.5)
+        .withColumn("weight", F.coalesce(level / F.avg(level).over(in_order.rowsBetween(-6, 0)), F.lit(1.0)))
+        .withColumn("clock", F.sum("weight").over(in_order))
+        .withColumn("clock_before_habit", F.lag("clock", _HABIT_DAYS, 0.0).over(in_order))
         .withColumn("prior", F.array(*(band / sum(hours) for band in hours)))
-        .drop("month", *_BANDS)
+        .drop(*_BANDS)
     )
 
 
 def _score_outages(calendar: DataFrame) -> DataFrame:
     count, usual = F.col("signings"), F.col("usual")
     shortfall = (usual - count + _surprise(count, usual)).alias("volume_score")
-    outages = calendar.where((usual > 1) & (count < usual * OUTAGE_SHARE))
+    outages = calendar.where((usual > 1) & (count < usual * OUTAGE_SHARE) & (F.col("day") <= F.col("last_day")))
     return outages.select("day", "signings", usual.alias("expected_signings"), shortfall)
 
 
-def _score_signings(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    months = days.groupBy("owner_id", F.trunc("day", "month").alias("month")).agg(
-        F.sum("signings").alias("total"),
-        F.array(*(F.sum(name) for name in _BANDS)).alias("habit"),
-        # At most 31 entries.
-        F.map_from_entries(F.collect_list(F.struct("day", F.struct("signings", *_BANDS)))).alias("by_day"),
+def _with_habits(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each owner's days from the first signing on, silent ones included, with the ``habit`` that held before them."""
+    # The windows see at most one row per owner and calendar day.
+    owner = Window.partitionBy("owner_id").orderBy(F.unix_date("day"))
+    recent = owner.rangeBetween(1 - _HABIT_DAYS, 0)
+    count, clock = F.col("signings"), F.col("clock")
+    total = F.sum(count).over(recent)
+    exposure = clock - F.greatest("clock_before_habit", F.first(clock - F.col("weight")).over(owner))
+    known_days = F.least(F.datediff("day", F.first("day").over(owner)) + 1, F.lit(_HABIT_DAYS))
+    # Pearson's statistic per day. One imagined bulk send in it keeps a short history from looking steady.
+    misfit = F.sum(count * count / F.col("weight")).over(recent) * exposure / total - total + F.avg(count).over(recent)
+    habit = F.struct(
+        total.alias("total"),
+        exposure.alias("exposure"),
+        F.greatest(misfit / known_days, F.lit(1.0)).alias("scatter"),
+        F.array(*(F.sum(band).over(recent) for band in _BANDS)).alias("hours"),
+        clock,
     )
-    every_day = F.sequence("month", F.last_day("month"))
-    scored_days = F.when(F.col("total") >= SILENCE_MIN_SIGNINGS, every_day).otherwise(F.map_keys("by_day"))
-    observed = (
-        months.withColumn("day", F.explode(scored_days))
-        .withColumn("counts", F.try_element_at("by_day", "day"))
-        .select("owner_id", "day", "total", "habit", "counts.*")
-        .fillna(0)
-        .join(F.broadcast(calendar.select("day", "usual_share", "prior")), "day")
+    quiet_until = F.least(F.lead("day").over(owner) - 1, "last_day")
+    active = F.col("day") == F.col("signed_on")
+    return (
+        days.join(calendar, "day")
+        .withColumns({"habit": habit, "until": F.greatest("day", quiet_until), "signed_on": F.col("day")})
+        .withColumn("earlier_habit", F.lag("habit").over(owner))
+        .withColumn("day", F.explode(F.sequence("signed_on", "until")))
+        .select(
+            "owner_id",
+            "day",
+            *(F.when(active, F.col(name)).otherwise(0).alias(name) for name in ("signings", *_BANDS)),
+            F.when(active, F.col("earlier_habit")).otherwise(F.col("habit")).alias("habit"),
+        )
     )
 
-    count, total = F.col("signings"), F.col("total")
-    expected = total * F.col("usual_share")
-    volume = _surprise(count, expected) + _surprise(total - count, total - expected)
+
+def _score_signings(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    calendar = F.broadcast(calendar.drop("signings"))
+    count, weight, total, exposure = map(F.col, ("signings", "weight", "habit.total", "habit.exposure"))
+    common_rate = (total + count) / (exposure + weight)
+    change = _surprise(count, common_rate * weight) + _surprise(total, common_rate * exposure)
+    silence = total * F.log1p((F.col("clock") - F.col("habit.clock")) / exposure)
     today = [F.col(name) for name in _BANDS]
-    other_hours = sum(F.col("habit")[index] for index in range(len(_BANDS))) - sum(today)
-    scaled = observed.withColumn("scale", sum(today) / (other_hours + PRIOR_HOURS))
-    hours = sum(
-        _surprise(band, (F.col("habit")[index] - band + F.col("prior")[index] * PRIOR_HOURS) * F.col("scale"))
-        for index, band in enumerate(today)
+    usual = [F.col("habit.hours")[index] + F.col("prior")[index] * PRIOR_HOURS for index in range(len(_BANDS))]
+    hours = sum(_surprise(band, share * F.col("scale")) for band, share in zip(today, usual, strict=True))
+    return (
+        _with_habits(days, calendar)
+        .join(calendar, "day")
+        .withColumn("scale", sum(today) / sum(usual))
+        .select(
+            "owner_id",
+            "day",
+            "signings",
+            (total * weight / exposure).alias("expected_signings"),
+            (F.when(count > 0, change).otherwise(silence) / F.col("habit.scatter")).alias("volume_score"),
+            hours.alias("hours_score"),
+        )
     )
-    scores = expected.alias("expected_signings"), volume.alias("volume_score"), hours.alias("hours_score")
-    return scaled.select("owner_id", "day", "signings", *scores)
 
 
 def _score_logins(seen: DataFrame) -> DataFrame:
@@ -145,13 +191,13 @@ def _score_logins(seen: DataFrame) -> DataFrame:
     )
 
 
-def score_days(signings: DataFrame, seen_logins: DataFrame) -> DataFrame:
+def score_days(signings: DataFrame, seen_logins: DataFrame, last_day: date | None = None) -> DataFrame:
     """One row per owner and Pacific day with its ``score``, the parts of that, and the largest part as ``reason``.
 
-    An outage has a row without an owner.
+    Silent days are scored up to ``last_day``, by default that of the last signing. An outage has a row without an owner.
     """
     days = checkpoint(_owner_days(signings))
-    calendar = checkpoint(_calendar(days))
+    calendar = checkpoint(_calendar(days, last_day))
     largest, too_few = F.greatest(*_PARTS), F.col("signings") < F.col("expected_signings")
     reason = (
         F.when(F.col("owner_id").isNull(), "outage")
@@ -168,9 +214,9 @@ def score_days(signings: DataFrame, seen_logins: DataFrame) -> DataFrame:
     )
 
 
-def most_unusual(scores: DataFrame, places: int = 25) -> DataFrame:
-    """Each reason's days with the highest scores, with their ``place`` from 1, so that no reason crowds out another."""
-    # Spark applies the limit in every task before the shuffle, so a reason's days never meet in one place.
-    ranking = Window.partitionBy("reason").orderBy(F.desc("score"), "owner_id", "day")
-    ranked = scores.select("reason", F.row_number().over(ranking).alias("place"), *scores.drop("reason").columns)
-    return ranked.where(F.col("place") <= places)
+def unusual_days(scores: DataFrame) -> DataFrame:
+    """Every day whose score meets the odds for its reason, with its ``place`` among that reason's days, from 1."""
+    is_address = F.col("reason") == "new_address"
+    bar = F.when(is_address, math.log(UNUSUAL_ADDRESS_ODDS)).otherwise(math.log(UNUSUAL_ODDS))
+    ranked = rank_within(scores.where(F.col("score") >= bar), "reason", [F.desc("score"), "owner_id", "day"])
+    return ranked.select("reason", (F.col("rank") + 1).alias("place"), *scores.drop("reason").columns)

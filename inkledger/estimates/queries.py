@@ -1,4 +1,7 @@
-"""The estimates as named queries over a folder of input tables. Summaries and models go to a new warehouse."""
+"""The estimates as named queries over a folder of input tables.
+
+Summaries and models replace those in the warehouse ``into``. Without one, they go to a new warehouse.
+"""
 
 from datetime import timedelta
 
@@ -17,10 +20,11 @@ VOLUME_TRAINING_WEEKS = 12
 SIGNING_TEST_DAYS = 10
 
 
-def approx_weekly_distinct(spark: SparkSession, source: Source) -> DataFrame:
+def approx_weekly_distinct(spark: SparkSession, source: Source, *, into: Warehouse | None = None) -> DataFrame:
     """Keep a small sketch per day, and estimate distinct documents and owners per day and week from those."""
-    feed = Inputs.of(spark, source)["document_feed"]
-    return sketches.weekly_distinct(sketches.keep_daily_sketches(Warehouse.fresh(spark), feed))
+    warehouse = Warehouse.or_fresh(spark, into)
+    changes = sketches.unsketched_changes(warehouse, Inputs.of(spark, source)["document_feed"])
+    return sketches.weekly_distinct(sketches.keep_daily_sketches(warehouse, changes))
 
 
 def approx_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,42 +37,48 @@ def approx_heavy_owners(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.heavy_owners(Inputs.of(spark, source)["document_feed"])
 
 
-def approx_already_loaded(spark: SparkSession, source: Source) -> DataFrame:
+def approx_already_loaded(spark: SparkSession, source: Source, *, into: Warehouse | None = None) -> DataFrame:
     """Publish a Bloom filter of the stored ids, and screen the feed's ids against it: false means certainly new."""
     inputs = Inputs.of(spark, source)
-    bloom = Warehouse.fresh(spark).publish("stored_id_filter", build_filter(inputs["stored_documents"], "id"))
+    bloom = Warehouse.or_fresh(spark, into).publish("stored_id_filter", build_filter(inputs["stored_documents"], "id"))
     incoming = inputs["document_feed"].select("id").where(all_present("id")).distinct()
     return probe_filter(incoming, "id", bloom, "maybe_stored")
 
 
-def forecast_owner_volume(spark: SparkSession, source: Source, run: Run = LAST_MERGED_RUN) -> DataFrame:
+def forecast_owner_volume(
+    spark: SparkSession, source: Source, run: Run = LAST_MERGED_RUN, *, into: Warehouse | None = None
+) -> DataFrame:
     """Publish each owner's trend and weekday levels of the last twelve whole weeks, and forecast the run's week."""
     today = parse_load_date(run.date).date()
     monday = today - timedelta(days=today.weekday())
     documents = Inputs.of(spark, source)["stored_documents"]
     models = forecast.fit_volume(documents, monday - timedelta(weeks=VOLUME_TRAINING_WEEKS), VOLUME_TRAINING_WEEKS)
-    return forecast.forecast_volume(Warehouse.fresh(spark).publish("owner_volume_models", models), monday)
+    return forecast.forecast_volume(Warehouse.or_fresh(spark, into).publish("owner_volume_models", models), monday)
 
 
-def predict_signing(spark: SparkSession, source: Source, run: Run = DUE_RUN) -> DataFrame:
+def predict_signing(
+    spark: SparkSession, source: Source, run: Run = DUE_RUN, *, into: Warehouse | None = None, saved_model: bool = False
+) -> DataFrame:
     """Publish a model of signing within seven days, and score the documents opened after those that trained it.
 
     Of the documents whose seven days were over before the run's date, the last ten days are held out. The model's
-    error on them is published too.
+    error on them is published too. With ``saved_model``, the model in the warehouse is used instead of a new one.
     """
     test_end = run.window_end // DAY * DAY - signing.SIGNING_HORIZON
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.or_fresh(spark, into)
     documents = checkpoint(signing.opened_documents(Inputs.of(spark, source)["document_feed"]))
     in_training = F.col("opened") < test_end - SIGNING_TEST_DAYS * DAY
-    model = warehouse.publish("signing_model", signing.fit_model(documents.where(in_training)))
-    scored = signing.score(documents.where(~in_training), model)
+    if not saved_model:
+        warehouse.publish("signing_model", signing.fit_model(documents.where(in_training)))
+    scored = signing.score(documents.where(~in_training), warehouse.published("signing_model"))
     warehouse.publish("signing_model_error", signing.evaluate(scored.where(F.col("opened") < test_end)))
     return scored.select("id", "opened", "probability")
 
 
-def unusual_owner_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every owner's days against their usual volume, hours and login addresses; rank 25 days per reason."""
+def unusual_owner_activity(spark: SparkSession, source: Source, *, into: Warehouse | None = None) -> DataFrame:
+    """Score every owner's days against their earlier volume, hours and login addresses, and rank all unusual ones."""
     inputs = Inputs.of(spark, source)
     signings = activity.signing_times(inputs["stored_documents"], inputs["document_feed"])
-    scores = activity.score_days(signings, activity.logins(inputs["user_snapshots"]))
-    return activity.most_unusual(Warehouse.fresh(spark).publish("owner_day_scores", scores))
+    logins, last_day = activity.logins(inputs["user_snapshots"]), activity.last_whole_day(inputs["document_feed"])
+    scores = activity.score_days(signings, logins, last_day)
+    return activity.unusual_days(Warehouse.or_fresh(spark, into).publish("owner_day_scores", scores))

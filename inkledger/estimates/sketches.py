@@ -22,6 +22,8 @@ HLL_LOG_REGISTERS = 14
 KLL_SIZE = 8192
 MERGE_LANES = 256
 
+_SKETCH_TABLE = "daily_distinct_sketches"
+
 
 def _lane() -> Column:
     return (F.spark_partition_id() % MERGE_LANES).alias("lane")
@@ -43,12 +45,18 @@ def daily_distinct_sketches(feed: DataFrame) -> DataFrame:
     )
 
 
+def unsketched_changes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """The feed from the last date that has a sketch, which may have been unfinished. The scan skips earlier ones."""
+    last = warehouse.table(_SKETCH_TABLE, DAILY_SKETCHES).read().agg(F.max("received_on")).first()[0]
+    return feed.where(F.col("received_at") >= F.lit(last).cast("timestamp_ntz")) if last else feed
+
+
 def keep_daily_sketches(warehouse: Warehouse, new_changes: DataFrame) -> DataFrame:
     """Add the sketches of these feed rows to those that the warehouse holds, and return them all.
 
     Sketches of one date merge as a union, so it does no harm to add a date in parts, or the same rows again.
     """
-    table = warehouse.table("daily_distinct_sketches", DAILY_SKETCHES)
+    table = warehouse.table(_SKETCH_TABLE, DAILY_SKETCHES)
     table.append(daily_distinct_sketches(new_changes))
     return table.read()
 

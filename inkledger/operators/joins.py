@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkledger.functions.values import all_present
-from inkledger.session import shuffle_tasks
+from inkledger.session import checkpoint, shuffle_tasks
 
 _SAMPLE_FRACTION = 0.01
 _SMALL_GROUP_ROWS = 10_000
-_MOST_HOT_KEYS = 100
+MOST_BITMAP_WORDS = 1_000_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -19,10 +19,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     They come from a sample and only choose a plan; no result depends on them.
     """
     sizes, size = rows.select(key).sample(_SAMPLE_FRACTION, seed=1).groupBy(key).count(), F.col("count")
-    largest = sizes.where(size > _SMALL_GROUP_ROWS * _SAMPLE_FRACTION).orderBy(size.desc()).take(_MOST_HOT_KEYS)
+    # Fewer keys than tasks can be above the even share, so this limit leaves none out.
+    tasks = shuffle_tasks(rows.sparkSession)
+    largest = sizes.where(size > _SMALL_GROUP_ROWS * _SAMPLE_FRACTION).orderBy(size.desc()).take(tasks)
     if not largest:
         return []
-    even_share = sizes.agg(F.sum(size)).first()[0] / shuffle_tasks(rows.sparkSession)
+    even_share = sizes.agg(F.sum(size)).first()[0] / tasks
     return [value for value, count in largest if count > even_share]
 
 
@@ -81,3 +83,17 @@ def flag_listed(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> D
     """Add the boolean ``flag``: whether ``column`` occurs in the one-column list, which must hold no repeats."""
     marked = listed.toDF(column).withColumn(flag, F.lit(True))
     return lookup(rows, marked, column).withColumn(flag, F.col(flag).isNotNull())
+
+
+def screen(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Before a join, drop without a shuffle the wide rows whose whole-number ``column`` isn't that of a wanted row.
+
+    The wanted numbers are packed into a bitmap, 64 neighbours to a word, which is broadcast if it measures small. If
+    it doesn't, all rows come back and the join has to drop them.
+    """
+    word = F.shiftright(column, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(63).cast("int"))
+    bitmap = checkpoint(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    if bitmap.count() > MOST_BITMAP_WORDS:
+        return rows
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")

@@ -2,28 +2,28 @@
 
 Each query writes to a new warehouse in the session's shared folder, which continues from the folder's
 ``stored_users`` and ``stored_documents``. The inputs are never changed. Use the jobs themselves, or the command line,
-to load a lasting warehouse or other dates.
+to load a lasting warehouse or other dates. Queries that only publish take a lasting warehouse as ``into``.
 """
 
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.audits.batches import summarize_dates
-from inkledger.functions.times import wall_clock
 from inkledger.operators.joins import flag_listed, lookup
 from inkledger.plans import documents, repair, users
 from inkledger.plans.drill import drill_restart
 from inkledger.plans.nightly import run_nightly
-from inkledger.plans.relational import load_database, seed_database
+from inkledger.plans.relational import load_database, run_nightly_into, seed_database
 from inkledger.plans.responses import read_search_results
 from inkledger.plans.takeover import create_tables, describe_tables
-from inkledger.runs import CATCH_UP_RUN, DUE_RUN, LAST_LANDED_RUN
+from inkledger.runs import CATCH_UP_RUN, DUE_RUN, LAST_LANDED_RUN, Run
 from inkledger.session import checkpoint
 from inkledger.sources.batches import Layout
-from inkledger.sources.database import DOCUMENT_TABLE, USER_TABLE, Database, embedded_database
+from inkledger.sources.database import DOCUMENT_TABLE, STAGING_TABLE, USER_TABLE, Database, embedded_database
 from inkledger.sources.inputs import Inputs, Source
 from inkledger.sources.pages import search_records
 from inkledger.warehouse import Warehouse, trial_run
@@ -43,6 +43,18 @@ def _with_owner(stored: DataFrame, owners: DataFrame, *columns: str) -> DataFram
     return lookup(stored, owners.select([F.col(name).alias(f"owner_{name}") for name in ("id", *columns)]), "owner_id")
 
 
+def _database(spark: SparkSession) -> AbstractContextManager[Database]:
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    return nullcontext(Database(spark, url)) if url else embedded_database(spark)
+
+
+def _rows_by_date(spark: SparkSession, name: str) -> DataFrame:
+    table = spark.table(name)
+    date = F.col("dataloader") if "dataloader" in table.columns else F.lit(None).cast("string")
+    groups = table.groupBy(F.lit(name.partition(".")[2]).alias("table_name"), date.alias("dataloader"))
+    return groups.agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
+
+
 def extract_users(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten the member listing, flag the members whose documents are exported, and land the CSV snapshot."""
     inputs = Inputs.of(spark, source)
@@ -91,7 +103,7 @@ def archive_document_files(spark: SparkSession, source: Source) -> DataFrame:
     inputs, warehouse = Inputs.of(spark, source), Warehouse.fresh(spark)
     manifest = documents.pick_documents(search_records(inputs["search_pages"]), _exportable(inputs), DUE_RUN)
     archived = documents.archive_files(warehouse, manifest, inputs["document_files"], DUE_RUN.date, read_back=True)
-    return archived.written.drop("modified_at")
+    return archived.written.drop("modified_at", "path")
 
 
 def load_document_batch(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,8 +125,7 @@ def sync_documents(spark: SparkSession, source: Source) -> DataFrame:
 def replay_document_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Catch the document table up with all landed batches at once, and return the documents that this adds."""
     inputs, warehouse = trial_run(spark, source)
-    added = wall_clock(CATCH_UP_RUN.time)
-    return documents.append_batches(warehouse, inputs["document_batches"], added, "replay").written
+    return documents.replay_batches(warehouse, inputs["document_batches"], CATCH_UP_RUN)
 
 
 def daily_run(spark: SparkSession, source: Source) -> DataFrame:
@@ -145,15 +156,57 @@ def load_relational_database(spark: SparkSession, source: Source) -> DataFrame:
     The database is the one that the setting ``spark.inkledger.jdbc.url`` names. Without it, an embedded one is used,
     which only a session in local mode can reach.
     """
-    inputs = Inputs.of(spark, source)
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
-        seed_database(database, inputs["stored_users"], inputs["stored_documents"])
+    inputs, warehouse = Inputs.of(spark, source), Warehouse.fresh(spark)
+    with _database(spark) as database:
+        seed_database(database, warehouse, inputs["stored_users"], inputs["stored_documents"])
         snapshot, batch = _last_landed(inputs["user_snapshots"]), _last_landed(inputs["document_batches"])
-        load_database(database, Warehouse.fresh(spark), snapshot, batch, LAST_LANDED_RUN)
+        load_database(database, warehouse, snapshot, batch, LAST_LANDED_RUN)
         return checkpoint(_with_owner(database.read(DOCUMENT_TABLE), database.read(USER_TABLE), "email"))
 
 
+def nightly_database_run(spark: SparkSession, source: Source, run: Run = DUE_RUN) -> DataFrame:
+    """Run the nightly load into a database, and return its users with their outcome and their documents' counts.
+
+    The database is chosen as for ``load_relational_database``.
+    """
+    inputs, warehouse = Inputs.of(spark, source), Warehouse.fresh(spark)
+    with _database(spark) as database:
+        seed_database(database, warehouse, inputs["stored_users"], inputs["stored_documents"])
+        before = {table: checkpoint(database.read(table).select("id")) for table in (USER_TABLE, DOCUMENT_TABLE)}
+        run_nightly_into(database, warehouse, inputs, run)
+        people, signed = (flag_listed(database.read(table), "id", ids, "known") for table, ids in before.items())
+        owned = signed.groupBy(F.col("owner_id").alias("id")).agg(
+            F.count("*").alias("document_count"),
+            F.count_if(~F.col("known")).alias("new_documents"),
+            F.max("updated").alias("last_signed_at"),
+        )
+        outcome = F.when(~F.col("known"), "inserted").when(F.col("staged"), "updated").otherwise("kept")
+        people = flag_listed(people, "id", database.read(STAGING_TABLE).select("id"), "staged")
+        described = people.withColumn("outcome", outcome).drop("known", "staged").join(owned, "id", "left")
+        return checkpoint(described.fillna({"document_count": 0, "new_documents": 0}))
+
+
+def refresh_warehouse_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """Register a warehouse in the catalog, load one more date, refresh it, and count what the same names show.
+
+    The trial warehouse gets a catalog database of its own. For a lasting one, use ``Warehouse.refresh_catalog``.
+    """
+    inputs, warehouse, database = Inputs.of(spark, source), Warehouse.fresh(spark), f"trial_{uuid4().hex}"
+
+    def refresh(number: int) -> DataFrame:
+        counts = reduce(DataFrame.union, (_rows_by_date(spark, name) for name in warehouse.refresh_catalog(database)))
+        return checkpoint(counts.select(F.lit(number).alias("refresh"), "*"))
+
+    warehouse.users.replace(inputs["stored_users"])
+    warehouse.documents.replace(inputs["stored_documents"])
+    warehouse.batches.land(inputs["document_batches"].where(F.col("dataloader") != LAST_LANDED_RUN.date))
+    first = refresh(1)
+    warehouse.batches.replace(_last_landed(inputs["document_batches"]), LAST_LANDED_RUN.date)
+    documents.load_batch(warehouse, LAST_LANDED_RUN)
+    users.merge_users(warehouse, inputs["staged_users"], "staged")
+    return first.union(refresh(2))
+
+
 def catalog_batch_partitions(spark: SparkSession, source: Source) -> DataFrame:
     """Register the dated JSON folders as one table, pick up the newest date, and list what each partition holds."""
     batches, folder = Inputs.of(spark, source)["document_batches"], Warehouse.fresh(spark).batches
@@ -180,12 +233,12 @@ def refresh_resigned_documents(spark: SparkSession, source: Source) -> DataFrame
     return flag_listed(warehouse.documents.read(), "id", changed.select("id"), "refreshed")
 
 
-def release_orphan_documents(spark: SparkSession, source: Source) -> DataFrame:
+def release_orphan_documents(spark: SparkSession, source: Source, *, into: Warehouse | None = None) -> DataFrame:
     """Follow the documents held back for an unknown owner, and release those whose owner has arrived."""
     inputs, warehouse = trial_run(spark, source)
-    return repair.release_orphans(warehouse, inputs["document_batches"], inputs["user_snapshots"])
+    return repair.release_orphans(warehouse, inputs["document_batches"], inputs["user_snapshots"], into)
 
 
-def compact_document_batches(spark: SparkSession, source: Source) -> DataFrame:
+def compact_document_batches(spark: SparkSession, source: Source, *, into: Warehouse | None = None) -> DataFrame:
     """Compact the overlapping batches into a table that holds each record once."""
-    return repair.compact_batches(Warehouse.fresh(spark), Inputs.of(spark, source)["document_batches"])
+    return repair.compact_batches(Warehouse.or_fresh(spark, into), Inputs.of(spark, source)["document_batches"])

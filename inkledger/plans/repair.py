@@ -81,11 +81,13 @@ def refresh_resigned(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return changed
 
 
-def release_orphans(warehouse: Warehouse, batches: DataFrame, snapshots: DataFrame) -> DataFrame:
+def release_orphans(
+    warehouse: Warehouse, batches: DataFrame, snapshots: DataFrame, into: Warehouse | None = None
+) -> DataFrame:
     """Sort the batch rows that were held back for an unknown owner by whether a snapshot has brought that owner.
 
-    The rows are published as ``released_documents`` and ``held_documents``. Returns one row per document and owner,
-    with the dates from and until which it was held.
+    The rows are published as ``released_documents`` and ``held_documents``, here or ``into`` another warehouse.
+    Returns one row per document and owner, with the dates from and until which it was held.
     """
     owned = batches.where(all_present("id", "owner_id"))
     hot_ids, hot_owners = hot_keys(owned, "id"), hot_keys(owned, "owner_id")
@@ -99,8 +101,9 @@ def release_orphans(warehouse: Warehouse, batches: DataFrame, snapshots: DataFra
     )
     rows = checkpoint(lookup(orphans, arrivals, "owner_id", hot=hot_owners))
     arrived = F.col("owner_arrived_on").isNotNull()
-    warehouse.publish("released_documents", rows.where(arrived))
-    warehouse.publish("held_documents", rows.where(~arrived).drop("owner_arrived_on"))
+    target = into or warehouse
+    target.publish("released_documents", rows.where(arrived))
+    target.publish("held_documents", rows.where(~arrived).drop("owner_arrived_on"))
     return (
         rows.groupBy("id", "owner_id", "owner_arrived_on")
         .agg(F.min(load_date(F.col("dataloader"))).alias("held_since"))

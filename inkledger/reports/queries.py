@@ -1,4 +1,7 @@
-"""The reports as named queries over a folder of input tables. What they publish goes to a new warehouse."""
+"""The reports as named queries over a folder of input tables.
+
+What they publish replaces the earlier version in the warehouse ``into``. Without one, it goes to a new warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +16,11 @@ def document_times_to_utc(spark: SparkSession, source: Source) -> DataFrame:
     return documents.times_in_utc(Inputs.of(spark, source)["stored_documents"])
 
 
-def contract_register(spark: SparkSession, source: Source) -> DataFrame:
+def contract_register(spark: SparkSession, source: Source, *, into: Warehouse | None = None) -> DataFrame:
     """Publish the register of all signed documents with their owner and file, in one folder per month."""
     inputs = Inputs.of(spark, source)
     register = documents.register(inputs["stored_documents"], inputs["stored_users"], inputs["archive_objects"])
-    return Warehouse.fresh(spark).publish("contract_register", register, partition_by="signed_month")
+    return Warehouse.or_fresh(spark, into).publish("contract_register", register, partition_by="signed_month")
 
 
 def monthly_signing_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,10 +45,10 @@ def archive_usage(spark: SparkSession, source: Source) -> DataFrame:
     return documents.archive_usage(Inputs.of(spark, source)["archive_objects"])
 
 
-def page_signed_documents(spark: SparkSession, source: Source) -> DataFrame:
+def page_signed_documents(spark: SparkSession, source: Source, *, into: Warehouse | None = None) -> DataFrame:
     """List every owner's signed documents in pages of 30, and publish each page as a line of JSON."""
     listing = feed.signed_listing(Inputs.of(spark, source)["document_feed"])
-    Warehouse.fresh(spark).publish("signed_pages", feed.listing_envelopes(listing), file_format="json")
+    Warehouse.or_fresh(spark, into).publish("signed_pages", feed.listing_envelopes(listing), file_format="json")
     return listing.select("id", "owner", "changed", "page", "position", "total_pages")
 
 
@@ -59,9 +62,10 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     return feed.status_transitions(Inputs.of(spark, source)["document_feed"])
 
 
-def user_history(spark: SparkSession, source: Source) -> DataFrame:
+def user_history(spark: SparkSession, source: Source, *, into: Warehouse | None = None) -> DataFrame:
     """Publish each user's versions of email, status, rights and subscription, with their dates of validity."""
-    return Warehouse.fresh(spark).publish("user_history", users.history(Inputs.of(spark, source)["user_snapshots"]))
+    versions = users.history(Inputs.of(spark, source)["user_snapshots"])
+    return Warehouse.or_fresh(spark, into).publish("user_history", versions)
 
 
 def snapshot_daily_changes(spark: SparkSession, source: Source) -> DataFrame:

@@ -95,6 +95,22 @@ INPUTS = {
     "user_snapshots": SNAPSHOT,
     "document_batches": BATCH,
     "archive_objects": struct(s3_id=TEXT, size_bytes=BIGINT, modified_at=WALL_CLOCK, content_type=TEXT),
+    "archive_uploads": struct(
+        upload_id=BIGINT, s3_id=TEXT, size_bytes=BIGINT, modified_at=WALL_CLOCK, content_type=TEXT, sha256=TEXT
+    ),
+    "service_calls": struct(
+        call_id=BIGINT,
+        organization_id=TEXT,
+        called_at=WALL_CLOCK,
+        endpoint=TEXT,
+        page=INT,
+        searched_email=TEXT,
+        document_id=TEXT,
+        document_updated=BIGINT,
+        http_status=INT,
+        rate_remaining=TEXT,
+        rate_reset=TEXT,
+    ),
     "staged_users": USER,
     "stored_users": USER,
     "stored_documents": DOCUMENT,

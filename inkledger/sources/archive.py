@@ -21,25 +21,26 @@ from inkledger.session import shuffle_tasks
 from inkledger.sources.folders import full_uri
 
 CONTENT_TYPE = "application/pdf"
-RECEIPT = struct(s3_id=TEXT, id=TEXT, size_bytes=BIGINT, sha256=TEXT, modified_at=WALL_CLOCK)
+RECEIPT = struct(s3_id=TEXT, id=TEXT, size_bytes=BIGINT, sha256=TEXT, modified_at=WALL_CLOCK, path=TEXT)
 
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _REQUESTS_IN_FLIGHT = 16
-_MAX_NAME_BYTES = 255
+# What file systems allow for one name, and object stores for a whole key.
+_MAX_NAME_BYTES, _MAX_OBJECT_KEY_BYTES = 255, 1024
 
 # This module's code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def relative_path(key: str) -> str:
-    """Where a key's file lies below the archive root: at the key itself, as far as a file system allows.
+def relative_path(key: str, max_name_bytes: int = _MAX_NAME_BYTES) -> str:
+    """Where a key's file lies below the archive root: at the key itself, as far as the store allows.
 
     Owners come from the service unchecked. A part of the key that can't be a file name, or that would lead out of
-    the root, is replaced by a percent sign and its SHA-256.
+    the root, is replaced by a percent sign and its SHA-256. The file's receipt has the ``path`` that was used.
     """
 
     def name(part: str) -> str:
-        usable = part not in ("", ".", "..") and "\0" not in part and len(part.encode()) <= _MAX_NAME_BYTES
+        usable = part not in ("", ".", "..") and "\0" not in part and len(part.encode()) <= max_name_bytes
         if usable and not re.fullmatch("%[0-9a-f]{64}", part):
             return part
         return "%" + hashlib.sha256(part.encode()).hexdigest()
@@ -47,6 +48,15 @@ def relative_path(key: str) -> str:
     return "/".join(name(part) for part in key.split("/"))
 
 
+def _path_in(store: fs.FileSystem, root: str, key: str) -> str:
+    """An object store has no limit for one name, so long parts are replaced only if the whole key wouldn't fit."""
+    if store.type_name in _OBJECT_STORES:
+        path = relative_path(key, _MAX_OBJECT_KEY_BYTES)
+        if len(f"{root}/{path}".partition("/")[2].encode()) <= _MAX_OBJECT_KEY_BYTES:
+            return path
+    return relative_path(key)
+
+
 def _write(store: fs.FileSystem, path: str, content: bytes) -> None:
     with store.open_output_stream(path, compression=None, metadata={"Content-Type": CONTENT_TYPE}) as stream:
         stream.write(content)
@@ -59,7 +69,8 @@ def _read(store: fs.FileSystem, path: str) -> bytes:
 
 def _store_file(store: fs.FileSystem, root: str, file: dict, read_back: bool) -> dict:
     """Store one file so that it is whole or absent even if the task dies, and return its receipt."""
-    path, content = f"{root}/{relative_path(file['s3_id'])}", file["content"]
+    relative = _path_in(store, root, file["s3_id"])
+    path, content = f"{root}/{relative}", file["content"]
     if store.type_name in _OBJECT_STORES:
         _write(store, path, content)
     else:
@@ -78,12 +89,13 @@ def _store_file(store: fs.FileSystem, root: str, file: dict, read_back: bool) ->
         "size_bytes": len(content),
         "sha256": hashlib.sha256(content).hexdigest(),
         "modified_at": datetime.now(UTC).replace(tzinfo=None),
+        "path": relative,
     }
 
 
 def _check_file(store: fs.FileSystem, root: str, receipt: dict) -> dict:
     try:
-        content = _read(store, f"{root}/{relative_path(receipt['s3_id'])}")
+        content = _read(store, f"{root}/{receipt['path'] or relative_path(receipt['s3_id'])}")
     except FileNotFoundError:
         state = "missing"
     else:
@@ -119,5 +131,5 @@ def store_files(files: DataFrame, root: str, read_back: bool = False) -> DataFra
 def check_files(receipts: DataFrame, root: str) -> DataFrame:
     """Read each receipt's file, and give its ``state``: ``ok``, ``changed`` or ``missing``."""
     # A receipt is tiny beside the file that it makes a task read, so its size says nothing about the tasks needed.
-    spread = receipts.select("s3_id", "sha256").repartition(shuffle_tasks(receipts.sparkSession), "s3_id")
+    spread = receipts.select("s3_id", "path", "sha256").repartition(shuffle_tasks(receipts.sparkSession), "s3_id")
     return _for_each_file(spread, root, _check_file, all_text("s3_id", "state"))

@@ -1,17 +1,15 @@
 """Document batches: JSON files in one folder ``dataloader=yyyyMMdd`` per load date."""
 
-import json
-from collections import defaultdict
 from collections.abc import Sequence
 from enum import StrEnum
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkledger.runs import parse_load_date
-from inkledger.schemas import BATCH, BATCH_RECORD, all_text
-from inkledger.sources.folders import EVERY_FILE, create_marker, full_path, list_names, partition_values
+from inkledger.schemas import BATCH, BATCH_RECORD
+from inkledger.sources.arrivals import Arrivals, watch_dates
+from inkledger.sources.folders import create_marker, list_names, partition_values, register_folder
 
 
 class Layout(StrEnum):
@@ -33,6 +31,7 @@ class BatchFolder:
         self.path = f"{landing}/documents"
         self.layout = layout
         self.records_per_array = records_per_array
+        self.arrivals = Arrivals(spark, f"{landing}/arrivals/documents")
         self._layout_note = f"{landing}/_batch_layout"
 
     def dates(self) -> list[str]:
@@ -49,39 +48,32 @@ class BatchFolder:
             return reader.schema(BATCH).json(self.path)
         return reader.schema(BATCH_RECORD).json(self._folder(date)).withColumn("dataloader", F.lit(date))
 
-    def stream(self) -> DataFrame:
-        """The batches as they land. A micro-batch takes all new files, so it never splits a landed batch."""
-        reader = self.spark.readStream.schema(BATCH_RECORD).options(**self._read_options(), **EVERY_FILE)
-        date = F.regexp_extract("_metadata.file_path", r"/dataloader=(\d{8})/[^/]+\z", 1)
-        return reader.json(f"{self.path}/dataloader=*").select(*BATCH_RECORD.names, date.alias("dataloader"))
-
     def replace(self, records: DataFrame, date: str) -> None:
         """Make ``records`` the batch of one load date, even if there are none. Other dates stay."""
-        self._writer(records).save(self._folder(date))
+        self._writer(self._lines(records)).save(self._folder(date))
+        self.arrivals.announce([date])
 
-    def land(self, records: DataFrame) -> None:
-        """Replace the batch of every ``dataloader`` that occurs in ``records``. Other dates stay."""
-        writer = self._writer(records, "dataloader").partitionBy("dataloader")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+    def land(self, records: DataFrame) -> list[str]:
+        """Replace the batch of every ``dataloader`` that occurs in ``records``, and return those. Other dates stay."""
+        lines, seen = watch_dates(self._lines(records, "dataloader"))
+        self._writer(lines).partitionBy("dataloader").option("partitionOverwriteMode", "dynamic").save(self.path)
+        dates = sorted(seen.get["dates"])
+        self.arrivals.announce(dates)
+        return dates
 
     def replace_dates(self, records: DataFrame, dates: Sequence[str]) -> None:
         """Like ``land``, but an earlier batch of one of ``dates`` also goes if no record takes its place."""
-        stale = set(dates) & set(self.dates())
-        self.land(records)
-        if stale:
-            stale -= {row.dataloader for row in records.select("dataloader").distinct().collect()}
-        for date in sorted(stale):
+        earlier = set(dates) & set(self.dates())
+        for date in sorted(earlier - set(self.land(records))):
             self.replace(records.where(F.lit(False)), date)
 
     def register(self, table: str) -> None:
         """Make the folders known to the catalog as one external table, unless they are, and find new dates."""
         options = ", ".join(f"{name} '{value}'" for name, value in self._read_options().items())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({BATCH.toDDL()}) USING json OPTIONS ({options}) "
-            "PARTITIONED BY (dataloader) LOCATION :path",
-            args={"name": table, "path": full_path(self.spark, self.path)},
-        )
-        self.spark.catalog.recoverPartitions(table)
+        definition = f"({BATCH.toDDL()}) USING json OPTIONS ({options}) PARTITIONED BY (dataloader)"
+        register_folder(self.spark, table, definition, self.path)
+        if self.dates():
+            self.spark.catalog.recoverPartitions(table)
 
     def _folder(self, date: str) -> str:
         parse_load_date(date)
@@ -99,28 +91,38 @@ class BatchFolder:
         # A damaged file stops the load. Passing over it would lose a whole array of documents unnoticed.
         return {"multiLine": self.layout == Layout.ARRAYS, "mode": "FAILFAST"}
 
-    def _writer(self, records: DataFrame, *partition: str) -> DataFrameWriter:
+    def _lines(self, records: DataFrame, *partition: str) -> DataFrame:
+        records = records.select(*BATCH_RECORD.names, *partition)
+        if self.layout == Layout.ARRAYS:
+            return _indented_arrays(records, partition, self.records_per_array)
+        # Rebalancing gives a small date one file and spreads a large one over many tasks.
+        return records.hint("rebalance", *partition) if partition else records
+
+    def _writer(self, lines: DataFrame) -> DataFrameWriter:
         if not self._check_layout():
             create_marker(self.spark, f"{self._layout_note}/{self.layout}")
-        records = records.select(*BATCH_RECORD.names, *partition)
         if self.layout == Layout.LINES:
-            return records.write.mode("overwrite").format("json").option("ignoreNullFields", False)
-        arrays = _indented_arrays(records, partition, self.records_per_array)
-        return arrays.write.mode("overwrite").format("text").option("maxRecordsPerFile", 1)
+            return lines.write.mode("overwrite").format("json").option("ignoreNullFields", False)
+        return lines.write.mode("overwrite").format("text").option("maxRecordsPerFile", 1)
 
 
 def _indented_arrays(records: DataFrame, partition: Sequence[str], size: int) -> DataFrame:
-    """The text of JSON arrays of at most ``size`` records, which Spark's own writer can't make. Nothing is shuffled."""
-
-    def to_arrays(batches):
-        for batch in batches:
-            folders = defaultdict(list)
-            for record in batch.to_pylist():
-                folders[tuple((name, record.pop(name)) for name in partition)].append(record)
-            for folder, rows in folders.items():
-                for start in range(0, len(rows), size):
-                    text = json.dumps(rows[start : start + size], indent=4, ensure_ascii=False)
-                    yield pa.RecordBatch.from_pylist([{"value": text, **dict(folder)}])
-
-    by_folder = records.sortWithinPartitions(*partition) if partition else records
-    return by_folder.mapInArrow(to_arrays, all_text("value", *partition))
+    """The text of JSON arrays of at most ``size`` records, which Spark's own writer can't make.
+
+    Records are dealt by hash into lanes of about ten arrays, so no task sorts a whole date and a retry deals alike.
+    """
+
+    def field(name: str) -> Column:
+        in_brackets = F.to_json(F.array(name))
+        return F.concat(F.lit(f'        "{name}": '), F.btrim(in_brackets, F.lit("[]")))
+
+    record = F.concat(F.lit("    {\n"), F.concat_ws(",\n", *map(field, BATCH_RECORD.names)), F.lit("\n    }"))
+    lane = F.pmod(F.xxhash64(*BATCH_RECORD.names), F.lit(records.count() // (10 * size) + 1))
+    place = F.row_number().over(Window.partitionBy(*partition, "lane").orderBy(*BATCH_RECORD.names))
+    return (
+        records.withColumn("lane", lane)
+        .withColumn("array", F.ceil(place / size))
+        .groupBy(*partition, "lane", "array")
+        .agg(F.concat(F.lit("[\n"), F.concat_ws(",\n", F.collect_list(record)), F.lit("\n]")).alias("value"))
+        .select("value", *partition)
+    )

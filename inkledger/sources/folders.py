@@ -1,6 +1,9 @@
 """The few file operations that Spark has no call for, on any file system that the session can reach."""
 
+import json
 import re
+from contextlib import closing
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +59,26 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, hadoop_path = _open(spark, path)
     system.create(hadoop_path, False).close()
+
+
+def write_note(spark: SparkSession, path: str, text: str, modified: datetime) -> None:
+    """Let a small new text file appear whole, with this time of modification where the store lets one be set."""
+    folder, _, name = path.rpartition("/")
+    (system, final), (_, draft) = _open(spark, path), _open(spark, f"{folder}/_{name}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    system.setTimes(draft, int(modified.timestamp() * 1000), -1)
+    if not system.rename(draft, final):
+        raise OSError(f"{path} can't be created")
+
+
+def register_folder(spark: SparkSession, table: str, definition: str, folder: str) -> None:
+    """Make the folder an external table, unless it is. A table of that name which lies elsewhere is an error."""
+    location = full_path(spark, folder)
+    if not spark.catalog.tableExists(table):
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition} LOCATION :path"
+        spark.sql(statement, args={"name": table, "path": location})
+        return
+    about = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": table}).first()[0])
+    if "location" not in about or full_path(spark, about["location"]) != location:
+        raise ValueError(f"the catalog has a table {table} that doesn't lie in {location}")

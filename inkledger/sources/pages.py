@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from inkledger.functions.times import floor_div
 from inkledger.functions.values import parse_epoch, parse_whole_number
-from inkledger.schemas import BOOLEAN, SEARCH_EPOCHS, SEARCH_RECORD, TEXT, struct
+from inkledger.schemas import BIGINT, SEARCH_EPOCHS, SEARCH_RECORD, TEXT, struct
 
 PAGE_SIZE = 30
 
@@ -17,18 +17,22 @@ SEARCH_LISTING = ("organization_id", "searched_email")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _seal() -> Column:
+    return F.xxhash64("body")
+
+
 def _parse_body(value: DataType) -> Column:
-    """Parse ``body`` as the element of an array ``values`` that has the field ``end`` behind it.
+    """Parse ``body`` as the first element of an array whose second is ``{"end": the body's hash}``.
 
     Spark's parser stops after the first value and tolerates fields of a wrong type, so by itself it would accept a
-    body that is cut off or runs on. In this frame both show, and without a second parse.
+    body that is cut off or runs on. In this frame both show without a second parse, and no body can close it itself.
     """
-    framed = F.concat(F.lit('{"values":['), "body", F.lit('],"end":true}'))
-    return F.from_json(framed, struct(values=ArrayType(value), end=BOOLEAN), _STRICT_JSON)
+    framed = F.concat(F.lit("["), "body", F.lit(',{"end":'), _seal().cast("string"), F.lit("}]"))
+    return F.from_json(framed, ArrayType(value), _STRICT_JSON)
 
 
-def _is_json(parsed: Column) -> Column:
-    return parsed["end"] & (F.array_size(parsed["values"]) == 1)
+def _is_json(parsed: Column, end: Column) -> Column:
+    return (F.array_size(parsed) == 2) & (end == _seal())
 
 
 def parse_pages(responses: DataFrame, record: DataType) -> DataFrame:
@@ -36,9 +40,9 @@ def parse_pages(responses: DataFrame, record: DataType) -> DataFrame:
 
     Both are null for an unreadable response, one that isn't JSON with a data array. Only those keep their ``body``.
     """
-    envelope = struct(data=ArrayType(record), meta=struct(pagination=struct(total_pages=TEXT)))
-    page = F.get("parsed.values", 0)
-    readable = _is_json(F.col("parsed")) & page["data"].isNotNull()
+    envelope = struct(data=ArrayType(record), meta=struct(pagination=struct(total_pages=TEXT)), end=BIGINT)
+    page = F.get("parsed", 0)
+    readable = _is_json(F.col("parsed"), F.get("parsed", 1)["end"]) & page["data"].isNotNull()
     return (
         responses.withColumn("parsed", _parse_body(envelope))
         .withColumns(
@@ -54,9 +58,10 @@ def parse_pages(responses: DataFrame, record: DataType) -> DataFrame:
 
 def unreadable_responses(pages: DataFrame) -> DataFrame:
     """The parsed pages that gave no data array, with their body and the ``reason``."""
+    values = _parse_body(TEXT)
     reason = (
         F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "no_body")
-        .when(_is_json(_parse_body(TEXT)), "not_a_page")
+        .when(_is_json(values, F.get_json_object(F.get(values, 1), "$.end").try_cast(BIGINT)), "not_a_page")
         .otherwise("not_json")
     )
     return pages.where(F.col("records").isNull()).drop("records", "total_pages").withColumn("reason", reason)

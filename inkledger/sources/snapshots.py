@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from inkledger.functions.values import flag_text
 from inkledger.schemas import BOOLEAN, SNAPSHOT, all_text
-from inkledger.sources.folders import EVERY_FILE, list_names, partition_values
+from inkledger.sources.arrivals import Arrivals, watch_dates
+from inkledger.sources.folders import list_names, partition_values
 
 EXPORT_FLAG_HEADER = "toExport"
 
@@ -33,6 +34,7 @@ class SnapshotFolder:
         self.spark = spark
         self.current = f"{landing}/users/current"
         self.dated = f"{landing}/users/dated"
+        self.arrivals = Arrivals(spark, f"{landing}/arrivals/users")
         self._schema = all_text(*(name.lower() for name in columns))
 
     def replace(self, users: DataFrame) -> None:
@@ -54,13 +56,13 @@ class SnapshotFolder:
 
     def land_dated(self, snapshots: DataFrame) -> None:
         """Keep each load date of ``snapshots`` in a folder of its own; other dates stay."""
-        writer = _writer(snapshots.withColumn("snapshot", F.col("dataloader")), "snapshot")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").csv(self.dated)
+        rows, seen = watch_dates(snapshots.withColumn("snapshot", F.col("dataloader")))
+        _writer(rows, "snapshot").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").csv(self.dated)
+        self.arrivals.announce(seen.get["dates"])
 
-    def stream_dated(self) -> DataFrame:
-        """The dated snapshots as they land. A batch takes all new files, so it never splits a landed snapshot."""
-        reader = self.spark.readStream.schema(self._schema).options(**_READ_OPTIONS, **EVERY_FILE)
-        return reader.csv(f"{self.dated}/snapshot=*").select(SNAPSHOT.names)
+    def read_dated(self, date: str) -> DataFrame:
+        """The snapshot that is kept under one load date."""
+        return self._scan(f"{self.dated}/snapshot={date}")
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._schema).options(**_READ_OPTIONS).csv(folder).select(SNAPSHOT.names)

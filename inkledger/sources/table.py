@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inkledger.sources.folders import create_marker, full_path, list_names, plain_name
+from inkledger.sources.folders import create_marker, full_path, list_names, plain_name, register_folder
 
 
 class ConcurrentChange(RuntimeError):
@@ -110,6 +110,20 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content and return them as written."""
         return self._commit(rows, "replace", label)
 
+    def publish_as(self, name: str) -> None:
+        """Let the catalog name ``name`` show the current rows, without copying any.
+
+        It is a view of the external table ``NAME_changes``, and is replaced in one step, so a reader never sees a mix
+        of two versions or a change that didn't commit.
+        """
+        commits = self.live_commits()
+        if self.initial is not None and not (commits and commits[0].mode == "replace"):
+            raise ValueError(f"{self.path} continues from rows that lie elsewhere, which the catalog can't show")
+        changes = self._register(commits, f"{name}_changes")
+        live = ", ".join(f"'{commit.name}'" for commit in commits) or "NULL"
+        columns = ", ".join(self.schema.names)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {changes} WHERE change IN ({live})")
+
     def _commit(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
         stored_label = "" if label is None else plain_name(label)
         earlier = self.commits()
@@ -125,27 +139,26 @@ class Table:
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         if buckets := self.buckets():
             one_file_per_bucket = rows.repartition(buckets, "id").withColumn("change", F.lit(commit.name))
-            one_file_per_bucket.write.insertInto(self._register([commit], buckets))
+            one_file_per_bucket.write.insertInto(self._register([commit]))
         else:
             rows.write.parquet(f"{self.path}/{commit.folder}")
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        if buckets := self.buckets():
-            table = self.spark.table(self._register(commits, buckets))
+        if self.buckets():
+            table = self.spark.table(self._register(commits))
             return table.where(F.col("change").isin([commit.name for commit in commits])).drop("change")
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
 
-    def _register(self, commits: list[Commit], buckets: int) -> str:
-        """Spark knows of buckets only through the catalog: name an external table with a partition for each change."""
-        location = full_path(self.spark, self.path)
-        name = f"inkledger_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}_{buckets}"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, change STRING) USING parquet "
-            f"PARTITIONED BY (change) CLUSTERED BY (id) INTO {buckets} BUCKETS LOCATION ?",
-            args=[location],
-        )
-        partitions = " ".join(f"PARTITION (change = '{commit.name}')" for commit in commits)
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    def _register(self, commits: list[Commit], name: str | None = None) -> str:
+        """Name an external table with a partition for each change. Spark knows of buckets only through the catalog."""
+        location, buckets = full_path(self.spark, self.path), self.buckets()
+        name = name or f"inkledger_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}_{buckets}"
+        clustering = f"CLUSTERED BY (id) INTO {buckets} BUCKETS" if buckets else ""
+        definition = f"({self.schema.toDDL()}, change STRING) USING parquet PARTITIONED BY (change) {clustering}"
+        register_folder(self.spark, name, definition, self.path)
+        if commits:
+            partitions = " ".join(f"PARTITION (change = '{commit.name}')" for commit in commits)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return name

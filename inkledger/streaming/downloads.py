@@ -1,11 +1,13 @@
 """Match search results with their downloads as both arrive.
 
 Spark's outer join of two streams needs watermarks: it drops what comes late, and holds back the newest unmatched
-records. Here both inputs are logged in a table instead, and each micro-batch is joined with the part of that log that
+records. Here both inputs are logged by hour instead, and each micro-batch is joined with the part of that log that
 lies within an hour of it. A record shows as unmatched at once, and a match that comes later supersedes that row.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +15,7 @@ from inkledger.functions.times import epoch_seconds, floor_div, seconds
 from inkledger.functions.values import all_present, is_signed
 from inkledger.runs import HOUR, Run
 from inkledger.schemas import BIGINT, INT, TEXT, WALL_CLOCK, struct
+from inkledger.sources.folders import partition_values
 from inkledger.sources.pages import search_records
 from inkledger.streaming.runtime import LiveTable, start_batchwise
 from inkledger.warehouse import Warehouse
@@ -24,6 +27,29 @@ ARRIVALS = struct(**{field.name: field.dataType for field in MATCHES}, at=WALL_C
 _RECORD = ["response_id", "position"]
 
 
+@dataclass(frozen=True)
+class ArrivalLog:
+    """All arrivals, in a folder per hour and micro-batch. An hour has few of those, so nothing is ever compacted."""
+
+    spark: SparkSession
+    path: str
+
+    def add(self, arrivals: DataFrame, label: str) -> list[int]:
+        """Log a micro-batch, in place of an earlier attempt at it, and return the hours that it touches."""
+        seen = Observation()
+        rows = arrivals.where(all_present("hour")).hint("rebalance", "hour").withColumn("batch", F.lit(label))
+        writer = rows.observe(seen, F.collect_set("hour").alias("hours")).write.partitionBy("hour", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return sorted(seen.get["hours"])
+
+    def around(self, hours: list[int]) -> DataFrame:
+        """The arrivals of these hours and of their neighbours, with their ``batch``. No other folder is opened."""
+        wanted = {str(hour + step) for hour in hours for step in (-1, 0, 1)}
+        present = sorted(wanted.intersection(partition_values(self.spark, self.path, "hour")))
+        reader = self.spark.read.schema(f"{ARRIVALS.toDDL()}, batch string").option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/hour={hour}" for hour in present))
+
+
 def _match(records: DataFrame, downloads: DataFrame, how: str) -> DataFrame:
     """Join the records among some arrivals with the downloads, among others, of their id from the hour after them.
 
@@ -60,18 +86,14 @@ def match_downloads(
     )
     both = awaited.unionByName(files, allowMissingColumns=True)
     both = both.withColumn("hour", floor_div(epoch_seconds(F.col("at")), HOUR))
-    log = warehouse.table("download_arrivals", ARRIVALS)
+    log = ArrivalLog(warehouse.spark, f"{warehouse.root}/streams/download_match/arrivals")
 
     def match(arrivals: DataFrame, label: str) -> None:
-        LiveTable(log, resolve=lambda rows: rows).add(arrivals, label)
-        new = log.read_change(label)
-        if log.live_commits(before=label):
-            first, last = new.agg(F.min("hour") - 1, F.max("hour") + 1).first()
-            # Parquet's statistics let the scan skip the log's other hours.
-            earlier = log.read(before=label).where(F.col("hour").between(first, last))
-            pairs = _match(new, new.union(earlier), "left").union(_match(earlier, new, "inner"))
-        else:
-            pairs = _match(new, new, "left")
+        if not (hours := log.add(arrivals, label)):
+            return
+        nearby = log.around(hours)
+        new, earlier = nearby.where(F.col("batch") == label), nearby.where(F.col("batch") != label)
+        pairs = _match(new, nearby, "left").union(_match(earlier, new, "inner"))
         _match_table(warehouse).add(pairs, label)
 
     return start_batchwise(warehouse, "download_match", both, match, every)

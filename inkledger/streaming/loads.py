@@ -1,7 +1,7 @@
-"""Load batches and snapshots as they land. Each must land whole, as ``land`` and ``land_dated`` make them."""
+"""Load batches and snapshots as they land: each date once it is announced as whole, and a backlog in bounded steps."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,44 +12,40 @@ from inkledger.operators.keys import latest_per_key
 from inkledger.plans.documents import append_batches
 from inkledger.plans.users import newest_valid_users
 from inkledger.runs import LOAD_TIME_OF_DAY
+from inkledger.session import checkpoint
 from inkledger.streaming.runtime import start_batchwise
 from inkledger.warehouse import Warehouse
 
 
-@contextmanager
-def _parsed_once(micro_batch: DataFrame) -> Iterator[None]:
-    """A load passes over its rows several times, and would parse the files for each."""
-    micro_batch.persist()
-    try:
-        yield
-    finally:
-        micro_batch.unpersist()
+def _announced(notes: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows of a micro-batch's dates. A load passes over them several times, so they are parsed once and kept."""
+    dates = sorted({row.dataloader for row in notes.collect()})
+    return checkpoint(reduce(DataFrame.union, map(read, dates)))
 
 
-def load_documents(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def load_documents(warehouse: Warehouse, every: str | None = None, dates_per_step: int = 10) -> StreamingQuery:
     """Append each new document of the arriving batches once, added at the scheduled load time of its batch.
 
     The document table itself is the memory of what has been loaded, so an id is recognised however late it returns.
     """
 
-    def load(batches: DataFrame, label: str) -> None:
+    def load(notes: DataFrame, label: str) -> None:
         added = load_date(F.col("dataloader")).cast("timestamp_ntz") + seconds(LOAD_TIME_OF_DAY)
-        with _parsed_once(batches):
-            append_batches(warehouse, batches, added, label, label)
+        append_batches(warehouse, _announced(notes, warehouse.batches.read), added, label, label)
 
-    return start_batchwise(warehouse, "document_load", warehouse.batches.stream(), load, every)
+    return start_batchwise(warehouse, "document_load", warehouse.batches.arrivals.stream(dates_per_step), load, every)
 
 
-def upsert_users(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def upsert_users(warehouse: Warehouse, every: str | None = None, dates_per_step: int = 10) -> StreamingQuery:
     """Merge the dated snapshots into the user table in any order of arrival; an older one never overwrites a newer.
 
     A snapshot holds all users, so rewriting the table costs no more than reading the snapshot did.
     """
 
-    def merge(snapshots: DataFrame, label: str) -> None:
+    def merge(notes: DataFrame, label: str) -> None:
         stored = warehouse.users.read(before=label).withColumn("arrived", F.lit(False))
-        with _parsed_once(snapshots):
-            arrived = newest_valid_users(warehouse, snapshots, label).withColumn("arrived", F.lit(True))
+        snapshots = _announced(notes, warehouse.snapshots.read_dated)
+        arrived = newest_valid_users(warehouse, snapshots, label).withColumn("arrived", F.lit(True))
         warehouse.users.replace(latest_per_key(stored.unionByName(arrived), ["id"], ["dataloader", "arrived"]), label)
 
-    return start_batchwise(warehouse, "user_upsert", warehouse.snapshots.stream_dated(), merge, every)
+    return start_batchwise(warehouse, "user_upsert", warehouse.snapshots.arrivals.stream(dates_per_step), merge, every)

@@ -1,6 +1,7 @@
 """Where the jobs keep what they write."""
 
 import logging
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from inkledger.schemas import DOCUMENT, USER
 from inkledger.session import shared_folder
 from inkledger.sources.archive import CONTENT_TYPE, RECEIPT
 from inkledger.sources.batches import BatchFolder, Layout
-from inkledger.sources.folders import list_names, plain_name
+from inkledger.sources.folders import full_path, list_names, plain_name
 from inkledger.sources.inputs import Inputs, Source
 from inkledger.sources.snapshots import SnapshotFolder
 from inkledger.sources.table import Table
@@ -26,6 +27,7 @@ class Warehouse:
         landing/users/current/                    the CSV user snapshot
         landing/users/dated/snapshot=yyyyMMdd/    earlier snapshots, if they are kept
         landing/documents/dataloader=yyyyMMdd/    one JSON batch per load date
+        landing/arrivals/                         notes of the dates that have landed whole
         archive/contracts/OWNER/TIME/NAME.pdf     the signed files
         tables/temp_user, user, document          staging and target tables
         tables/archive_receipt                    size and checksum of every file that was stored
@@ -76,6 +78,11 @@ class Warehouse:
         log.info("writing to %s", root)
         return cls(spark, root, **options)
 
+    @classmethod
+    def or_fresh(cls, spark: SparkSession, lasting: "Warehouse | None") -> "Warehouse":
+        """Where a query publishes: the warehouse that its caller names, or a new one for a dry run."""
+        return lasting or cls.fresh(spark)
+
     def table(self, name: str, schema: StructType, initial: DataFrame | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", schema, initial)
 
@@ -84,17 +91,38 @@ class Warehouse:
         tables = (self.table(name, StructType()) for name in list_names(self.spark, f"{self.root}/tables"))
         return [folder for table in tables for folder in table.unused_folders()]
 
+    def refresh_catalog(self, database: str) -> list[str]:
+        """Show the current users, documents and landed batches under lasting names in a catalog database; return them.
+
+        No data is copied or rewritten, and for an unchanged warehouse nothing changes.
+        """
+        if not re.fullmatch(r"[A-Za-z]\w*", database, re.ASCII):
+            raise ValueError(f"a database name has letters, digits and underscores, unlike {database!r}")
+        location = full_path(self.spark, f"{self.root}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", args=[location])
+        users, documents, batches = names = [f"{database}.{name}" for name in ("user", "document", "document_batch")]
+        self.users.publish_as(users)
+        self.documents.publish_as(documents)
+        self.batches.register(batches)
+        return names
+
     def archive_listing(self) -> DataFrame:
         """The files that the load has stored, from their receipts, so that nobody has to list a huge archive."""
         latest = latest_per_key(self.receipts.read(), ["s3_id"], ["modified_at"])
         return latest.withColumn("content_type", F.lit(CONTENT_TYPE))
 
+    def archive_uploads(self) -> DataFrame:
+        """Every upload that the load has made, the replaced ones included."""
+        upload_id = F.xxhash64("s3_id", "modified_at", "sha256")
+        return self.receipts.read().withColumns({"upload_id": upload_id, "content_type": F.lit(CONTENT_TYPE)})
+
     def overlay(self, inputs: Inputs) -> Inputs:
         """Inputs for audits and reports: the service's data from ``inputs``, all landed and stored data from here."""
         own = {
             "user_snapshots": self.snapshots.read_all,
             "document_batches": self.batches.read,
             "archive_objects": self.archive_listing,
+            "archive_uploads": self.archive_uploads,
             "staged_users": self.staging.read,
             "stored_users": self.users.read,
             "stored_documents": self.documents.read,

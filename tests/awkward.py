@@ -3,6 +3,7 @@
 Everything here is made up for the tests, including the addresses and the damaged responses and files.
 """
 
+import hashlib
 import json
 import random
 from datetime import datetime, timedelta
@@ -221,7 +222,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ]
 
     files = draw.rows(260, id=[None, *DOCUMENT_IDS], downloaded_at=minutes, content=CONTENTS)
-    return {
+    tables = {
         "member_pages": responses(30, draw.member),
         "search_pages": responses(160, draw.search_record, searched_email=EMAILS[1:9]),
         "export_emails": draw.with_copies([{"email": email} for email in draw.sample(EMAILS, 20)]),
@@ -237,3 +238,30 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "stored_users": users,
         "stored_documents": documents,
     }
+
+    calls = draw.rows(
+        4000,
+        organization_id=["o1"] * 9 + ["O1", ""],
+        called_at=[*minutes[:5], FETCHED - timedelta(days=1), datetime(2024, 11, 8)],
+        endpoint=["members", "search", "download", "download"],
+        page=[None, 1, 2],
+        searched_email=EMAILS[:2],
+        document_id=[None, "d1", "D1"],
+        document_updated=[None, 1],
+        http_status=[200, 200, 429, None],
+        rate_remaining=[None] * 200 + ["499", "1234567890", "٣", "3\n", *NUMBERS],
+    )
+    times = [f"11-0{day}-2024T0{2 if day < 3 else 1}-23-20" for day in range(1, 8)] + ["11-03-2024T01-30-00"]
+    times += ["11-01-2024T01-00-00", "11-07-2024T23-59-59", "11-08-2024T00-00-00"]
+    names = ("Lease", "Lease_2", "", "x" * 61)
+    uploads = draw.rows(
+        900,
+        s3_id=[f"contracts/{email}/{time}/{name}.pdf" for email in EMAILS[1:9] for time in times for name in names],
+        size_bytes=[0, 10, 20],
+        modified_at=minutes[:3],
+        sha256=[None, *(hashlib.sha256(content).hexdigest() for content in CONTENTS[4:8])],
+    )
+    return tables | {
+        "service_calls": [row | {"call_id": number} for number, row in enumerate(calls)],
+        "archive_uploads": [row | {"upload_id": number} for number, row in enumerate(uploads, start=-5)],
+    }

@@ -7,7 +7,6 @@ import pytest
 
 from inkledger import Warehouse, cli
 from inkledger.catalog import named_queries
-from inkledger.plans.relational import seed_database
 from inkledger.sources.archive import store_files
 from inkledger.sources.database import DOCUMENT_TABLE, embedded_database
 from inkledger.streaming import downloads, feed
@@ -56,6 +55,13 @@ def test_an_audit_reads_the_warehouse_and_leaves_it_alone(spark, command, live,
     assert files_below(live.root) == files
 
 
+def test_two_runs_against_one_warehouse_leave_one_register(command, warehouse, sample, awkward):
+    for inputs in (sample, awkward):
+        command(f"query contract_register --inputs {inputs.folder} --publish-to {warehouse.root}")
+    assert [path.name for path in Path(warehouse.root, "published").iterdir()] == ["contract_register"]
+    assert rows_of(warehouse.published("contract_register"), "id") == rows_of(awkward["stored_documents"], "id")
+
+
 def test_a_changed_or_missing_file_fails_the_archive_check(spark, command, warehouse):
     files = spark.createDataFrame([(key, key, b"signed") for key in "abc"], "s3_id string, id string, content binary")
     warehouse.receipts.append(store_files(files, warehouse.archive))
@@ -77,11 +83,23 @@ def test_the_landed_files_can_go_to_a_database(spark, command, live, sample, tmp
     properties = tmp_path / "jdbc.json"
     properties.write_text(json.dumps({"user": "APP"}))
     with embedded_database(spark) as database:
-        seed_database(database, sample["stored_users"], sample["stored_documents"])
+        command(f"init --warehouse {tmp_path} --inputs {sample.folder} --url {database.url}")
         command(f"load-database --warehouse {live.root} {RUN} --url {database.url} --properties {properties}")
         assert_same(database.read(DOCUMENT_TABLE), live.documents.read())
 
 
+def test_the_catalog_shows_the_current_rows_under_lasting_names(spark, command, live, tmp_path):
+    files, names = files_below(live.root), []
+    for _ in range(2):
+        command(f"refresh-catalog --warehouse {live.root} --database ledger")
+        names.append(rows_of(spark.sql("SHOW TABLES IN ledger")))
+    assert names[0] == names[1] and files_below(live.root) == files
+    for name, source in {"user": live.users, "document": live.documents, "document_batch": live.batches}.items():
+        assert_same(spark.table(f"ledger.{name}"), source.read())
+    with pytest.raises(ValueError, match="doesn't lie in"):
+        command(f"refresh-catalog --warehouse {tmp_path} --database ledger")
+
+
 def test_backfilled_batches_are_picked_up_by_the_stream(command, warehouse, sample):
     where = f"--warehouse {warehouse.root} --inputs {sample.folder}"
     command(f"sync-users {where} --date 20241108")
@@ -123,6 +141,7 @@ def test_streams_start_by_name(command, warehouse, awkward, name, result):
         "nightly --warehouse w --date 20241108",
         "nightly --warehouse w --inputs i --date 2024-11-08",
         "query archive_usage --inputs i --date 20241108",
+        "query archive_usage --inputs i --publish-to w",
         "query unheard_of --inputs i",
     ],
 )

@@ -159,29 +159,65 @@ def test_a_score_does_not_see_what_happened_after_opening(spark, tmp_path, awkwa
     assert [row[2] for row in blind_scores] == pytest.approx([row[2] for row in scores])
 
 
-def test_planted_oddities_rank_first_with_their_reason(spark):
+def october(first: int, last: int) -> list[date]:
+    return [date(2024, 10, day) for day in range(first, last + 1)]
+
+
+def test_all_planted_oddities_are_found_with_their_reason_and_nothing_else(spark):
+    planted = {(f"u{number}", date(2024, 10, 9)): "burst" for number in range(10, 40)}
+    planted |= {("u0", day): "silence" for day in october(1, 31)} | {("u1", day): "silence" for day in october(3, 31)}
+    planted |= {("u2", date(2024, 10, 15)): "silence", ("u3", date(2024, 10, 22)): "odd_hours"}
+    planted |= {("u4", date(2024, 10, 29)): "new_address", (None, date(2024, 10, 5)): "outage"}
     draw, signings, logins = random.Random(1), [], []
-    planted = {("u0", 9): "burst", ("u1", 15): "silence", ("u2", 22): "odd_hours", ("u3", 29): "new_address"}
-    planted[None, 5] = "outage"
-    for owner in (f"u{number}" for number in range(12)):
-        for day in range(1, 32):
-            oddity = planted.get((owner, day), planted.get((None, day)))
-            usual = draw.randint(10, 14) if date(2024, 10, day).weekday() < 5 else draw.randint(1, 2)
-            for _ in range({"burst": 70, "silence": 0, "outage": 0}.get(oddity, usual)):
-                signings.append((owner, datetime(2024, 10, day, 1 if oddity == "odd_hours" else draw.randint(8, 11))))
-            logins.append((owner, "elsewhere" if oddity == "new_address" else "office", datetime(2024, 10, day, 8)))
+    for owner in (f"u{number}" for number in range(40)):
+        for day in (datetime(2024, 8, 1) + timedelta(days=offset) for offset in range(92)):
+            oddity = planted.get((owner, day.date()), planted.get((None, day.date())))
+            usual = draw.randint(10, 14) if day.weekday() < 5 else draw.randint(3, 4)
+            for number in range({"burst": 70, "silence": 0, "outage": 0}.get(oddity, usual)):
+                signings.append((owner, day.replace(hour=number % 4 + (0 if oddity == "odd_hours" else 8))))
+            logins.append((owner, "elsewhere" if oddity == "new_address" else "office", day))
     scores = activity.score_days(
         spark.createDataFrame(signings, "owner_id string, signed_at timestamp_ntz"),
         spark.createDataFrame(logins, "owner_id string, ip string, logged_in_at timestamp_ntz"),
     )
-    for first in (activity.most_unusual(scores, places=1), scores.orderBy(scores.score.desc()).limit(5)):
-        assert {(row.owner_id, row.day.day): row.reason for row in first.collect()} == planted
+    assert {(row.owner_id, row.day): row.reason for row in activity.unusual_days(scores).collect()} == planted
+
+
+def test_a_rare_signer_is_missed_after_a_while_and_a_single_bulk_send_never(spark):
+    start = datetime(2024, 6, 1, 9)
+    signings = [("rare", start + timedelta(days=offset)) for offset in range(0, 60, 2)] + [("once", start)] * 40
+    scores = activity.score_days(
+        spark.createDataFrame(signings, "owner_id string, signed_at timestamp_ntz"),
+        spark.createDataFrame([], "owner_id string, ip string, logged_in_at timestamp_ntz"),
+        last_day=date(2024, 9, 30),
+    )
+    found = rows_of(activity.unusual_days(scores), "day", "owner_id", "reason")
+    assert {row[1:] for row in found} == {("rare", "silence")}
+    assert date(2024, 8, 10) < found[0][0] < date(2024, 8, 31) and found[-1][0] == date(2024, 9, 30)
 
 
 def test_the_ranking_of_days_is_ordered_and_finite_on_awkward_tables(spark, awkward):
     ranking = rows_of(queries.unusual_owner_activity(spark, awkward), "reason", "place", "score")
-    assert max(place for _, place, _ in ranking) == 25
+    assert ranking
     for _, rows in groupby(ranking, key=lambda row: row[0]):
         _, places, scores = zip(*rows, strict=True)
         assert list(places) == list(range(1, len(places) + 1))
         assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
+
+
+def test_kept_sketches_spare_the_old_days(spark, warehouse, sample):
+    feed = sample["document_feed"]
+    old, new = feed.where("received_at < '2024-10-20 12:00'"), feed.where("received_at >= '2024-10-20'")
+    forged = feed.where("received_at < '2024-10-20'").withColumn("id", feed.change_id.cast("string"))
+    queries.approx_weekly_distinct(spark, sample.replacing({"document_feed": lambda: old}), into=warehouse)
+    later = sample.replacing({"document_feed": lambda: new.union(forged)})
+    found, whole = queries.approx_weekly_distinct(spark, later, into=warehouse), queries.approx_weekly_distinct(spark, sample)
+    for got, wanted in zip(rows_of(found), rows_of(whole), strict=True):
+        assert got[0] == wanted[0] and got[1:] == pytest.approx(wanted[1:], rel=0.02)
+
+
+def test_a_saved_model_scores_again_without_its_training_rows(spark, warehouse, sample):
+    scores = queries.predict_signing(spark, sample, into=warehouse)
+    wanted, recent = scores.toArrow(), sample["document_feed"].join(scores, "id", "left_semi")
+    only_new = sample.replacing({"document_feed": lambda: recent})
+    assert_same(queries.predict_signing(spark, only_new, into=warehouse, saved_model=True), wanted)

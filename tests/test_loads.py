@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from inkledger import Inputs, Run, Warehouse
 from inkledger.functions.times import wall_clock
+from inkledger.operators import joins
 from inkledger.plans import documents, repair, users
 from inkledger.plans.drill import run_until_stopped
 from inkledger.plans.nightly import run_nightly
-from inkledger.plans.relational import load_database, seed_database
+from inkledger.plans.relational import load_database, run_nightly_into, seed_database
 from inkledger.plans.takeover import create_tables, describe_tables
 from inkledger.runs import CATCH_UP_RUN, DUE_RUN, LAST_LANDED_RUN
+from inkledger.sources.archive import store_files
 from inkledger.sources.database import DOCUMENT_TABLE, USER_TABLE, embedded_database
 from inkledger.warehouse import trial_run
 from tests.support import assert_same, expected, files_below, frame, plan_of, rows_of, write_inputs
@@ -167,6 +169,31 @@ def test_replaying_batches_equals_loading_them_day_by_day(spark, awkward):
     assert documents.append_batches(at_once, batches, added, "again").written.isEmpty()
 
 
+def test_a_second_replay_keeps_the_rejects_and_adds_nothing(spark, awkward):
+    _, warehouse = trial_run(spark, awkward)
+    states = []
+    for _ in range(2):
+        documents.replay_batches(warehouse, awkward["document_batches"], CATCH_UP_RUN)
+        states.append((rows_of(warehouse.rejected("documents")), rows_of(warehouse.documents.read())))
+    assert states[0] == states[1]
+
+
+@pytest.mark.parametrize("most_words", [0, 100])
+def test_losing_payloads_go_before_the_shuffle_if_the_winners_are_few(warehouse, night, monkeypatch, most_words):
+    plans = []
+
+    def store(files, *arguments):
+        plans.append(plan_of(files))
+        return store_files(files, *arguments)
+
+    monkeypatch.setattr(joins, "MOST_BITMAP_WORDS", most_words)
+    monkeypatch.setattr(documents, "store_files", store)
+    manifest = frame(warehouse.spark, "document_batches", [{"id": "fresh", "s3_id": "key"}])
+    documents.archive_files(warehouse, manifest, night["document_files"], "load")
+    assert files_below(warehouse.archive) == {"key": b"second try"}
+    assert bool(re.search(r"- Exchange .*\n.*- BroadcastHashJoin LeftSemi", plans[0])) == bool(most_words)
+
+
 def test_a_load_reads_only_the_ids_of_a_bucketed_table_and_does_not_shuffle_them(warehouse, awkward, shuffled_plans):
     warehouse.documents.bucket_by_id(4)
     warehouse.documents.append(awkward["stored_documents"])
@@ -255,7 +282,7 @@ def test_tables_are_created_under_their_key_rules_and_then_left_alone(spark, war
 def test_loading_the_database_again_changes_nothing(spark, warehouse, awkward):
     landed = [awkward[name].where("dataloader = '20240930'") for name in ("user_snapshots", "document_batches")]
     with embedded_database(spark) as database:
-        seed_database(database, awkward["stored_users"], awkward["stored_documents"])
+        seed_database(database, warehouse, awkward["stored_users"], awkward["stored_documents"])
         load_database(database, warehouse, *landed, LAST_LANDED_RUN)
         merged = database.read(USER_TABLE).toArrow()
         load_database(database, warehouse, *landed, LAST_LANDED_RUN)
@@ -264,3 +291,27 @@ def test_loading_the_database_again_changes_nothing(spark, warehouse, awkward):
         assert_same(database.read(DOCUMENT_TABLE), wanted)
     reasons = rows_of(warehouse.rejected("database_documents").select("reason").distinct())
     assert reasons == [("null_id",), ("repeated_id",), ("unknown_owner",)]
+
+
+def test_a_stopped_nightly_run_into_a_database_ends_like_the_one_into_files(spark, warehouse, night, loaded):
+    no_downloads = replace(night, elsewhere={"document_files": lambda: spark.table("missing")})
+    with embedded_database(spark) as database:
+        seed_database(database, warehouse, night["stored_users"], night["stored_documents"])
+        with pytest.raises(AnalysisException):
+            run_nightly_into(database, warehouse, no_downloads, DUE_RUN)
+        assert_same(database.read(DOCUMENT_TABLE), night["stored_documents"])
+        for _ in range(2):
+            assert_same(run_nightly_into(database, warehouse, night, DUE_RUN), loaded[1])
+        assert_same(database.read(USER_TABLE), loaded[0].users.read())
+        assert_same(database.read(DOCUMENT_TABLE), loaded[0].documents.read())
+    assert files_below(warehouse.archive) == files_below(loaded[0].archive)
+
+
+def test_an_id_too_long_for_the_database_is_rejected_and_the_rest_is_loaded(spark, warehouse):
+    rows = [{"id": "x" * 3998 + " ", "dataloader": "20240930"}, {"id": "x" * 4001, "dataloader": "20240930"}]
+    landed = [frame(spark, name, rows) for name in ("user_snapshots", "document_batches")]
+    with embedded_database(spark) as database:
+        load_database(database, warehouse, *landed, LAST_LANDED_RUN)
+        for table in (USER_TABLE, DOCUMENT_TABLE):
+            assert rows_of(database.read(table), "id") == [(rows[0]["id"],)]
+            assert rows_of(warehouse.rejected(f"database_{table}s"), "id", "reason") == [(rows[1]["id"], "long_key")]

@@ -54,3 +54,11 @@ def test_the_field_inventory_copes_with_broken_and_repeated_keys(spark):
     responses = spark.createDataFrame([("search", body)], "source string, body string")
     found = rows_of(field_inventory(responses), "path", "json_type", "share")
     assert found == [("?", "number", 0.5), ("a", "string", 1)]
+
+
+def test_a_number_of_any_size_is_a_number(spark):
+    # These odd responses are made up for the test; the second is no JSON.
+    bodies = ['{"data":[{"a":-1e999,"1e999 ":"1e999","b":' + "9" * 400 + ".5}]}", '{"data":[{"c":1e5e999}]}']
+    responses = spark.createDataFrame([("search", body) for body in bodies], "source string, body string")
+    found = rows_of(field_inventory(responses), "path", "json_type")
+    assert found == [("1e999 ", "string"), ("a", "number"), ("b", "number")]

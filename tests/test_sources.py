@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import MagicMock, call
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
@@ -18,7 +19,14 @@ from inkledger.schemas import BATCH_RECORD, BINARY, INPUTS, SEARCH_RECORD, SNAPS
 from inkledger.sources import archive
 from inkledger.sources.archive import relative_path, store_files
 from inkledger.sources.batches import BatchFolder, Layout
-from inkledger.sources.database import DOCUMENT_TABLE, STAGING_TABLE, USER_TABLE, Database, embedded_database
+from inkledger.sources.database import (
+    DIALECTS,
+    DOCUMENT_TABLE,
+    STAGING_TABLE,
+    USER_TABLE,
+    Database,
+    embedded_database,
+)
 from inkledger.sources.pages import parse_pages, search_records, unreadable_responses
 from inkledger.sources.saved import with_saved_files
 from inkledger.sources.snapshots import SnapshotFolder
@@ -50,6 +58,10 @@ class TestPages:
             '{"data":[{"id":"a"}]},"meta":{}': "not_json",
             '{"data":[{"id":"a"}]},{"data":[]}': "not_json",
             '{"data":[{"id":"a"}],}': "not_json",
+            '{"data":[{"id":"a"}]}],"end":true}garbage': "not_json",
+            '{"data":[{"id":"b"}]}],"x":[1': "not_json",
+            '{"data":[{"id":"c"}]},{"end":0}]': "not_json",
+            "7": "not_a_page",
             '{"errors":[{"code":429}]}': "not_a_page",
             '{"data":{"id":"a"}}': "not_a_page",
         }
@@ -129,7 +141,7 @@ class TestBatches:
         batches = self.batches(spark, ("a", "20240930"), ("b", "20240930"))
         BatchFolder(spark, str(tmp_path), Layout.LINES).land(batches)
         mistaken = BatchFolder(spark, str(tmp_path), Layout.ARRAYS)
-        for use in (mistaken.read, mistaken.stream, lambda: mistaken.land(batches)):
+        for use in (mistaken.read, lambda: mistaken.land(batches)):
             with pytest.raises(ValueError, match="written as lines"):
                 use()
 
@@ -237,6 +249,12 @@ class TestArchive:
         as_pdf = {"Content-Type": "application/pdf"}
         assert store.method_calls == [call.open_output_stream("bucket/a/x.pdf", compression=None, metadata=as_pdf)]
 
+    @pytest.mark.parametrize(("kind", "length", "kept"), [("s3", 300, True), ("s3", 1020, False), ("local", 300, False)])
+    def test_a_long_key_changes_only_where_the_store_has_a_limit(self, kind, length, kept):
+        key = f"a/{'y' * length}/x.pdf"
+        receipt = archive._store_file(MagicMock(type_name=kind), "b", {"s3_id": key, "id": "d", "content": b""}, False)
+        assert receipt["path"] == (key if kept else f"a/%{hashlib.sha256(b'y' * length).hexdigest()}/x.pdf")
+
     def test_no_key_leaves_the_root_or_takes_the_place_of_another(self, spark, tmp_path):
         keys = ["../x", "a/../../x", "/x", "a//x", "a/./x", "a/x", "a\0/x", "y" * 300, relative_path("../x")]
         store_files(self.files(spark, {key: key.encode() for key in keys}), str(tmp_path / "root")).collect()
@@ -320,6 +338,19 @@ class TestDatabase:
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.insert(STAGING_TABLE, self.users(spark, new="5"))
 
+    def test_the_postgresql_merge_needs_no_merge_command(self):
+        statement = DIALECTS["postgresql"].merge_statement()
+        assert 'ON CONFLICT ("id") DO UPDATE SET "full_name" = EXCLUDED."full_name"' in statement
+        contents = {USER_TABLE: "('kept', '1'), ('both', '2')", STAGING_TABLE: "('both', NULL), ('new', '4')"}
+        # DuckDB has PostgreSQL's syntax for this.
+        with duckdb.connect() as connection:
+            for table, rows in contents.items():
+                connection.execute(f'CREATE TABLE "{table}" ({" TEXT, ".join(SNAPSHOT.names)} TEXT, PRIMARY KEY (id))')
+                connection.execute(f'INSERT INTO "{table}" (id, email) VALUES {rows}')
+            connection.execute(statement)
+            merged = connection.sql(f'SELECT id, email FROM "{USER_TABLE}" ORDER BY id').fetchall()
+        assert merged == [("both", None), ("kept", "1"), ("new", "4")]
+
     def test_an_unknown_database_is_refused(self, spark):
         with pytest.raises(ValueError, match="no dialect"):
             Database(spark, "jdbc:other:name")

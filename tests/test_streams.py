@@ -17,7 +17,7 @@ from inkledger.sources.batches import Layout
 from inkledger.streaming import downloads, feed, loads, skew
 from inkledger.streaming.runtime import LiveTable, start_batchwise
 from inkledger.warehouse import trial_run
-from tests.support import arrow_table, assert_same, expected, frame, plan_of, rows_of
+from tests.support import arrow_table, assert_same, expected, files_below, frame, plan_of, rows_of
 
 
 @contextmanager
@@ -74,6 +74,28 @@ def test_document_load(spark, awkward, layout):
     assert_same(without_id.select(batches.columns), batches.where("id is null"))
 
 
+def test_a_backlog_is_loaded_in_bounded_steps_and_in_date_order(spark, awkward):
+    _, warehouse = trial_run(spark, awkward)
+    for dates in ("dataloader > '20240927'", "dataloader <= '20240927'"):
+        warehouse.batches.land(awkward["document_batches"].where(dates))
+    loads.load_documents(warehouse, dates_per_step=2)
+    assert len(warehouse.documents.commits()) == 3
+    assert_same(warehouse.documents.read_appended(), expected("stream_document_load", awkward.folder))
+
+
+def test_a_date_is_loaded_only_once_it_is_whole(warehouse):
+    folder = Path(warehouse.batches.path, "dataloader=20240930")
+    folder.mkdir(parents=True)
+    (folder / "1.json").write_text('{"id": "twice"}\n{"id": "once"}')
+    loads.load_documents(warehouse)
+    assert warehouse.documents.commits() == []
+    (folder / "2.json").write_text('{"id": "twice"}')
+    warehouse.batches.arrivals.announce(["20240930"])
+    loads.load_documents(warehouse)
+    assert rows_of(warehouse.documents.read(), "id") == [("once",)]
+    assert rows_of(warehouse.rejected("documents"), "id", "reason") == [("twice", "repeated_id")] * 2
+
+
 def test_user_upsert_with_older_snapshots_arriving_last(spark, awkward):
     _, warehouse = trial_run(spark, awkward)
     warehouse.snapshots.land_dated(awkward["user_snapshots"].where("dataloader >= '20240929'"))
@@ -134,6 +156,22 @@ def test_download_match_with_either_side_arriving_first(warehouse, awkward, arri
     assert_same(downloads.download_matches(warehouse), expected("stream_download_match", awkward.folder))
 
 
+def test_logged_arrivals_are_never_rewritten_and_only_touched_hours_are_read(spark, warehouse):
+    log = downloads.ArrivalLog(spark, f"{warehouse.root}/log")
+
+    def arrive(label, *hours):
+        return log.add(frame(spark, downloads.ARRIVALS, [{"id": label, "hour": hour} for hour in hours]), label)
+
+    arrive("first", 9, 10, 50, 99)
+    files = files_below(log.path)
+    for _ in range(2):
+        assert arrive("late", 11, 100) == [11, 100]
+    assert files.items() <= files_below(log.path).items()
+    nearby = log.around([11, 100])
+    assert rows_of(nearby, "hour", "id") == [(10, "first"), (11, "late"), (99, "first"), (100, "late")]
+    assert len(nearby.inputFiles()) == 4
+
+
 def test_a_stream_with_an_interval_keeps_running(warehouse, awkward, arriving, deliver):
     for third in range(3):
         deliver("document_feed", third)
