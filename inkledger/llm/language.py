@@ -70,7 +70,7 @@ def _fit_bits(code: np.ndarray, max_chars: int, texts: list[str], labels: np.nda
     languages = np.array(languages)
     # Every language counts alike, however few examples it has.
     costs = _COST * len(languages) / len(code) / np.bincount(languages)[languages]
-    return fit_svm(examples, code[languages], costs, 1 << _HASH_BITS, _EPOCHS)
+    return fit_svm(examples, code[languages], costs, np.zeros((1 << _HASH_BITS, code.shape[1]), np.float32), _EPOCHS)
 
 
 def _right_bits(code: np.ndarray, weights: np.ndarray, max_chars: int, texts: list[str], labels: np.ndarray) -> np.ndarray:

@@ -14,13 +14,13 @@ from inkledger.llm.frames import settle
 Example = tuple[np.ndarray, np.ndarray]
 
 
-def fit_svm(examples: Sequence[Example], signs: np.ndarray, costs: np.ndarray, width: int, epochs: int) -> np.ndarray:
-    """Weights of ``width`` features for each column of ``signs``, which holds +1 or -1 per example.
+def fit_svm(examples: Sequence[Example], signs: np.ndarray, costs: np.ndarray, prior: np.ndarray, epochs: int) -> np.ndarray:
+    """Weights, a row per feature, for each column of ``signs``, which holds +1 or -1 per example.
 
     Each column is a support vector machine with squared hinge loss, fitted by dual coordinate descent (Hsieh et al.,
-    2008). ``costs`` says how much each example's loss counts against the size of the weights.
+    2008). ``costs`` says how much each example's loss counts against the weights' distance from ``prior``.
     """
-    weights, duals = np.zeros((width, signs.shape[1]), np.float32), np.zeros(signs.shape, np.float32)
+    weights, duals = prior.astype(np.float32), np.zeros(signs.shape, np.float32)
     signs, damping, order = signs.astype(np.float32), (0.5 / costs).tolist(), np.random.default_rng(0)
     curvature = [float(values @ values) + extra for (_, values), extra in zip(examples, damping, strict=True)]
     for _ in range(epochs):

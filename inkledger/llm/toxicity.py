@@ -24,6 +24,9 @@ _SHARD_CHARS = 8_000_000
 _LOT_SIZE = 1000
 # The G statistic that chance exceeds once in a thousand n-grams.
 _MIN_EVIDENCE = 10.83
+# A shard that has two insults only together gives each half the weight, so that one average of the shards misses texts
+# with just one. Further rounds start from that average (iterative parameter mixing; McDonald, Hall and Mann, 2010).
+_MIXING_ROUNDS = 2
 _SMOOTHING, _COST, _EPOCHS, _BIAS_VALUE, _SHARPNESS = 8.0, 0.02, 12, 5.0, 3.0
 
 
@@ -66,11 +69,14 @@ def _count_grams(texts: list[str], labels: np.ndarray) -> pa.Table:
     return pa.table({"gram": seen.astype(np.int32), "clean": clean, "toxic": toxic})
 
 
-def _fit(grams: np.ndarray, ratios: np.ndarray, costs: np.ndarray, texts: list[str], labels: np.ndarray) -> np.ndarray:
-    wanted, values = _flags(grams), np.append(ratios, _BIAS_VALUE).astype(np.float32)
+def _fit(
+    grams: np.ndarray, values: np.ndarray, costs: np.ndarray, prior: np.ndarray, texts: list[str], labels: np.ndarray
+) -> np.ndarray:
+    """One shard's weights for the ``values`` of the n-grams and, last, of the bias."""
+    wanted = _flags(grams)
     features = (np.append(grams.searchsorted(_grams(text, wanted)), len(grams)) for text in texts)
     examples = [(present, values[present]) for present in features]
-    return fit_svm(examples, 2 * labels[:, None] - 1, costs[labels], len(values), _EPOCHS)[:, 0] * values
+    return fit_svm(examples, 2 * labels[:, None] - 1, costs[labels], prior[:, None], _EPOCHS)[:, 0]
 
 
 def _log_count_ratios(shards: Shards, max_features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +138,11 @@ def train_toxicity_model(
     grams, ratios = _log_count_ratios(shards, max_features)
     # Both labels count alike, and a shard's examples stand for those of all shards.
     costs = _COST * shards.count * sizes.mean() / sizes
-    weights = shards.mean(partial(_fit, grams, ratios, costs), (len(grams) + 1,))
+    values = np.append(ratios, _BIAS_VALUE).astype(np.float32)
+    weights = np.zeros_like(values)
+    for _ in range(min(_MIXING_ROUNDS, shards.count)):
+        weights = shards.mean(partial(_fit, grams, values, costs, weights), values.shape)
+    weights *= values
     return ToxicityModel(grams, weights[:-1], float(weights[-1]))
 
 
