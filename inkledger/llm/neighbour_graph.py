@@ -7,16 +7,17 @@ Equal vectors are one node, and a round uses a bounded sample of the links into
 vectors make a large group. Nodes are handled in blocks of bounded size; a vector travels once per block that needs it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.llm.frames import settle
+from inkledger.llm.frames import settle, use_small_batches
 from inkledger.operators.ordering import rank_within
 
 # Rounds compare unit vectors that are scaled to this length and rounded. Their products are whole numbers below 2^24,
@@ -24,6 +25,8 @@ from inkledger.operators.ordering import rank_within
 _CODE_LENGTH = 4000
 _FAR = 1 << 30
 _BLOCK_BYTES = 64 << 20
+# What a task needs for the few offers that a node gets around one pivot.
+_OFFER_BYTES = 96
 _LIST = "node long, others array<long>, gaps array<int>, new long"
 
 
@@ -83,10 +86,36 @@ def usable_vectors(rows: DataFrame, key: str, embedding: str) -> DataFrame:
     )
 
 
-def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def entries(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row number and the value of every entry of the lists."""
-    lists = lists.combine_chunks()
-    return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    return rows, pc.list_flatten(lists).to_numpy()
+
+
+def block_count(spark: SparkSession, size: int, needed_bytes: int) -> int:
+    """Into how many blocks ``size`` nodes are dealt: enough to bound each one's memory, and two for every core."""
+    return max(min(2 * spark.sparkContext.defaultParallelism, size // 256), needed_bytes // _BLOCK_BYTES + 1)
+
+
+def split_by_block(rows: DataFrame, nodes: str, blocks: int) -> DataFrame:
+    """One copy of each row for every ``block`` that its array of ``nodes`` touches, with only the nodes of that block."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, node = entries(batch[nodes])
+            copy = row * blocks + node % blocks
+            order = copy.argsort()
+            starts = np.flatnonzero(np.diff(copy[order], prepend=-1))
+            parts = pa.ListArray.from_arrays(np.append(starts, len(order)), node[order])
+            rest, firsts = batch.drop_columns(nodes), order[starts]
+            step = 1 + _BLOCK_BYTES // 16 * len(rest) // max(1, rest.nbytes)
+            for start in range(0, len(firsts), step):
+                chosen = firsts[start : start + step]
+                copies = rest.take(row[chosen]).append_column(nodes, parts[start : start + step])
+                yield copies.append_column("block", pa.array(node[chosen] % blocks))
+
+    result = rows.select(*rows.drop(nodes).columns, nodes, F.lit(0).cast("long").alias("block"))
+    return rows.mapInArrow(split, result.schema.toNullable())
 
 
 def _nearest_lists(nodes: np.ndarray, offers: _Offers, degree: int) -> pa.Table:
@@ -114,7 +143,7 @@ def _introduce(block: pa.Table, degree: int, first_round: bool) -> pa.Table:
     """
     nodes, bars, codes = block["node"].to_numpy(), block["bar"].to_numpy(), as_matrix(block["code"]).astype(np.float32)
     squares = np.einsum("ij,ij->i", codes, codes).astype(np.int32)
-    rows, pivots = _entries(block["pivots"])
+    rows, pivots = entries(block["pivots"])
     order, found = pivots.argsort(), []
     for circle in np.split(rows[order], np.flatnonzero(np.diff(pivots[order])) + 1):
         gaps = squares[circle, None] + squares[circle] - 2 * (codes[circle] @ codes[circle].T).astype(np.int32)
@@ -130,7 +159,7 @@ def _choose(block: pa.Table, degree: int) -> pa.Table:
     """Merge each node's present list, which has no new entry, with those that it was offered."""
     block = block.sort_by("new")
     nodes, takers = np.unique(block["node"].to_numpy(), return_inverse=True)
-    (rows, other), (_, gap) = _entries(block["others"]), _entries(block["gaps"])
+    (rows, other), (_, gap) = entries(block["others"]), entries(block["gaps"])
     return _nearest_lists(nodes, _Offers(takers[rows], other, gap, block["new"].to_numpy()[rows] > 0), degree)
 
 
@@ -146,12 +175,7 @@ def _descend(codes: DataFrame, lists: DataFrame, degree: int, blocks: int, numbe
     both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
     pivots = drawn.select(F.inline(both_ways)).groupBy("node").agg(F.collect_set("other").alias("pivots"))
     bars = lists.select("node", F.coalesce(F.get("gaps", degree - 1), F.lit(_FAR)).alias("bar"))
-    sent = (
-        codes.join(pivots, "node")
-        .join(bars, "node")
-        .withColumn("block", F.explode(F.array_distinct(F.transform("pivots", lambda pivot: pivot % blocks))))
-        .withColumn("pivots", F.filter("pivots", lambda pivot: pivot % blocks == F.col("block")))
-    )
+    sent = split_by_block(codes.join(pivots, "node").join(bars, "node"), "pivots", blocks)
     offers = _by_block(sent, blocks).applyInArrow(lambda block: _introduce(block, degree, number == 0), _LIST)
     met = offers.unionByName(lists.withColumn("new", F.lit(0))).withColumn("block", F.col("node") % blocks)
     return settle(_by_block(met, blocks).applyInArrow(lambda block: _choose(block, degree), _LIST))
@@ -166,8 +190,9 @@ def _random_others(size: int, count: int) -> Column:
 
 def _nearest_links(nodes: DataFrame, size: int, dimensions: int, degree: int, rounds: int, change: float) -> DataFrame:
     code = F.transform("vector", lambda x: F.rint(x / F.col("norm") * _CODE_LENGTH).cast("short"))
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    blocks = max(min(cores, size // 256), size * 2 * degree * 4 * max(dimensions, degree) // _BLOCK_BYTES + 1)
+    # A block needs no vector twice, so vectors count only if all of them together are too many for one.
+    vector_bytes = 4 * dimensions if size * 4 * dimensions > _BLOCK_BYTES else 0
+    blocks = block_count(nodes.sparkSession, size, size * 2 * degree * (_OFFER_BYTES + vector_bytes))
     codes = settle(nodes.select("node", code.alias("code")).repartition(blocks, "node"))
     lists = codes.select("node", _random_others(size, degree).alias("others"))
     lists = lists.withColumn("gaps", F.array_repeat(F.lit(_FAR), F.size("others")))
@@ -195,6 +220,7 @@ def build_graph(
     These take no part: rows with a null id; vectors that are null, empty or zero or hold a null or non-finite
     component; and vectors of another length than the most common one. Repeated rows count once.
     """
+    use_small_batches(vectors.sparkSession)
     rows = settle(usable_vectors(vectors, key, embedding))
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimensions = lengths.length if lengths else 0

@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by greedy search in a ``NeighbourGraph``.
 
 Every query keeps a beam of the nearest nodes that it has seen. In each step it follows the links of the best ones that
-it hasn't followed yet, until there are none. All queries step together, in one join with the graph, so neither the
-graph nor the queries have to fit one machine.
+it hasn't followed yet, until there are none. All queries step together: a join fetches the links, and each query's
+vector is sent once to every block of nodes that they lead to. Neither the graph nor the queries have to fit one machine.
 """
 
 import warnings
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkledger.llm.frames import settle
-from inkledger.llm.neighbour_graph import NeighbourGraph, as_matrix, dot, first_per, usable_vectors
+from inkledger.llm.neighbour_graph import (
+    NeighbourGraph,
+    as_matrix,
+    block_count,
+    entries,
+    first_per,
+    split_by_block,
+    usable_vectors,
+)
 from inkledger.operators.joins import lookup
 from inkledger.session import shuffle_tasks
 
 _ENTRY_POINTS = 16
-_BEAM = "array<struct<cost: double, node: bigint, links: array<bigint>>>"
+# A beam entry's cost is the negative cosine. It is open until its links are followed.
+_BEAM = "array<struct<cost: double, node: bigint, open: boolean>>"
+_COMPONENTS_AT_ONCE = 1 << 17
 
 
 def _start(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
@@ -27,61 +38,94 @@ def _start(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     size = max(1, graph.size)
     draws = F.sequence(F.lit(1), F.lit(_ENTRY_POINTS))
     chosen = F.transform(draws, lambda draw: F.pmod(F.xxhash64("digest", draw), F.lit(size)))
-    entries = F.array_distinct(F.array_compact(F.array_append(chosen, F.col("node"))))
     searches = queries.dropDuplicates(["digest"]).join(graph.nodes.select("digest", "node"), "digest", "left")
     return searches.select(
         F.col("digest").alias("search"),
-        F.col("vector").alias("sought"),
-        F.col("norm").alias("sought_norm"),
+        "vector",
+        "norm",
         F.array().cast(_BEAM).alias("beam"),
-        entries.alias("seen"),
-        entries.alias("next"),
+        F.array().cast("array<bigint>").alias("seen"),
+        F.array_distinct(F.array_compact(F.array_append(chosen, F.col("node")))).alias("followed"),
     )
 
 
+def _nearest_asked(asks: pa.RecordBatch, nodes: pa.Table, width: int) -> pa.RecordBatch:
+    """Per ask, beam entries for the ``width`` nearest of its ``next`` nodes, as far as they reach its bar."""
+    (ask, node), sought, vectors = entries(asks["next"]), as_matrix(asks["vector"]), as_matrix(nodes["vector"])
+    place, costs = nodes["node"].to_numpy().searchsorted(node), np.empty(len(node))
+    step = 1 + _COMPONENTS_AT_ONCE // vectors.shape[1]
+    for start in range(0, len(node), step):
+        part = slice(start, start + step)
+        costs[part] = -np.multiply(sought[ask[part]], vectors[place[part]], dtype=float).sum(axis=1)
+    costs /= asks["norm"].to_numpy()[ask] * nodes["norm"].to_numpy()[place]
+    near = np.flatnonzero(costs <= asks["bar"].to_numpy()[ask])
+    near = near[np.lexsort((node[near], costs[near], ask[near]))]
+    near = near[np.arange(len(near)) - ask[near].searchsorted(ask[near]) < width]
+    found = pa.StructArray.from_arrays([costs[near], node[near], np.ones(len(near), bool)], ["cost", "node", "open"])
+    bounds = ask[near].searchsorted(np.arange(len(asks) + 1))
+    return pa.record_batch({"search": asks["search"], "found": pa.ListArray.from_arrays(bounds, found)})
+
+
+def _answer(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Hold the task's nodes, which come first, and stream the asks past them, however many there are."""
+    held, nodes = [], None
+    for batch in batches:
+        first_ask = len(batch) - batch["node"].null_count
+        if first_ask:
+            held.append(batch.slice(0, first_ask).select(["node", "vector", "norm"]))
+        if first_ask < len(batch):
+            nodes = nodes or pa.Table.from_batches(held).combine_chunks()
+            yield _nearest_asked(batch.slice(first_ask), nodes, width)
+
+
 def _step(graph: NeighbourGraph, searches: DataFrame, width: int) -> DataFrame:
-    """Score each search's ``next`` nodes, update its beam, and follow the best half of a beam's worth of new nodes.
+    """Score the unseen nodes around each search's ``followed`` ones, update its beam, and choose whom to follow next."""
+    spark = searches.sparkSession
+    followed = searches.select("search", F.explode("followed").alias("node"))
+    # A search is tiny beside the work that it causes, so its size says nothing about the tasks needed.
+    reached = (
+        lookup(followed, graph.nodes.select("node", "links"), "node", "inner")
+        .repartition(shuffle_tasks(spark), "search")
+        .groupBy("search")
+        .agg(F.flatten(F.collect_list(F.concat("links", F.array("node")))).alias("reached"))
+    )
+    searches = searches.join(reached, "search").withColumn("next", F.array_except("reached", "seen"))
 
-    A beam entry carries its links until they are followed. Its cost is the negative cosine.
-    """
+    blocks = block_count(spark, graph.size, graph.size * graph.dimensions * 8)
     bar = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(float("inf")))
-    asked = searches.select("search", "sought", "sought_norm", bar.alias("bar"), F.explode("next").alias("node"))
     found = (
-        lookup(asked, graph.nodes, "node", "inner")
-        .withColumn("cost", -dot("sought", "vector") / (F.col("sought_norm") * F.col("norm")))
-        .where(F.col("cost") <= F.col("bar"))
+        split_by_block(searches.select("search", "vector", "norm", bar.alias("bar"), "next"), "next", blocks)
+        .unionByName(graph.nodes.select("node", "vector", "norm", (F.col("node") % blocks).alias("block")), True)
+        .repartition(blocks, "block")
+        .sortWithinPartitions(F.asc_nulls_last("node"))
+        .mapInArrow(partial(_answer, width=width), f"search string, found {_BEAM}")
         .groupBy("search")
-        .agg(F.collect_list(F.struct("cost", "node", "links")).alias("found"))
+        .agg(F.flatten(F.collect_list("found")).alias("found"))
     )
-    beam = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, width)
-    followed = F.slice(F.filter("beam", lambda entry: F.size(entry["links"]) > 0), 1, max(1, width // 2))
+    best_open = F.slice(F.filter("beam", lambda entry: entry["open"])["node"], 1, max(1, width // 2))
 
-    def spent(entry: Column) -> Column:
-        emptied = entry.withField("links", F.array().cast("array<bigint>"))
-        return F.when(F.array_contains("followed.node", entry["node"]), emptied).otherwise(entry)
+    def close_if_followed(entry: Column) -> Column:
+        return entry.withField("open", entry["open"] & ~F.array_contains("followed", entry["node"]))
 
-    # A search is tiny beside the work that it causes, so its size says nothing about the tasks needed.
     return (
-        searches.repartition(shuffle_tasks(searches.sparkSession), "search")
-        .join(found, "search", "left")
-        .withColumn("beam", beam)
-        .withColumn("followed", followed)
-        .withColumn("next", F.array_except(F.flatten("followed.links"), "seen"))
-        .withColumns({"beam": F.transform("beam", spent), "seen": F.concat("seen", "next")})
-        .select(*searches.columns, (F.size("followed") == 0).alias("done"))
+        searches.join(found, "search", "left")
+        .withColumn("beam", F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, width))
+        .withColumn("followed", best_open)
+        .withColumns({"beam": F.transform("beam", close_if_followed), "seen": F.concat("seen", "next")})
+        .drop("reached", "next", "found")
     )
 
 
 def _search(graph: NeighbourGraph, queries: DataFrame, k: int, width: int) -> DataFrame:
     """Per query ``id`` and ``search``, its k nearest other rows as ``rank``, ``neighbour`` and ``score``."""
-    searches, beams = _start(graph, queries), None
+    searches, beams, done = settle(_start(graph, queries)), None, F.size("followed") == 0
     while beams is None or not searches.isEmpty():
         stepped = settle(_step(graph, searches, width))
-        finished = stepped.where("done").select("search", "beam")
-        searches, beams = stepped.where("not done").drop("done"), finished if beams is None else beams.union(finished)
+        finished = stepped.where(done).select("search", "beam")
+        searches, beams = stepped.where(~done), finished if beams is None else beams.union(finished)
 
     # One more than k of nodes, and of each node's rows, is enough even if one of them is the query itself.
-    nearest = beams.select("search", F.inline(F.slice("beam", 1, k + 1))).drop("links")
+    nearest = beams.select("search", F.inline(F.slice("beam", 1, k + 1)))
     members = first_per(graph.rows.select("digest", "id"), ["digest"], ["id"], k + 1)
     named = members.join(graph.nodes, "digest").select("node", F.col("id").alias("neighbour"))
     candidates = lookup(nearest, named, "node", "inner").withColumn("score", 0.0 - F.col("cost"))
