@@ -4,6 +4,9 @@ The lexicon holds the terms that are neither very common nor very rare. A text's
 sorted distinct lexicon terms, which ignores word order, stop words and typing errors. One changed lexicon term breaks
 it, so further signatures are made from random subsets of the lexicon. The subsets shrink step by step: whatever the
 length of a text, some hold so few of its terms that they survive an edit.
+
+A text with hardly any lexicon terms can only be judged by all of its terms. Every text carries those signatures as
+well, so that two texts are always compared by the same rule.
 """
 
 from collections.abc import Callable
@@ -47,6 +50,10 @@ def _term_ids(text: Column) -> Column:
     return map_values(text, lambda: _terms, "array<bigint>")
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(whole_text(text), 256))
+
+
 def _signatures(terms: np.ndarray | list[int]) -> list[int]:
     """Per subset, the hash of those of the sorted terms that it holds; 0 if it holds none."""
     terms = np.asarray(terms, "<i8")
@@ -56,13 +63,17 @@ def _signatures(terms: np.ndarray | list[int]) -> list[int]:
     return [xxh64_intdigest(members[start:end]) >> 1 if end > start else 0 for start, end in pairwise([0, *ends])]
 
 
+def _lexicon_signatures(kept: np.ndarray | list[int]) -> list[int]:
+    return _signatures(kept) if len(kept) >= MIN_TERMS else []
+
+
 def _signer(lexicon: Broadcast) -> Callable[[str], list[int]]:
     known = lexicon.value
 
     def sign(text: str) -> list[int]:
         terms = _terms(text)
         kept = terms[known.take(known.searchsorted(terms), mode="clip") == terms] if len(known) else []
-        return _signatures(kept if len(kept) >= MIN_TERMS else terms)
+        return _lexicon_signatures(kept) + _signatures(terms)
 
     return sign
 
@@ -75,14 +86,18 @@ def learn_lexicon(
     max_shipped_terms: int = 8_000_000,
     text: str = "text",
 ) -> Lexicon:
-    """The terms of two or more rows whose ln(rows / rows with the term) lies in the band, counted over all rows.
+    """The terms of two or more texts whose ln(texts / texts with the term) lies in the band.
+
+    Every distinct text counts once, null among them, so that copies of a text can't push its terms out of the band.
 
-    A term in the band is in a fixed share of the rows, so the lexicon doesn't grow with the corpus: it has at most
+    A term in the band is in a fixed share of the texts, so the lexicon doesn't grow with the corpus: it has at most
     e^max_idf times the terms of a mean text. Up to ``max_shipped_terms`` it is broadcast, beyond that it is joined.
     """
     use_small_batches(docs.sparkSession)
-    counts = docs.select(F.explode_outer(_term_ids(whole_text(text))).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
+    digest = F.when(F.col(text).isNotNull(), _digest(text))
+    texts = docs.select(digest.alias("digest"), whole_text(text).alias("text")).dropDuplicates(["digest"])
+    counts = texts.select(F.explode_outer(_term_ids(F.col("text"))).alias("term")).groupBy("term").count()
+    idf = F.log(F.lit(texts.count()) / F.col("count"))
     in_band = F.col("term").isNotNull() & (F.col("count") > 1) & idf.between(min_idf, max_idf)
     terms = settle(counts.where(in_band).select("term", idf.alias("idf")))
     if terms.count() > max_shipped_terms:
@@ -92,26 +107,28 @@ def learn_lexicon(
 
 
 def _sign_by_join(docs: DataFrame, lexicon: DataFrame, text: str, output: str) -> DataFrame:
-    digest = F.unhex(F.sha2(whole_text(text), 256))
+    digest = _digest(text)
     texts = docs.select(digest.alias("digest"), whole_text(text).alias("text")).dropDuplicates(["digest"])
     terms = texts.select("digest", F.explode_outer(_term_ids(F.col("text"))).alias("term"))
     kept, every = F.collect_list(F.when(F.col("idf").isNotNull(), F.col("term"))), F.collect_list("term")
-    chosen = F.sort_array(F.when(F.size(kept) >= MIN_TERMS, kept).otherwise(every))
+    by_lexicon = map_values(F.col("kept"), lambda: _lexicon_signatures, "array<bigint>")
+    by_all_terms = map_values(F.col("every"), lambda: _signatures, "array<bigint>")
     signed = (
         lookup(terms, lexicon, "term")
         .groupBy("digest")
-        .agg(chosen.alias("terms"))
-        .select("digest", map_values(F.col("terms"), lambda: _signatures, "array<bigint>").alias("signatures"))
+        .agg(F.sort_array(kept).alias("kept"), F.sort_array(every).alias("every"))
+        .select("digest", F.concat(by_lexicon, by_all_terms).alias("signatures"))
     )
     return unpack(lookup(pack(docs, digest=digest), signed, "digest"), **{output: F.col("signatures")})
 
 
 def sign_texts(docs: DataFrame, lexicon: Lexicon, *, text: str = "text", output: str = "signatures") -> DataFrame:
-    """Add the fingerprint of each whole text: an array of one signature per subset, the whole lexicon's first.
+    """Add the signatures of each whole text: one per subset of its lexicon terms, then one per subset of all its terms.
 
-    A text with fewer than ``MIN_TERMS`` lexicon terms is signed by all of its terms, so that short or foreign texts
-    don't all look alike. Null, empty and wordless texts have only zeros. Equal texts have equal fingerprints, and no
-    other column is read. With a broadcast lexicon nothing is shuffled.
+    The first ``SUBSETS`` are its fingerprint, which starts with the whole lexicon's signature. A text with fewer than
+    ``MIN_TERMS`` lexicon terms has only those of all its terms, so that short or foreign texts don't all look alike.
+    Null, empty and wordless texts have only zeros. Equal texts have equal signatures, and no other column is read.
+    With a broadcast lexicon nothing is shuffled.
     """
     use_small_batches(docs.sparkSession)
     if lexicon.shipped is None:
@@ -122,12 +139,16 @@ def sign_texts(docs: DataFrame, lexicon: Lexicon, *, text: str = "text", output:
 def likeness(first: Column, second: Column) -> Column:
     """From 0 to 1: an estimate of the Jaccard similarity of two texts' lexicon terms, and 1 for equal fingerprints.
 
-    Each time that the share of differing terms halves, one more halving's worth of subsets is expected to agree.
+    If either text is short of lexicon terms, both are compared by all of their terms. Each time that the share of
+    differing terms halves, one more halving's worth of subsets is expected to agree.
     """
-    agreeing = F.size(F.filter(first, lambda signature, subset: (signature != 0) & (signature == second[subset])))
-    return F.when(first == second, 1.0).otherwise(1 - F.pow(0.5, agreeing / SUBSETS_PER_HALVING))
+    # Signatures of all terms come last, so the longer array is read from where it lines up with the end of the other.
+    shared = F.least(F.size(first), F.size(second))
+    ours, theirs = (F.slice(signatures, -shared, SUBSETS) for signatures in (first, second))
+    agreeing = F.size(F.array_remove(F.zip_with(ours, theirs, lambda one, other: (one != 0) & (one == other)), False))
+    return F.when(ours == theirs, 1.0).otherwise(1 - F.pow(0.5, agreeing / SUBSETS_PER_HALVING))
 
 
 def as_text(signatures: Column) -> Column:
-    """A fingerprint as its signatures in hexadecimal, joined by hyphens."""
-    return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), "-"))
+    """A text's fingerprint in hexadecimal, joined by hyphens: a key that texts with the same signed terms share."""
+    return F.lower(F.array_join(F.transform(F.slice(signatures, 1, SUBSETS), lambda signature: F.hex(signature)), "-"))

@@ -9,7 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from inkledger.llm.imatch import SUBSETS, learn_lexicon, likeness, sign_texts
+from inkledger.llm.imatch import SUBSETS, as_text, learn_lexicon, likeness, sign_texts
 from tests.llm.support import ODD_TEXTS, corpus, keeps_clashing_columns, table, with_clashing_columns, words
 from tests.support import plan_of, rows_of
 
@@ -63,6 +63,33 @@ def test_texts_without_lexicon_terms_are_told_apart_and_wordless_ones_are_not(sp
     assert compare(spark, lexicon, pairs) == [(False, 0.0), (True, 1.0), (False, 0.0)]
 
 
+def test_a_text_in_a_third_of_the_rows_keeps_its_terms_and_its_near_copies(spark, lexicon):
+    texts, own = TEXTS + ODD_TEXTS, TEXTS[0].split()[2:]
+    flooded = learn_lexicon(corpus(spark, texts + [TEXTS[0]] * (len(texts) // 2)))
+    # Each near copy keeps 90 of the 120 words and gets 30 others, a Jaccard similarity of about 0.6.
+    pairs = [(TEXTS[0], " ".join(random.Random(n).sample(own, 90) + TEXTS[n].split()[-30:])) for n in range(1, 61)]
+    assert fmean(row.likeness for row in compare(spark, flooded, pairs)) == pytest.approx(0.6, abs=0.12)
+    assert rows_of(flooded.terms) == rows_of(lexicon.terms)
+
+
+@pytest.mark.parametrize("max_shipped_terms", [10, 10_000])
+def test_both_texts_are_compared_by_all_terms_if_one_is_short_of_lexicon_terms(spark, max_shipped_terms):
+    # Made-up near copies in a third of the rows. They are distinct, so their terms are too common for the lexicon.
+    common = " ".join(f"common{number}" for number in range(120))
+    docs = corpus(spark, TEXTS + [f"{common} copy{number}" for number in range(100)])
+    near_copy = " ".join([common, *TEXTS[1].split()[:12]])
+    known = learn_lexicon(docs, max_shipped_terms=max_shipped_terms)
+    there, back = compare(spark, known, [(common, near_copy), (near_copy, common)])
+    assert 0.7 < there.likeness == back.likeness < 1
+    assert compare(spark, known, [(common, TEXTS[1])]) == [(False, 0.0)]
+
+
+def test_terms_outside_the_band_leave_the_written_fingerprint_alone(spark, lexicon):
+    signed = sign_texts(corpus(spark, [TEXTS[0], TEXTS[0] + " unheardofword"]), lexicon)
+    ((written,),) = signed.select(as_text(F.col("signatures"))).distinct().collect()
+    assert len(written.split("-")) == SUBSETS
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lexicon, shuffled_plans):
     joined = learn_lexicon(corpus(spark, TEXTS + ODD_TEXTS), max_shipped_terms=10)
     docs = with_clashing_columns(corpus(spark, TEXTS[:20] + ODD_TEXTS))
