@@ -3,10 +3,12 @@
 Every query keeps a beam of the nearest nodes that it has seen. In each step it follows the links of the best ones that
 it hasn't followed yet, until there are none. All queries step together: a join fetches the links, and each query's
 vector is sent once to every block of nodes that they lead to. Neither the graph nor the queries have to fit one machine.
+
+If the widest beam still misses too many neighbours, every query is compared with every node instead, block by block.
 """
 
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -31,6 +33,9 @@ _ENTRY_POINTS = 16
 # A beam entry's cost is the negative cosine. It is open until its links are followed.
 _BEAM = "array<struct<cost: double, node: bigint, open: boolean>>"
 _COMPONENTS_AT_ONCE = 1 << 17
+_COSINES_AT_ONCE = 1 << 21
+# More than two ways of computing the same cosine can differ by.
+_ROUNDING = 1e-9
 
 
 def _start(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def _start(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_asked(asks: pa.RecordBatch, nodes: pa.Table, width: int) -> pa.RecordBatch:
+def _nearest_asked(asks: pa.RecordBatch, nodes: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
     """Per ask, beam entries for the ``width`` nearest of its ``next`` nodes, as far as they reach its bar."""
     (ask, node), sought, vectors = entries(asks["next"]), as_matrix(asks["vector"]), as_matrix(nodes["vector"])
     place, costs = nodes["node"].to_numpy().searchsorted(node), np.empty(len(node))
@@ -63,19 +68,50 @@ def _nearest_asked(asks: pa.RecordBatch, nodes: pa.Table, width: int) -> pa.Reco
     near = near[np.arange(len(near)) - ask[near].searchsorted(ask[near]) < width]
     found = pa.StructArray.from_arrays([costs[near], node[near], np.ones(len(near), bool)], ["cost", "node", "open"])
     bounds = ask[near].searchsorted(np.arange(len(asks) + 1))
-    return pa.record_batch({"search": asks["search"], "found": pa.ListArray.from_arrays(bounds, found)})
+    yield pa.record_batch({"search": asks["search"], "found": pa.ListArray.from_arrays(bounds, found)})
+
 
+def _nearest_in_block(asks: pa.RecordBatch, nodes: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
+    """Per ask, beam entries for the ``width`` nearest of all nodes in its block.
 
-def _answer(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    A matrix product, whose rounding depends on the batch, only makes a shortlist. That is scored as in the search.
+    """
+    for block in np.unique(asks["block"].to_numpy()):
+        asked, held = (rows.filter(rows["block"].to_numpy() == block) for rows in (asks, nodes))
+        units, numbers = as_matrix(held["vector"]) / held["norm"].to_numpy()[:, None], held["node"].to_numpy()
+        step, last = 1 + _COSINES_AT_ONCE // len(held), -min(width, len(held))
+        for start in range(0, len(asked), step):
+            part = asked.slice(start, step)
+            cosines = as_matrix(part["vector"]) / part["norm"].to_numpy()[:, None] @ units.T
+            ask, place = np.nonzero(cosines >= np.partition(cosines, last)[:, [last]] - _ROUNDING)
+            shortlists = pa.ListArray.from_arrays(ask.searchsorted(np.arange(len(part) + 1)), numbers[place])
+            yield from _nearest_asked(part.append_column("next", shortlists), held, width)
+
+
+def _answer(batches: Iterator[pa.RecordBatch], nearest: Callable) -> Iterator[pa.RecordBatch]:
     """Hold the task's nodes, which come first, and stream the asks past them, however many there are."""
     held, nodes = [], None
     for batch in batches:
         first_ask = len(batch) - batch["node"].null_count
         if first_ask:
-            held.append(batch.slice(0, first_ask).select(["node", "vector", "norm"]))
+            held.append(batch.slice(0, first_ask).select(["node", "vector", "norm", "block"]))
         if first_ask < len(batch):
             nodes = nodes or pa.Table.from_batches(held).combine_chunks()
-            yield _nearest_asked(batch.slice(first_ask), nodes, width)
+            yield from nearest(batch.slice(first_ask), nodes)
+
+
+def _blocks(graph: NeighbourGraph) -> int:
+    return block_count(graph.nodes.sparkSession, graph.size, graph.size * graph.dimensions * 8)
+
+
+def _ask_blocks(graph: NeighbourGraph, asks: DataFrame, blocks: int, nearest: Callable) -> DataFrame:
+    """Bring each ask together with the nodes of its ``block``: its ``search``, and what ``nearest`` has ``found``."""
+    return (
+        asks.unionByName(graph.nodes.select("node", "vector", "norm", (F.col("node") % blocks).alias("block")), True)
+        .repartition(blocks, "block")
+        .sortWithinPartitions(F.asc_nulls_last("node"))
+        .mapInArrow(partial(_answer, nearest=nearest), f"search string, found {_BEAM}")
+    )
 
 
 def _step(graph: NeighbourGraph, searches: DataFrame, width: int) -> DataFrame:
@@ -91,14 +127,11 @@ def _step(graph: NeighbourGraph, searches: DataFrame, width: int) -> DataFrame:
     )
     searches = searches.join(reached, "search").withColumn("next", F.array_except("reached", "seen"))
 
-    blocks = block_count(spark, graph.size, graph.size * graph.dimensions * 8)
+    blocks = _blocks(graph)
     bar = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(float("inf")))
+    asks = split_by_block(searches.select("search", "vector", "norm", bar.alias("bar"), "next"), "next", blocks)
     found = (
-        split_by_block(searches.select("search", "vector", "norm", bar.alias("bar"), "next"), "next", blocks)
-        .unionByName(graph.nodes.select("node", "vector", "norm", (F.col("node") % blocks).alias("block")), True)
-        .repartition(blocks, "block")
-        .sortWithinPartitions(F.asc_nulls_last("node"))
-        .mapInArrow(partial(_answer, width=width), f"search string, found {_BEAM}")
+        _ask_blocks(graph, asks, blocks, partial(_nearest_asked, width=width))
         .groupBy("search")
         .agg(F.flatten(F.collect_list("found")).alias("found"))
     )
@@ -116,16 +149,29 @@ def _step(graph: NeighbourGraph, searches: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _search(graph: NeighbourGraph, queries: DataFrame, k: int, width: int) -> DataFrame:
-    """Per query ``id`` and ``search``, its k nearest other rows as ``rank``, ``neighbour`` and ``score``."""
+def _search(graph: NeighbourGraph, queries: DataFrame, count: int, width: int) -> DataFrame:
+    """Per ``search``, the ``count`` nearest nodes that its beam ends with, as ``node`` and ``cost``."""
     searches, beams, done = settle(_start(graph, queries)), None, F.size("followed") == 0
     while beams is None or not searches.isEmpty():
         stepped = settle(_step(graph, searches, width))
         finished = stepped.where(done).select("search", "beam")
         searches, beams = stepped.where(~done), finished if beams is None else beams.union(finished)
+    return beams.select("search", F.inline(F.slice("beam", 1, count)))
 
+
+def _search_exactly(graph: NeighbourGraph, queries: DataFrame, count: int) -> DataFrame:
+    """Per ``search``, the ``count`` nearest of all nodes. Each distinct vector is sent to every block."""
+    blocks = _blocks(graph)
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    searches = queries.dropDuplicates(["digest"]).select(F.col("digest").alias("search"), "vector", "norm")
+    asks = searches.withColumn("bar", F.lit(float("inf"))).withColumn("block", every_block)
+    found = _ask_blocks(graph, asks, blocks, partial(_nearest_in_block, width=count))
+    return first_per(found.select("search", F.inline("found")), ["search"], ["cost", "node"], count).drop("rank")
+
+
+def _nearest_rows(graph: NeighbourGraph, queries: DataFrame, nearest: DataFrame, k: int) -> DataFrame:
+    """Per query ``id`` and ``search``, its k nearest other rows as ``rank``, ``neighbour`` and ``score``."""
     # One more than k of nodes, and of each node's rows, is enough even if one of them is the query itself.
-    nearest = beams.select("search", F.inline(F.slice("beam", 1, k + 1)))
     members = first_per(graph.rows.select("digest", "id"), ["digest"], ["id"], k + 1)
     named = members.join(graph.nodes, "digest").select("node", F.col("id").alias("neighbour"))
     candidates = lookup(nearest, named, "node", "inner").withColumn("score", 0.0 - F.col("cost"))
@@ -153,9 +199,12 @@ def _recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int,
 
     exact = graph.rows.mapInArrow(best_scores, found.select("id", "search", "score").schema)
     truth = first_per(exact, ["id", "search"], [F.desc("score")], k).groupBy("id", "search")
-    bars = truth.agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
-    hits = F.count_if(F.col("score") >= F.col("bar") - 1e-9).alias("hits")
-    judged = bars.join(found, ["id", "search"], "left").groupBy("id", "search", "wanted").agg(hits)
+    bars = truth.agg(F.min("score").alias("bar"), F.count("*").alias("wanted"), F.collect_list("score").alias("best"))
+    # Rows that tie with the k-th may stand in for each other, but not for a nearer row that was missed.
+    bars = bars.withColumn("tied", F.size(F.filter("best", lambda score: score - F.col("bar") <= _ROUNDING)))
+    lead = F.col("score") - F.col("bar")
+    hits = (F.count_if(lead > _ROUNDING) + F.least(F.count_if(F.abs(lead) <= _ROUNDING), "tied")).alias("hits")
+    judged = bars.join(found, ["id", "search"], "left").groupBy("id", "search", "wanted", "tied").agg(hits)
     share = judged.agg(F.sum("hits") / F.sum("wanted")).first()[0]
     return 1.0 if share is None else share
 
@@ -178,17 +227,19 @@ def nearest_neighbours(
     searched completely. Queries that the graph wouldn't index have no rows, and repeated ones count once.
 
     Recall is measured against brute force on ``audited_queries`` of the queries, drawn by hash. While it is below
-    ``min_recall``, all are searched again with twice the beam; if ``max_beam`` isn't enough, a warning says so.
+    ``min_recall``, all are searched again with twice the beam. If ``max_beam`` isn't enough, all are searched exactly.
+    A warning says so, because that takes time in proportion to queries times nodes.
     """
     queries = settle(usable_vectors(queries, key, embedding).where(F.size("vector") == graph.dimensions))
     width = max(beam, k + 1)
     while True:
-        found = _search(graph, queries, k, width)
+        found = _nearest_rows(graph, queries, _search(graph, queries, k + 1, width), k)
         recall = _recall(graph, queries, found, k, audited_queries)
         if recall >= min_recall:
             break
         if 2 * width > max_beam:
-            warnings.warn(f"recall is only {recall:.3f} with a beam of {width}; raise the graph's degree", stacklevel=2)
+            warnings.warn(f"recall is only {recall:.3f} with a beam of {width}; searching exactly", stacklevel=2)
+            found = _nearest_rows(graph, queries, _search_exactly(graph, queries, k + 1), k)
             break
         width *= 2
     return found.select(F.col("id").alias("query_id"), "rank", F.col("neighbour").alias(key), "score")

@@ -1,7 +1,11 @@
 """Graph and search against brute force."""
 
+from dataclasses import replace
+from itertools import cycle, product
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from inkledger.llm import queries
 from inkledger.llm.neighbour_graph import build_graph
@@ -24,6 +28,13 @@ def recall(found: list[tuple], truth: dict[int, dict]) -> float:
     return len(hits) / sum(map(len, truth.values()))
 
 
+def search_without_links(graph, asked, k: int) -> list[tuple]:
+    """No beam gets beyond its entry points in a graph whose nodes link only to themselves."""
+    unlinked = replace(graph, nodes=graph.nodes.withColumn("links", F.array("node")))
+    with pytest.warns(UserWarning, match="recall is only"):
+        return rows_of(nearest_neighbours(unlinked, asked, k, beam=2048))
+
+
 @pytest.fixture(scope="module")
 def graph(spark):
     return build_graph(table(spark, VECTORS, enumerate(POINTS.tolist())), degree=10)
@@ -47,6 +58,24 @@ def test_a_recall_that_cannot_be_met_is_reported(spark, graph):
         nearest_neighbours(graph, table(spark, VECTORS, [(0, POINTS[0].tolist())]), 1, beam=2, max_beam=2, min_recall=2)
 
 
+def test_all_queries_are_searched_exactly_if_the_widest_beam_misses_the_recall(spark, graph):
+    asked = dict(enumerate(POINTS[:150].tolist()))
+    asked |= enumerate(np.random.default_rng(3).normal(size=(150, 8)).tolist(), start=5000)
+    found = search_without_links(graph, table(spark, VECTORS, asked.items()), 5)
+    truth = {name: brute_force(POINTS, np.array(query), 5, name) for name, query in asked.items()}
+    assert recall(found, truth) == 1
+    assert [row[:3] for row in found] == [(name, *ranked) for name in asked for ranked in enumerate(truth[name], 1)]
+
+
+def test_tied_rows_hide_no_nearer_ones_and_go_to_the_smaller_id_in_the_exact_search(spark):
+    signs, zeros = cycle(product([1.0, -1.0], repeat=9)), [0.0] * 9
+    rows = [(number, [1.0, 0.0, *next(signs)]) for number in range(10, 700)]
+    rows += [(700, [1.0, 1.0, *zeros]), (701, [2.0, 1.0, *zeros])]
+    tied = build_graph(table(spark, VECTORS, rows), degree=2, max_rounds=1)
+    found = search_without_links(tied, table(spark, VECTORS, [(10, [1.0, 1.5, *zeros])]), 5)
+    assert [row[2] for row in found] == [700, 701, 11, 12, 13]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [0.0, 1e-200]), (10, [0.0, 1e-200]), (11, [-3e200, 4e200])]
